@@ -30,38 +30,47 @@ def _setting(df: DataFrame, key: str, default: int) -> int:
     return int(df.sparkSession.conf.get(key, str(default)))
 
 
-def hot_keys(facts: DataFrame, key: str, split_rows: int) -> DataFrame:
+def _keys(key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def hot_keys(facts: DataFrame, key, split_rows: int) -> DataFrame:
     """Keys with more than `split_rows` rows and the number of salts each needs.
 
-    A partial (map-side) count reads only the key column.
+    A partial (map-side) count reads only the key columns.
     """
+    keys = _keys(key)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
     return (
-        facts.where(F.col(key).isNotNull())
-        .groupBy(key)
+        facts.where(present)
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > split_rows)
-        .select(key, F.ceil(F.col("_n") / F.lit(split_rows)).cast("int").alias(_PARTS))
+        .select(*keys, F.ceil(F.col("_n") / F.lit(split_rows)).cast("int").alias(_PARTS))
     )
 
 
-def salted_join(facts: DataFrame, dim: DataFrame, key: str, how: str,
+def salted_join(facts: DataFrame, dim: DataFrame, key, how: str,
                 split_rows: int) -> DataFrame:
-    hot = F.broadcast(hot_keys(facts, key, split_rows))
-    f = facts.join(hot, key, "left").withColumn(
+    keys = _keys(key)
+    hot = F.broadcast(hot_keys(facts, keys, split_rows))
+    f = facts.join(hot, keys, "left").withColumn(
         _SALT,
         F.when(F.col(_PARTS).isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.col(_PARTS)).cast("int")
         ),
     ).drop(_PARTS)
-    d = dim.join(hot, key, "left").withColumn(
+    d = dim.join(hot, keys, "left").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_PARTS), F.lit(1)) - 1))
     ).drop(_PARTS)
-    return f.join(d, [key, _SALT], how).drop(_SALT)
+    return f.join(d, keys + [_SALT], how).drop(_SALT)
 
 
-def card_join(facts: DataFrame, dim: DataFrame, key: str = "cc_num", how: str = "inner",
+def card_join(facts: DataFrame, dim: DataFrame, key="cc_num", how: str = "inner",
               broadcast_rows: int | None = None, split_rows: int | None = None) -> DataFrame:
-    """Join `facts` to `dim` on exact key text, choosing a skew-safe plan.
+    """Join `facts` to `dim` on exact key text (one column or a list), skew-safe.
 
     NULL keys never match.  A key listed twice in `dim` yields two rows.
     Settings `cardrisk.join.broadcastRows` and `cardrisk.join.splitRows`
@@ -72,5 +81,5 @@ def card_join(facts: DataFrame, dim: DataFrame, key: str = "cc_num", how: str =
     if split_rows is None:
         split_rows = _setting(facts, "cardrisk.join.splitRows", DEFAULT_SPLIT_ROWS)
     if dim.count() <= broadcast_rows:
-        return facts.join(F.broadcast(dim), key, how)
+        return facts.join(F.broadcast(dim), _keys(key), how)
     return salted_join(facts, dim, key, how, split_rows)
