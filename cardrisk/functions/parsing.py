@@ -133,3 +133,20 @@ def age_in_years(dob: str | Column, as_of: str) -> Column:
 def utc_date(ts: str | Column) -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_instant(c: str | Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' (or with 'T') read as a UTC instant (TIMESTAMP)."""
+    t = _col(c)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(t, LOCAL_DATETIME, i).cast("int")
+
+    ts = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC"))
+    return F.when(t.rlike(LOCAL_DATETIME) & (part(6) < 60), ts)
+
+
+def utc_wall_clock(ts: str | Column) -> Column:
+    """A TIMESTAMP as its UTC wall-clock time (timestamp_ntz), whatever the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)

@@ -82,4 +82,7 @@ def card_join(facts: DataFrame, dim: DataFrame, key="cc_num", how: str = "inner"
         split_rows = _setting(facts, "cardrisk.join.splitRows", DEFAULT_SPLIT_ROWS)
     if dim.count() <= broadcast_rows:
         return facts.join(F.broadcast(dim), _keys(key), how)
+    if facts.isStreaming:
+        # A micro-batch is bounded; hot keys of a stream cannot be counted ahead.
+        return facts.join(dim, _keys(key), how)
     return salted_join(facts, dim, key, how, split_rows)
