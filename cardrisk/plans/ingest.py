@@ -112,11 +112,11 @@ def customer_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAINING_COLUMNS = ("trans_num", "cc_num", "category", "merchant", "distance", "amt", "age", "label")
 
 
-def to_training_layout(history: DataFrame) -> DataFrame:
+def to_training_layout(history: DataFrame, *extra: str) -> DataFrame:
     """Seven training columns plus trans_num as the sampling and splitting key."""
     return history.select(
         "trans_num", "cc_num", "category", "merchant", "distance", "amt", "age",
-        F.col("is_fraud").cast("int").alias("label"),
+        F.col("is_fraud").cast("int").alias("label"), *extra,
     )
 
 

@@ -376,7 +376,7 @@ BACKTEST_CUTOFFS = ("2024-05-27", "2024-06-03", "2024-06-10", "2024-06-17")
 def rolling_backtest(spark: SparkSession, data_dir: str, cutoffs=BACKTEST_CUTOFFS) -> DataFrame:
     """Train on history before each cutoff, score the following seven days."""
     history = enriched_history(spark, data_dir).where(F.col("trans_time").isNotNull())
-    rows = history.select(*to_training_layout(history).columns, "trans_time")
+    rows = to_training_layout(history, "trans_time")
     out = None
     for cutoff in cutoffs:
         start = F.lit(cutoff).cast("timestamp_ntz")
