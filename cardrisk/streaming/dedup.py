@@ -1,10 +1,12 @@
 """Deduplication and keyed merging of resent feed records.
 
 * `dedup_stream` keeps, per trans_num, the record with the earliest broker
-  timestamp (ties: lower partition, then lower offset).  Per-key state holds
-  only the fact that a key was emitted; it lives in the checkpointed state
-  store, so a restart forgets no key, and it expires 7 days of broker time
-  after the key's first record.
+  timestamp (ties: lower partition, then lower offset).  Within a micro-batch
+  the earliest record is chosen exactly; across batches, records arrive in
+  broker-time order, so the first one emitted is the earliest.  The state of
+  each hash bucket of trans_num lists the keys already emitted; it lives in
+  the checkpointed state store, so a restart forgets no key, and each entry
+  expires 7 days of broker time after the key's first record.
 * `upsert_stream` merges each micro-batch into a table keyed by trans_num,
   keeping the latest version of each key.  The table is stored in hash
   buckets of trans_num; a batch rewrites only the buckets it touches, by
@@ -30,29 +32,57 @@ _ORDER = ["timestamp", "partition", "offset"]
 DEDUP_OUTPUT = "trans_num string, " + ", ".join(f"{c} string" for c in LIVE_COLUMNS if c != "trans_num")
 
 
-def _first_record(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    first = rows.sort_values(_ORDER, kind="mergesort").head(1)
-    ts_ms = int(pd.Timestamp(first["timestamp"].iloc[0]).value // 1_000_000)
-    state.update((ts_ms,))
-    state.setTimeoutTimestamp(ts_ms + _RETENTION_MS)
-    yield first[["trans_num"] + [c for c in LIVE_COLUMNS if c != "trans_num"]]
-
-
-def first_records(records: DataFrame) -> DataFrame:
-    """Streaming (or batch) DataFrame of one earliest record per trans_num."""
+DEDUP_BUCKETS = 1024
+_STATE = "seen_keys array<string>, seen_ms array<bigint>"
+
+
+def _first_record_function(order: list[str], columns: list[str], retention_ms: int):
+    """The state function for one hash bucket of trans_num values.
+
+    State holds the bucket's trans_num values already emitted, with their
+    broker times; entries older than the retention are dropped as the
+    watermark passes them.  Built as a closure so that it ships to Python
+    workers by value.
+    """
+
+    def first_records_of_bucket(key, batches: Iterator[pd.DataFrame], state: GroupState):
+        watermark = state.getCurrentWatermarkMs()
+        seen = dict(zip(*state.get)) if state.exists else {}
+        seen = {k: ms for k, ms in seen.items() if ms + retention_ms > watermark}
+        rows = [] if state.hasTimedOut else [b for b in batches if len(b)]
+        if rows:
+            batch = pd.concat(rows, ignore_index=True)
+            earliest = batch.sort_values(["trans_num"] + order, kind="mergesort").drop_duplicates("trans_num")
+            new = earliest[~earliest["trans_num"].isin(list(seen))]
+            if len(new):
+                stamps = pd.to_datetime(new["timestamp"], utc=True)
+                ms = ((stamps - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(milliseconds=1)).astype("int64")
+                seen.update(zip(new["trans_num"], ms.tolist()))
+                yield new[columns]
+        if seen:
+            state.update((list(seen.keys()), [int(m) for m in seen.values()]))
+            state.setTimeoutTimestamp(max(min(seen.values()) + retention_ms, watermark + 1))
+        elif state.exists:
+            state.remove()
+
+    return first_records_of_bucket
+
+
+def first_records(records: DataFrame, buckets: int = DEDUP_BUCKETS) -> DataFrame:
+    """Streaming (or batch) DataFrame of one earliest record per trans_num.
+
+    Keys are grouped into `buckets` hash buckets so that one Python call
+    handles many keys with vectorised pandas code.
+    """
     decoded = decode_feed(records).where((F.col("status") == "ok") & F.col("trans_num").isNotNull())
-    decoded = decoded.select("timestamp", "partition", "offset", *LIVE_COLUMNS)
+    decoded = decoded.select("timestamp", "partition", "offset", *LIVE_COLUMNS) \
+        .withColumn("_bucket", F.pmod(F.xxhash64("trans_num"), F.lit(buckets)))
     if records.isStreaming:
         decoded = decoded.withWatermark("timestamp", STATE_RETENTION)
-    return decoded.groupBy("trans_num").applyInPandasWithState(
-        _first_record, outputStructType=DEDUP_OUTPUT, stateStructType="first_ms long",
-        outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
+    columns = ["trans_num"] + [c for c in LIVE_COLUMNS if c != "trans_num"]
+    return decoded.groupBy("_bucket").applyInPandasWithState(
+        _first_record_function(list(_ORDER), columns, _RETENTION_MS), outputStructType=DEDUP_OUTPUT,
+        stateStructType=_STATE, outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
 
 
 def dedup_stream(records: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -20,28 +20,34 @@ _NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def _member_text(value: Column, v: Column, name: str) -> Column:
+    """Text of a top-level member: decoded string, or a number's literal text.
+
+    The member's type is only looked up when the payload has a number literal
+    after the member name, which is rare, so most rows pay one regex search.
+    """
     path = f"$.{name}"
-    kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
     literal = F.regexp_extract(value, f'"{name}"\\s*:\\s*({JSON_NUMBER})', 1)
+    kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
     numeric = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
-    return (F.when(kind == "VOID", F.lit(None).cast("string"))
-            .when(numeric & (literal != ""), literal)
-            .otherwise(F.try_variant_get(v, path, "string")))
+    return F.when((literal != "") & numeric, literal).otherwise(F.try_variant_get(v, path, "string"))
 
 
 def decode_feed(records: DataFrame) -> DataFrame:
-    """Adds `status` (ok, null_value, not_json, not_object) and the eleven live fields."""
-    value = F.col("value").cast("string")
-    v = F.try_parse_json(value)
-    kind = F.schema_of_variant(v)
-    complete = value.rlike(r"\}\s*$")
+    """Adds `status` (ok, null_value, not_json, not_object) and the eleven live fields.
+
+    The payload is parsed once into a VARIANT column that every field reads.
+    """
+    out = records.withColumn("value", F.col("value").cast("string"))
+    out = out.withColumn("_v", F.try_parse_json("value"))
+    out = out.withColumn("_kind", F.schema_of_variant("_v"))
+    value, v, kind = F.col("value"), F.col("_v"), F.col("_kind")
     status = (F.when(value.isNull(), F.lit("null_value"))
-              .when(v.isNull() | (kind.startswith("OBJECT") & ~complete), F.lit("not_json"))
+              .when(v.isNull() | (kind.startswith("OBJECT") & ~value.rlike(r"\}\s*$")), F.lit("not_json"))
               .when(~kind.startswith("OBJECT"), F.lit("not_object"))
               .otherwise(F.lit(OK)))
-    out = records.withColumns({"value": value, "_v": v}).withColumn("status", status)
-    fields = {c: F.when(F.col("status") == OK, _member_text(F.col("value"), F.col("_v"), c)) for c in LIVE_COLUMNS}
-    return out.withColumns(fields).drop("_v")
+    out = out.withColumn("status", status)
+    fields = {c: F.when(F.col("status") == OK, _member_text(value, v, c)) for c in LIVE_COLUMNS}
+    return out.withColumns(fields).drop("_v", "_kind")
 
 
 INGESTED_COLUMNS = ("partition", "offset") + LIVE_COLUMNS
