@@ -69,10 +69,14 @@ def salted_join(facts: DataFrame, dim: DataFrame, key, how: str,
 
 
 def card_join(facts: DataFrame, dim: DataFrame, key="cc_num", how: str = "inner",
-              broadcast_rows: int | None = None, split_rows: int | None = None) -> DataFrame:
+              broadcast_rows: int | None = None, split_rows: int | None = None,
+              dim_rows: int | None = None) -> DataFrame:
     """Join `facts` to `dim` on exact key text (one column or a list), skew-safe.
 
     NULL keys never match.  A key listed twice in `dim` yields two rows.
+    `dim_rows` is a known upper bound on the dimension's row count (such as
+    the row count of the table it was aggregated from); without it the
+    dimension is counted.
     Settings `cardrisk.join.broadcastRows` and `cardrisk.join.splitRows`
     override the defaults for a whole session.
     """
@@ -80,7 +84,7 @@ def card_join(facts: DataFrame, dim: DataFrame, key="cc_num", how: str = "inner"
         broadcast_rows = _setting(facts, "cardrisk.join.broadcastRows", DEFAULT_BROADCAST_ROWS)
     if split_rows is None:
         split_rows = _setting(facts, "cardrisk.join.splitRows", DEFAULT_SPLIT_ROWS)
-    if dim.count() <= broadcast_rows:
+    if (dim.count() if dim_rows is None else dim_rows) <= broadcast_rows:
         return facts.join(F.broadcast(dim), _keys(key), how)
     if facts.isStreaming:
         # A micro-batch is bounded; hot keys of a stream cannot be counted ahead.

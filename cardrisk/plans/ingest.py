@@ -32,6 +32,7 @@ def quarantine_transactions(cardholders: DataFrame, txns: DataFrame, **join_opti
     """
     known = cardholders.select("cc_num").where(F.col("cc_num").isNotNull()).distinct() \
         .withColumn("_known", F.lit(True))
+    join_options.setdefault("dim_rows", cardholders.count())
     j = card_join(txns, known, how="left", **join_options)
     reason = (F.when(F.col("cc_num").isNull(), F.lit("null_card"))
               .when(F.col("_known").isNull(), F.lit("unknown_card"))

@@ -66,13 +66,14 @@ def customer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card numbers of either transaction table that match no cardholder."""
-    known = (tables.cardholders(spark, data_dir).select("cc_num")
-             .where(F.col("cc_num").isNotNull()).distinct())
+    cards = tables.cardholders(spark, data_dir)
+    known = cards.select("cc_num").where(F.col("cc_num").isNotNull()).distinct()
+    bound = cards.count()
     parts = []
     for source, df in (("card_txns", tables.card_txns(spark, data_dir)),
                        ("live_txns", tables.live_txns(spark, data_dir))):
         per_card = df.groupBy("cc_num").agg(F.count(F.lit(1)).alias("rows"))
-        missing = card_join(per_card, known, how="left_anti")
+        missing = card_join(per_card, known, how="left_anti", dim_rows=bound)
         parts.append(missing.select(F.lit(source).alias("source"), "cc_num", "rows"))
     return parts[0].unionByName(parts[1])
 

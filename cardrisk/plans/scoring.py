@@ -20,7 +20,7 @@ from ..functions.parsing import parse_amount, parse_degrees
 from ..operators.enrich import card_dimension, enrich_history, enrich_live
 from ..operators.joins import card_join
 from ..sources import tables
-from ..sources.runs import new_run_dir
+from ..sources.runs import checkpoint_root, new_run_dir
 from ..sources.schemas import LIVE_COLUMNS, PREDICTION_COLUMNS
 from .training import labelled_rows, train
 
@@ -99,7 +99,7 @@ def quarantine_live(cardholders: DataFrame, live: DataFrame, as_of: str = DEFAUL
     per_card = dim.where(F.col("cc_num").isNotNull()).groupBy("cc_num").agg(
         F.max(F.col("home_lat").isNotNull() & F.col("home_long").isNotNull() & F.col("age").isNotNull())
         .alias("_usable"))
-    j = card_join(live, per_card, how="left")
+    j = card_join(live, per_card, how="left", dim_rows=cardholders.count())
     features_ok = (parse_amount("amt").isNotNull() & parse_degrees("merch_lat").isNotNull()
                    & parse_degrees("merch_long").isNotNull() & F.col("_usable"))
     reason = (F.when(F.col("cc_num").isNull(), F.lit("null_card"))
@@ -118,8 +118,9 @@ def live_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live values outside the training vocabulary, which encode as all zeros."""
+    checkpoint_root(spark)
     vocab = FE.vocabulary(labelled_rows(spark, data_dir).where(F.col("side") == "train")) \
-        .select("column_name", "value", F.lit(True).alias("_known"))
+        .select("column_name", "value", F.lit(True).alias("_known")).checkpoint()
     live = FE.stacked_values(tables.live_txns(spark, data_dir))
     total = tables.live_txns(spark, data_dir).agg(F.count(F.lit(1)).alias("_total"), F.lit(1).alias("_k"))
     per_value = live.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))

@@ -132,9 +132,11 @@ def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(row values stacked per categorical column) joined to the training vocabulary."""
+    """Labelled rows, the training vocabulary (checkpointed: it is counted, joined
+    and measured) and the width of each block."""
     rows = labelled_rows(spark, data_dir)
-    vocab = FE.vocabulary(rows.where(F.col("side") == "train"))
+    checkpoint_root(spark)
+    vocab = FE.vocabulary(rows.where(F.col("side") == "train")).checkpoint()
     widths = vocab.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("width"))
     return rows, vocab, widths
 
