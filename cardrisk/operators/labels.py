@@ -24,3 +24,8 @@ def route_name(label: str = "is_fraud"):
     return (F.when(c == FRAUD, F.lit("fraud"))
             .when(c == NONFRAUD, F.lit("nonfraud"))
             .otherwise(F.lit("none")))
+
+
+def union_labelled(nonfraud: DataFrame, fraud: DataFrame) -> DataFrame:
+    """Both labelled tables as one, duplicates kept (UNION ALL by column name)."""
+    return nonfraud.unionByName(fraud)

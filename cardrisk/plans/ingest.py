@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from ..operators.enrich import enrich_history, normalize_customers
 from ..operators.joins import card_join
+from ..operators.labels import union_labelled
 from ..sources import tables
 from ..sources.runs import new_run_dir
 from ..sources.schemas import HISTORY_COLUMNS, LABELLED_COLUMNS
@@ -121,8 +122,18 @@ def to_training_layout(history: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def read_labelled_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The fraud and non-fraud tables written by `ingest`, read back as one."""
+    fraud = spark.read.parquet(paths["fraud"]).withColumn("is_fraud", F.lit(1))
+    nonfraud = spark.read.parquet(paths["nonfraud"]).withColumn("is_fraud", F.lit(0))
+    return union_labelled(nonfraud.select(*HISTORY_COLUMNS), fraud.select(*HISTORY_COLUMNS))
+
+
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_training_layout(enriched_history(spark, data_dir))
+    """Run ingest, then read the two labelled tables back in the training layout."""
+    cards, txns = _inputs(spark, data_dir)
+    paths = ingest(cards, txns, new_run_dir(spark, "ingest"), with_quarantine=False)
+    return to_training_layout(read_labelled_tables(spark, paths))
 
 
 def txn_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
