@@ -15,6 +15,7 @@ from ..functions.parsing import (
 from ..operators.joins import card_join
 from ..operators.labels import route_name
 from ..sources import tables
+from ..sources.runs import checkpoint_root
 from ..sources.schemas import CUSTOMER_COLUMNS, LABELLED_COLUMNS
 
 # Parsing of a present value failed: it is text the rules do not accept.
@@ -43,16 +44,20 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """trans_num values on more than one row: exact repeats versus conflicting versions.
 
-    Versions are counted on a hash of the whole row, so each group carries only
-    small partial state; null-safe because xxhash64 skips nulls per position.
+    Only the key column is shuffled to find repeated keys; whole rows are
+    compared only for those keys, which a semi-join (broadcast when their
+    count allows) picks out.
     """
     t = tables.card_txns(spark, data_dir).where(F.col("trans_num").isNotNull())
+    repeated = (t.groupBy("trans_num").agg(F.count(F.lit(1)).alias("rows"))
+                .where(F.col("rows") > 1))
+    checkpoint_root(spark)
+    repeated = repeated.checkpoint()
+    rows = card_join(t, repeated.select("trans_num"), key="trans_num", how="left_semi")
     row_id = F.struct(*[F.col(c) for c in LABELLED_COLUMNS])
-    return (t.groupBy("trans_num")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct(row_id).alias("versions"),
-                 F.count_distinct("is_fraud").alias("labels"))
-            .where(F.col("rows") > 1))
+    versions = rows.groupBy("trans_num").agg(
+        F.count_distinct(row_id).alias("versions"), F.count_distinct("is_fraud").alias("labels"))
+    return card_join(versions, repeated, key="trans_num").select("trans_num", "rows", "versions", "labels")
 
 
 def customer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
