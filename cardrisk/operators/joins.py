@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.runs import checkpoint_root
+
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_SPLIT_ROWS = 1_000_000
 _SALT = "_cardrisk_salt"
@@ -55,7 +57,9 @@ def hot_keys(facts: DataFrame, key, split_rows: int) -> DataFrame:
 def salted_join(facts: DataFrame, dim: DataFrame, key, how: str,
                 split_rows: int) -> DataFrame:
     keys = _keys(key)
-    hot = F.broadcast(hot_keys(facts, keys, split_rows))
+    checkpoint_root(facts.sparkSession)
+    # Computed once and shared by both sides; at most fact_rows / split_rows rows.
+    hot = F.broadcast(hot_keys(facts, keys, split_rows).checkpoint())
     f = facts.join(hot, keys, "left").withColumn(
         _SALT,
         F.when(F.col(_PARTS).isNull(), F.lit(0)).otherwise(
