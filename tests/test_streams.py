@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.sources.schemas import LIVE_COLUMNS
 from cardrisk.streaming import dedup, ingest, monitor
-from cardrisk.streaming.feed import INGESTED_COLUMNS, decode_feed, read_feed_stream
+from cardrisk.streaming.feed import INGESTED_COLUMNS, decode_feed
 
 
 def _run(q):
