@@ -160,3 +160,46 @@ def _live_quarantine_sql() -> str:
 
 
 LIVE_QUARANTINE_SQL = _live_quarantine_sql()
+
+
+def _vocabulary_sql(select: str) -> str:
+    from .training import _STACKED, _over_training_rows
+    return _over_training_rows(f", {_STACKED}\n{select}")
+
+
+VOCABULARY_DRIFT_SQL = _vocabulary_sql("""
+, live AS (SELECT 'cc_num' AS column_name, cc_num AS value FROM live_txns
+           UNION ALL SELECT 'category', category FROM live_txns
+           UNION ALL SELECT 'merchant', merchant FROM live_txns),
+marked AS (SELECT l.column_name, l.value, v.value IS NOT NULL AS known
+           FROM live l LEFT JOIN vocab v ON l.column_name = v.column_name AND l.value = v.value)
+SELECT m.column_name,
+       (SELECT count(*) FROM vocab v WHERE v.column_name = m.column_name) AS train_values,
+       count(DISTINCT m.value) AS live_values,
+       count(DISTINCT CASE WHEN NOT m.known THEN m.value END) AS unseen_values,
+       count(*) FILTER (WHERE NOT m.known) AS unseen_rows,
+       count(*) FILTER (WHERE NOT m.known) / (SELECT count(*) FROM live_txns) AS unseen_share
+FROM marked m GROUP BY m.column_name""")
+
+
+def _live_features_sql() -> str:
+    from . import reference_sql as R
+    from .derivations import LIVE_ENRICH_SQL
+    from .training import _LAYOUT
+    return _vocabulary_sql(f""",{_LAYOUT},
+enriched AS ({LIVE_ENRICH_SQL.replace('WITH card_dim', 'WITH card_dim2').replace('JOIN card_dim c', 'JOIN card_dim2 c')}),
+scored AS (SELECT * FROM enriched WHERE distance IS NOT NULL AND amt IS NOT NULL AND age IS NOT NULL)
+SELECT s.trans_num,
+       list_filter([
+         (SELECT l."offset" + v.index FROM vocab v JOIN layout l USING (column_name)
+          WHERE v.column_name = 'cc_num' AND v.value = s.cc_num),
+         (SELECT l."offset" + v.index FROM vocab v JOIN layout l USING (column_name)
+          WHERE v.column_name = 'category' AND v.value = s.category),
+         (SELECT l."offset" + v.index FROM vocab v JOIN layout l USING (column_name)
+          WHERE v.column_name = 'merchant' AND v.value = s.merchant)], lambda x: x IS NOT NULL) AS slots,
+       (SELECT total FROM total) + 3 AS width,
+       CAST(s.distance AS DOUBLE) AS distance, CAST(s.amt AS DOUBLE) AS amt, CAST(s.age AS DOUBLE) AS age
+FROM scored s""")
+
+
+LIVE_FEATURES_SQL = _live_features_sql()

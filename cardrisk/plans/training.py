@@ -471,3 +471,29 @@ SELECT * FROM (
   UNION ALL SELECT 'distance', d, d - 1, a - 1 + b - 1 + c - 1 FROM c
   UNION ALL SELECT 'amt', e, e - 1, a - 1 + b - 1 + c - 1 + d - 1 FROM c
   UNION ALL SELECT 'age', f, f - 1, a - 1 + b - 1 + c - 1 + d - 1 + e - 1 FROM c)""")
+
+_LAYOUT = """
+widths AS (SELECT column_name, count(*) AS width FROM vocab GROUP BY column_name),
+layout AS (
+  SELECT column_name, width,
+         CAST(CASE column_name WHEN 'cc_num' THEN 0
+              WHEN 'category' THEN (SELECT width FROM widths WHERE column_name = 'cc_num')
+              ELSE (SELECT sum(width) FROM widths WHERE column_name IN ('cc_num', 'category')) END AS INTEGER)
+           AS "offset"
+  FROM widths),
+total AS (SELECT CAST(sum(width) AS INTEGER) AS total FROM widths)"""
+
+ASSEMBLE_FEATURES_SQL = _over_training_rows(f""", {_STACKED},{_LAYOUT},
+scored AS (SELECT * FROM rows WHERE distance IS NOT NULL AND amt IS NOT NULL AND age IS NOT NULL)
+SELECT s.trans_num, CAST(l."offset" + v.index AS INTEGER) AS slot, 1.0 AS value
+FROM (SELECT trans_num, 'cc_num' AS column_name, cc_num AS value FROM scored
+      UNION ALL SELECT trans_num, 'category', category FROM scored
+      UNION ALL SELECT trans_num, 'merchant', merchant FROM scored) s
+JOIN vocab v ON s.column_name = v.column_name AND s.value = v.value
+JOIN layout l ON s.column_name = l.column_name
+UNION ALL
+SELECT trans_num, CAST(total + pos AS INTEGER) AS slot, value FROM (
+  SELECT trans_num, 0 AS pos, CAST(distance AS DOUBLE) AS value FROM scored
+  UNION ALL SELECT trans_num, 1, CAST(amt AS DOUBLE) FROM scored
+  UNION ALL SELECT trans_num, 2, CAST(age AS DOUBLE) FROM scored), total
+WHERE value <> 0""")

@@ -22,3 +22,13 @@ def test_matches_reference_sql(spark, odd_dir, query, sql):
 def test_live_quarantine(spark, odd_dir):
     from cardrisk.plans import scoring as S
     assert_same_rows(S.live_quarantine(spark, odd_dir), odd_dir, S.LIVE_QUARANTINE_SQL)
+
+
+@pytest.mark.parametrize("name", ["assemble_features", "vocabulary_drift", "live_features"])
+def test_vocabulary_based_queries(spark, odd_dir, name):
+    from cardrisk.plans import scoring as S
+    query = {"assemble_features": TR.assemble_features, "vocabulary_drift": S.vocabulary_drift,
+             "live_features": S.live_features}[name]
+    sql = {"assemble_features": TR.ASSEMBLE_FEATURES_SQL, "vocabulary_drift": S.VOCABULARY_DRIFT_SQL,
+           "live_features": S.LIVE_FEATURES_SQL}[name]
+    assert_same_rows(query(spark, odd_dir), odd_dir, sql)
