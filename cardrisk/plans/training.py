@@ -16,8 +16,10 @@ metric is aggregated from them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -105,6 +107,24 @@ def _spark_rows(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+FIT_PARALLELISM = 3
+
+
+def _each(spark: SparkSession, fn, items, parallelism: int = FIT_PARALLELISM) -> DataFrame:
+    """Union of fn(item) over items, running independent fits as concurrent jobs.
+
+    Each fit is a set of ordinary Spark jobs; like MLlib's CrossValidator, the
+    driver submits up to `parallelism` of them at once so that small fits
+    share the cluster instead of queueing.  Results keep the order of items.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(inheritable_thread_target(spark)(fn), items))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # ----- queries -----------------------------------------------------------------
 
 
@@ -330,45 +350,45 @@ def _recall(predictions: DataFrame) -> DataFrame:
 
 def encoding_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     train_side, test_side = _sides(spark, data_dir)
-    out = None
-    for name in ("mixed", "categorical"):
+
+    def one(name: str) -> DataFrame:
         models = fit(train_side, Settings(encoding=name))
         predictions = held_out(models, test_side)
         width = FE.vector_width(models.encoding, name)
-        row = _recall(predictions).select(F.lit(name).alias("encoding"), F.lit(width).cast("bigint").alias("width"),
-                                          "n", "accuracy", "recall")
-        out = row if out is None else out.unionByName(row)
-    return out
+        return _recall(predictions).select(F.lit(name).alias("encoding"), F.lit(width).cast("bigint").alias("width"),
+                                           "n", "accuracy", "recall").checkpoint()
+
+    return _each(spark, one, ["mixed", "categorical"])
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str, trees=(10, 20, 50), depths=(3, 5, 8)) -> DataFrame:
     train_side, test_side = _sides(spark, data_dir)
     encoding = FE.fit_encoding(train_side)
-    out = None
-    for t in trees:
-        for d in depths:
-            models = fit_forest(encoding, train_side, Settings(trees=t, depth=d))
-            predictions = held_out(models, test_side)
-            has_both = (predictions.where(F.col("label") == 1).limit(1).count()
-                        and predictions.where(F.col("label") == 0).limit(1).count())
-            roc = _auc(predictions, "areaUnderROC") if has_both else None
-            row = _recall(predictions).select(
-                F.lit(t).cast("int").alias("trees"), F.lit(d).cast("int").alias("depth"), "n", "accuracy",
-                "recall", F.lit(roc).cast("double").alias("auc_roc"))
-            out = row if out is None else out.unionByName(row)
-    return out
+
+    def one(setting) -> DataFrame:
+        t, d = setting
+        models = fit_forest(encoding, train_side, Settings(trees=t, depth=d))
+        predictions = held_out(models, test_side)
+        has_both = (predictions.where(F.col("label") == 1).limit(1).count()
+                    and predictions.where(F.col("label") == 0).limit(1).count())
+        roc = _auc(predictions, "areaUnderROC") if has_both else None
+        return _recall(predictions).select(
+            F.lit(t).cast("int").alias("trees"), F.lit(d).cast("int").alias("depth"), "n", "accuracy",
+            "recall", F.lit(roc).cast("double").alias("auc_roc")).checkpoint()
+
+    return _each(spark, one, [(t, d) for t in trees for d in depths])
 
 
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     rows = with_fold(to_training_layout(enriched_history(spark, data_dir)), folds)
-    out = None
-    for k in range(folds):
+
+    def one(k: int) -> DataFrame:
         models = fit(rows.where(F.col("fold") != k))
         predictions = held_out(models, rows.where(F.col("fold") == k))
-        row = _recall(predictions).select(F.lit(k).cast("int").alias("fold"), "n", "positives",
-                                          "accuracy", "recall")
-        out = row if out is None else out.unionByName(row)
-    return out
+        return _recall(predictions).select(F.lit(k).cast("int").alias("fold"), "n", "positives",
+                                           "accuracy", "recall").checkpoint()
+
+    return _each(spark, one, list(range(folds)))
 
 
 BACKTEST_CUTOFFS = ("2024-05-27", "2024-06-03", "2024-06-10", "2024-06-17")
@@ -378,18 +398,18 @@ def rolling_backtest(spark: SparkSession, data_dir: str, cutoffs=BACKTEST_CUTOFF
     """Train on history before each cutoff, score the following seven days."""
     history = enriched_history(spark, data_dir).where(F.col("trans_time").isNotNull())
     rows = to_training_layout(history, "trans_time")
-    out = None
-    for cutoff in cutoffs:
+
+    def one(cutoff: str) -> DataFrame:
         start = F.lit(cutoff).cast("timestamp_ntz")
-        end = F.lit(cutoff).cast("date") + F.expr("INTERVAL 7 DAYS")
+        end = (F.lit(cutoff).cast("date") + F.expr("INTERVAL 7 DAYS")).cast("timestamp_ntz")
         models = fit(rows.where(F.col("trans_time") < start))
-        week = rows.where((F.col("trans_time") >= start) & (F.col("trans_time") < end.cast("timestamp_ntz")))
+        week = rows.where((F.col("trans_time") >= start) & (F.col("trans_time") < end))
         predictions = held_out(models, week)
-        row = _recall(predictions).select(
+        return _recall(predictions).select(
             F.lit(cutoff).cast("date").alias("cutoff"), F.col("n").alias("test_rows"),
-            F.col("positives").alias("fraud"), "flagged", "caught", "accuracy")
-        out = row if out is None else out.unionByName(row)
-    return out
+            F.col("positives").alias("fraud"), "flagged", "caught", "accuracy").checkpoint()
+
+    return _each(spark, one, list(cutoffs))
 
 
 SWEEP_RATES = (0.01, 0.0395, 0.1, 0.25, 1.0)
@@ -398,15 +418,16 @@ SWEEP_RATES = (0.01, 0.0395, 0.1, 0.25, 1.0)
 def rebalance_sweep(spark: SparkSession, data_dir: str, rates=SWEEP_RATES) -> DataFrame:
     train_side, test_side = _sides(spark, data_dir)
     encoding = FE.fit_encoding(train_side)
-    out = None
-    for rate in rates:
+
+    def one(rate: float) -> DataFrame:
         models = fit_forest(encoding, train_side, Settings(rate=rate))
         predictions = held_out(models, test_side)
-        row = _recall(predictions).select(
-            F.lit(rate).cast("double").alias("rate"), F.lit(models.fitted_rows).cast("bigint").alias("training_rows"),
-            "n", "precision", "recall", "accuracy")
-        out = row if out is None else out.unionByName(row)
-    return out
+        return _recall(predictions).select(
+            F.lit(rate).cast("double").alias("rate"),
+            F.lit(models.fitted_rows).cast("bigint").alias("training_rows"),
+            "n", "precision", "recall", "accuracy").checkpoint()
+
+    return _each(spark, one, list(rates))
 
 
 _HASH = "CAST(concat('0x', substr(md5(concat('{salt}', trans_num)), 1, 8)) AS BIGINT) / 4294967296"
