@@ -82,3 +82,32 @@ def test_feature_importance_sums_to_one(spark, mid_dir):
     rows = training.feature_importance(spark, mid_dir).collect()
     assert [r.feature for r in rows] == list(FE.FEATURES)
     assert abs(sum(r.importance for r in rows) - 1) < 1e-9
+
+
+def test_stream_scoring_equals_batch_scoring(spark, odd_dir, tmp_path):
+    from cardrisk.sources import tables
+    from cardrisk.sources.schemas import LIVE_COLUMNS
+    from cardrisk.streaming import scoring as stream_scoring
+    from cardrisk.streaming.feed import decode_feed, decoded_rows
+
+    models, _, run_dir = training.train(spark, odd_dir)
+    encoding, forest = RF.load_models(run_dir)
+    cards = tables.cardholders(spark, odd_dir)
+    feed = tables.feed_messages(spark, odd_dir)
+    feed_dir = tmp_path / "feed"
+    for i, part in enumerate(feed.randomSplit([1.0, 1.0, 1.0], seed=7)):
+        part.write.parquet(str(feed_dir / f"part-{i}"))
+    source = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(str(feed_dir / "part-*"))
+    q = stream_scoring.score_stream(source, cards, encoding, forest, str(tmp_path / "out"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "out"))
+    batch = scoring.score(cards, decoded_rows(decode_feed(feed)).select(*LIVE_COLUMNS), encoding, forest)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+    summary_source = spark.readStream.schema(streamed.schema).parquet(str(tmp_path / "out"))
+    q = stream_scoring.summary_stream(summary_source, str(tmp_path / "sum"), str(tmp_path / "ck2"))
+    q.awaitTermination()
+    summary = spark.read.parquet(str(tmp_path / "sum"))
+    assert summary.agg(F.sum("transactions")).first()[0] == streamed.count()
+    assert summary.where(F.col("flagged") > F.col("transactions")).count() == 0
