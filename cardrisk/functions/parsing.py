@@ -47,8 +47,9 @@ def parse_amount(c: str | Column) -> Column:
 
 
 def _make_ts(y, mo, d, h, mi, s) -> Column:
-    sec = s.cast("int")
-    ts = F.try_make_timestamp_ntz(y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"), sec)
+    sec = s.try_cast("int")
+    ts = F.try_make_timestamp_ntz(y.try_cast("int"), mo.try_cast("int"), d.try_cast("int"),
+                                  h.try_cast("int"), mi.try_cast("int"), sec)
     # make_timestamp treats second 60 as the next minute; a clock never shows it.
     return F.when(sec < 60, ts)
 
@@ -102,7 +103,7 @@ def _iso_parts(c: Column):
     local = F.when(c.rlike(ISO_TIMESTAMP), _make_ts(part(1), part(2), part(3), hh, mi, ss))
     sign = F.when(part(10) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = F.when(
-        part(10) != "", sign * (part(11).cast("int") * 60 + part(12).cast("int"))
+        part(10) != "", sign * (part(11).try_cast("int") * 60 + part(12).try_cast("int"))
     ).otherwise(F.lit(0))
     return local, offset_minutes
 
@@ -140,7 +141,7 @@ def utc_instant(c: str | Column) -> Column:
     t = _col(c)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, LOCAL_DATETIME, i).cast("int")
+        return F.regexp_extract(t, LOCAL_DATETIME, i).try_cast("int")
 
     ts = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC"))
     return F.when(t.rlike(LOCAL_DATETIME) & (part(6) < 60), ts)

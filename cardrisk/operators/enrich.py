@@ -68,7 +68,7 @@ def labelled_rows(txns: DataFrame) -> DataFrame:
         parse_amount("amt").alias("amt"),
         parse_degrees("merch_lat").alias("merch_lat"),
         parse_degrees("merch_long").alias("merch_long"),
-        F.col("is_fraud").cast("int").alias("is_fraud"),
+        F.col("is_fraud").try_cast("int").alias("is_fraud"),
     )
 
 

@@ -22,9 +22,9 @@ from ..sources.schemas import CUSTOMER_COLUMNS, LABELLED_COLUMNS
 _UNREADABLE_RULES = {
     "trans_date": lambda c: date_before_t(c).isNull(),
     "trans_time": lambda c: ~c.rlike(TIME_OF_DAY)
-    | (F.substring(c, 1, 2).cast("int") > 23)
-    | (F.substring(c, 4, 2).cast("int") > 59)
-    | (F.substring(c, 7, 2).cast("int") > 59),
+    | (F.substring(c, 1, 2).try_cast("int") > 23)
+    | (F.substring(c, 4, 2).try_cast("int") > 59)
+    | (F.substring(c, 7, 2).try_cast("int") > 59),
     "amt": lambda c: ~F.trim(c).rlike(AMOUNT),
     "merch_lat": lambda c: ~F.trim(c).rlike(DECIMAL_NUMBER),
     "merch_long": lambda c: ~F.trim(c).rlike(DECIMAL_NUMBER),

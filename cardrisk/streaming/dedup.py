@@ -28,7 +28,7 @@ from .feed import decode_feed
 
 STATE_RETENTION = "7 days"
 _RETENTION_MS = 7 * 24 * 3600 * 1000
-_ORDER = ["timestamp", "partition", "offset"]
+_ORDER = ["_broker_us", "partition", "offset"]
 DEDUP_OUTPUT = "trans_num string, " + ", ".join(f"{c} string" for c in LIVE_COLUMNS if c != "trans_num")
 
 
@@ -55,8 +55,7 @@ def _first_record_function(order: list[str], columns: list[str], retention_ms: i
             earliest = batch.sort_values(["trans_num"] + order, kind="mergesort").drop_duplicates("trans_num")
             new = earliest[~earliest["trans_num"].isin(list(seen))]
             if len(new):
-                stamps = pd.to_datetime(new["timestamp"], utc=True)
-                ms = ((stamps - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(milliseconds=1)).astype("int64")
+                ms = (new["_broker_us"] // 1000).astype("int64")
                 seen.update(zip(new["trans_num"], ms.tolist()))
                 yield new[columns]
         if seen:
@@ -75,7 +74,9 @@ def first_records(records: DataFrame, buckets: int = DEDUP_BUCKETS) -> DataFrame
     handles many keys with vectorised pandas code.
     """
     decoded = decode_feed(records).where((F.col("status") == "ok") & F.col("trans_num").isNotNull())
+    # Broker time as epoch microseconds, so ordering never depends on the session time zone.
     decoded = decoded.select("timestamp", "partition", "offset", *LIVE_COLUMNS) \
+        .withColumn("_broker_us", F.unix_micros("timestamp")) \
         .withColumn("_bucket", F.pmod(F.xxhash64("trans_num"), F.lit(buckets)))
     if records.isStreaming:
         decoded = decoded.withWatermark("timestamp", STATE_RETENTION)
