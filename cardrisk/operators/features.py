@@ -1,36 +1,42 @@
 """Feature encoding: one-hot blocks for categorical columns plus raw numbers.
 
-The encoding is an MLlib `PipelineModel` (multi-column StringIndexer,
-OneHotEncoder, VectorAssembler) so it is fitted once, saved with the forest,
-and applied unchanged to training, held-out, live and streamed rows.
-
-* Indices are most frequent first, ties broken by the text ascending.
-* Unseen and NULL values map to an extra index that one-hot encoding drops,
-  so a block of n known values is n wide and unknown values are all zeros;
-  scoring never fails on a new card or merchant.
-* `encoding="mixed"` keeps distance, amount and age numeric;
-  `encoding="categorical"` one-hot encodes them too, as text values.
-
+The encoding is fitted once, saved with the forest and applied unchanged to
+training, held-out, live and streamed rows.  It has three parts:
+
+* a vocabulary table (column_name, value, count, index): every non-NULL value
+  of each categorical column on the fitting rows, most frequent first, ties
+  broken by the text ascending.  It is built and stored as a distributed
+  table: indices come from one global sort and per-partition offsets, so no
+  task or driver ever holds a whole vocabulary;
+* the block width of each column (its vocabulary size), a few integers;
+* an MLlib pipeline of OneHotEncoder and VectorAssembler, which needs only
+  those widths.
+
+Rows get their indices through the skew-aware join.  A value not in the
+vocabulary, or NULL, gets index n of a block of width n, which one-hot
+encoding drops, so unknown values are all zeros and scoring never fails on a
+new card or merchant.  `encoding="mixed"` keeps distance, amount and age
+numeric; `encoding="categorical"` one-hot encodes them too, as text values.
 Vectors stay sparse: at most one slot per block is set.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.runs import checkpoint_root
+from .joins import card_join
+
 CATEGORICAL = ("cc_num", "category", "merchant")
 NUMERIC = ("distance", "amt", "age")
 FEATURES = CATEGORICAL + NUMERIC
 
 
-def numeric_inputs(df: DataFrame, columns=NUMERIC) -> DataFrame:
-    """Numeric feature columns as doubles, under `<name>_num`."""
-    return df.withColumns({f"{c}_num": F.col(c).cast("double") for c in columns})
-
-
 def has_numbers(columns=NUMERIC) -> Column:
     cond = F.lit(True)
     for c in columns:
@@ -46,58 +52,127 @@ def encoding_columns(encoding: str) -> tuple[tuple[str, ...], tuple[str, ...]]:
     raise ValueError(f"unknown encoding {encoding!r}")
 
 
-def feature_pipeline(encoding: str = "mixed", unseen: str = "keep") -> Pipeline:
-    cats, nums = encoding_columns(encoding)
-    text_inputs = [f"{c}_text" if c in NUMERIC else c for c in cats]
-    indexer = StringIndexer(inputCols=text_inputs, outputCols=[f"{c}_index" for c in cats],
-                            handleInvalid=unseen, stringOrderType="frequencyDesc")
-    encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in cats], outputCols=[f"{c}_vec" for c in cats],
-                            dropLast=True)
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + [f"{c}_num" for c in nums],
-                                outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[indexer, encoder, assembler])
-
-
-def feature_inputs(df: DataFrame, encoding: str = "mixed") -> DataFrame:
-    """Adds the typed inputs the pipeline reads (numbers as doubles or as text)."""
-    cats, nums = encoding_columns(encoding)
-    out = numeric_inputs(df, nums) if nums else df
-    for c in cats:
-        if c in NUMERIC:
-            out = out.withColumn(f"{c}_text", F.col(c).cast("string"))
-    return out
-
-
-def fit_encoding(train_rows: DataFrame, encoding: str = "mixed", unseen: str = "keep") -> PipelineModel:
-    """Fit vocabularies on the given (training-side) rows."""
-    return feature_pipeline(encoding, unseen).fit(feature_inputs(train_rows, encoding))
-
-
-def encode(model: PipelineModel, rows: DataFrame, encoding: str = "mixed") -> DataFrame:
-    return model.transform(feature_inputs(rows, encoding))
-
-
-def block_widths(model: PipelineModel) -> list[int]:
-    """Width of each one-hot block: the number of known values of its column."""
-    return [len(labels) for labels in model.stages[0].labelsArray]
-
-
-def vector_width(model: PipelineModel, encoding: str = "mixed") -> int:
-    return sum(block_widths(model)) + len(encoding_columns(encoding)[1])
-
-
 def stacked_values(rows: DataFrame, columns=CATEGORICAL, key: str = "trans_num") -> DataFrame:
-    """One row per input row and categorical column: (key, column_name, value)."""
-    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
+    """One row per input row and categorical column: (key, column_name, value) as text."""
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
     return rows.selectExpr(key, f"stack({len(columns)}, {pairs}) AS (column_name, value)")
 
 
 def vocabulary(train_rows: DataFrame, columns=CATEGORICAL) -> DataFrame:
     """(column_name, value, count, index) of every non-NULL value, most frequent first.
 
-    Counts are combined on the map side; ties are broken by the value text.
+    Counts are combined on the map side.  Indices are positions in one global
+    sort by (column_name, count desc, value): each sorted partition is counted
+    per column, and a row's index is the number of rows of its column in
+    earlier partitions plus its position in its own.  The sorted table is
+    checkpointed first so that positions never change on recomputation.
     """
+    spark = train_rows.sparkSession
     counts = (stacked_values(train_rows, columns).where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
-    order = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    return counts.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
+    checkpoint_root(spark)
+    ordered = (counts.orderBy("column_name", F.col("count").desc(), "value")
+               .withColumn("_part", F.spark_partition_id())
+               .withColumn("_pos", F.monotonically_increasing_id())
+               .checkpoint())
+    per_part = ordered.groupBy("_part", "column_name").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    return (ordered.join(F.broadcast(offsets), ["_part", "column_name"])
+            .select("column_name", "value", "count",
+                    (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int").alias("index")))
+
+
+@dataclass
+class Encoding:
+    """A fitted encoding: vocabulary table, block widths and the vector pipeline."""
+    name: str
+    vocabulary: DataFrame
+    widths: dict[str, int]
+    pipeline: PipelineModel
+
+    @property
+    def categorical(self) -> tuple[str, ...]:
+        return encoding_columns(self.name)[0]
+
+    @property
+    def numeric(self) -> tuple[str, ...]:
+        return encoding_columns(self.name)[1]
+
+    def block_widths(self) -> list[int]:
+        return [self.widths[c] for c in self.categorical]
+
+    def vector_width(self) -> int:
+        return sum(self.block_widths()) + len(self.numeric)
+
+
+def _index_column(c: str, width: int) -> Column:
+    """Index as double, with the nominal-attribute size OneHotEncoder reads (n known + 1 unknown)."""
+    meta = {"ml_attr": {"type": "nominal", "num_vals": width + 1, "name": f"{c}_index"}}
+    return F.coalesce(F.col(f"_{c}_idx"), F.lit(width)).cast("double").alias(f"{c}_index", metadata=meta)
+
+
+def _vector_pipeline(categorical, numeric) -> Pipeline:
+    encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in categorical],
+                            outputCols=[f"{c}_vec" for c in categorical], dropLast=True)
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + [f"{c}_num" for c in numeric],
+                                outputCol="features", handleInvalid="keep")
+    return Pipeline(stages=[encoder, assembler])
+
+
+def with_indices(encoding: Encoding, rows: DataFrame) -> DataFrame:
+    """Adds `<column>_index` (double; width n for unknown or NULL) for each categorical column."""
+    out = rows
+    for c in encoding.categorical:
+        lookup = (encoding.vocabulary.where(F.col("column_name") == c)
+                  .select(F.col("value").alias(f"_{c}_key"), F.col("index").alias(f"_{c}_idx")))
+        out = out.withColumn(f"_{c}_key", F.col(c).cast("string"))
+        out = card_join(out, lookup, key=f"_{c}_key", how="left", dim_rows=encoding.widths[c])
+        out = out.withColumn(f"{c}_index", _index_column(c, encoding.widths[c])).drop(f"_{c}_key", f"_{c}_idx")
+    return out
+
+
+def fit_encoding(train_rows: DataFrame, encoding: str = "mixed") -> Encoding:
+    """Fit the vocabularies on the given (training-side) rows."""
+    categorical, numeric = encoding_columns(encoding)
+    vocab = vocabulary(train_rows, categorical).checkpoint()
+    widths = {r["column_name"]: r["n"] for r in
+              vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    widths = {c: int(widths.get(c, 0)) for c in categorical}
+    return _assemble(encoding, vocab, widths)
+
+
+def _assemble(encoding: str, vocab: DataFrame, widths: dict[str, int]) -> Encoding:
+    categorical, numeric = encoding_columns(encoding)
+    spark = vocab.sparkSession
+    template = spark.range(0).select(*[F.lit(0.0).alias(f"_{c}_idx") for c in categorical]) \
+        .select(*[_index_column(c, widths[c]) for c in categorical], *[F.lit(0.0).alias(f"{c}_num") for c in numeric])
+    pipeline = _vector_pipeline(categorical, numeric).fit(template)
+    return Encoding(encoding, vocab, widths, pipeline)
+
+
+def encode(encoding: Encoding, rows: DataFrame) -> DataFrame:
+    """Adds `features`: one-hot blocks then the numeric columns as doubles."""
+    indexed = with_indices(encoding, rows)
+    indexed = indexed.withColumns({f"{c}_num": F.col(c).cast("double") for c in encoding.numeric})
+    return encoding.pipeline.transform(indexed)
+
+
+def save_encoding(encoding: Encoding, path: str) -> None:
+    """Write the vocabulary table, the block layout and the vector pipeline under `path`."""
+    root = path.rstrip("/")
+    spark = encoding.vocabulary.sparkSession
+    encoding.vocabulary.write.mode("overwrite").parquet(f"{root}/vocabulary")
+    layout = [(encoding.name, c, i, encoding.widths[c]) for i, c in enumerate(encoding.categorical)]
+    spark.createDataFrame(layout, "encoding string, column_name string, position int, width int") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{root}/layout")
+    encoding.pipeline.write().overwrite().save(f"{root}/pipeline")
+
+
+def load_encoding(spark: SparkSession, path: str) -> Encoding:
+    root = path.rstrip("/")
+    layout = spark.read.parquet(f"{root}/layout").orderBy("position").collect()
+    name = layout[0]["encoding"]
+    widths = {r["column_name"]: int(r["width"]) for r in layout}
+    return Encoding(name, spark.read.parquet(f"{root}/vocabulary"), widths, PipelineModel.load(f"{root}/pipeline"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .features import Encoding, load_encoding, save_encoding
+
 # Forest settings of the original training job.
 TREES = 20
 DEPTH = 3
@@ -53,14 +54,16 @@ def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction
     )
 
 
-def save_models(run_dir: str, encoding: PipelineModel, forest: RandomForestClassificationModel) -> dict:
+def save_models(run_dir: str, encoding: Encoding, forest: RandomForestClassificationModel) -> dict:
     """Save the encoding and the forest together under one run folder, overwriting."""
     paths = {"encoding": f"{run_dir.rstrip('/')}/encoding", "forest": f"{run_dir.rstrip('/')}/forest"}
-    encoding.write().overwrite().save(paths["encoding"])
+    save_encoding(encoding, paths["encoding"])
     forest.write().overwrite().save(paths["forest"])
     return paths
 
 
-def load_models(run_dir: str) -> tuple[PipelineModel, RandomForestClassificationModel]:
+def load_models(run_dir: str, spark: SparkSession | None = None) -> tuple[Encoding, RandomForestClassificationModel]:
+    """Load the encoding and forest saved by `save_models`."""
     root = run_dir.rstrip("/")
-    return PipelineModel.load(f"{root}/encoding"), RandomForestClassificationModel.load(f"{root}/forest")
+    spark = spark or SparkSession.active()
+    return load_encoding(spark, f"{root}/encoding"), RandomForestClassificationModel.load(f"{root}/forest")

@@ -8,7 +8,6 @@ and categories encode as all zeros, so scoring never fails on new values.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +24,14 @@ from ..sources.schemas import LIVE_COLUMNS, PREDICTION_COLUMNS
 from .training import labelled_rows, train
 
 
-def apply_models(enriched: DataFrame, encoding: PipelineModel, forest: RandomForestClassificationModel,
-                 encoding_name: str = "mixed") -> DataFrame:
+def apply_models(enriched: DataFrame, encoding: FE.Encoding, forest: RandomForestClassificationModel) -> DataFrame:
     """Adds is_fraud: the predicted class as 1.0/0.0, NULL without numeric features."""
-    encoded = FE.encode(encoding, enriched, encoding_name)
+    encoded = FE.encode(encoding, enriched)
     scored = forest.transform(encoded)
     return scored.withColumn("is_fraud", F.when(FE.has_numbers(), F.col("prediction")))
 
 
-def score(cardholders: DataFrame, live: DataFrame, encoding: PipelineModel,
+def score(cardholders: DataFrame, live: DataFrame, encoding: FE.Encoding,
           forest: RandomForestClassificationModel, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The predictions table for raw live transactions."""
     return apply_models(enrich_live(cardholders, live, as_of), encoding, forest).select(*PREDICTION_COLUMNS)
@@ -73,10 +71,10 @@ def live_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active vector slots of live rows under the saved (not refitted) encoding."""
     _, _, run_dir = train(spark, data_dir)
     encoding, _ = RF.load_models(run_dir)
-    widths = FE.block_widths(encoding)
+    widths = encoding.block_widths()
     offsets = [sum(widths[:i]) for i in range(len(widths))]
     live = enrich_live(tables.cardholders(spark, data_dir), tables.live_txns(spark, data_dir))
-    indexed = encoding.stages[0].transform(live.where(FE.has_numbers()))
+    indexed = FE.with_indices(encoding, live.where(FE.has_numbers()))
     slots = [F.when(F.col(f"{c}_index") < w, (F.col(f"{c}_index") + o).cast("int"))
              for c, w, o in zip(FE.CATEGORICAL, widths, offsets)]
     return indexed.select(

@@ -20,7 +20,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,7 +47,7 @@ class Settings:
 
 @dataclass
 class Trained:
-    encoding: PipelineModel
+    encoding: FE.Encoding
     forest: RandomForestClassificationModel
     settings: Settings
     fitted_rows: int
@@ -59,10 +58,10 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_side(to_training_layout(enriched_history(spark, data_dir)))
 
 
-def fit_forest(encoding: PipelineModel, train_side: DataFrame, settings: Settings) -> Trained:
+def fit_forest(encoding: FE.Encoding, train_side: DataFrame, settings: Settings) -> Trained:
     """Rebalance the training side, encode it and fit the forest."""
     rows = rebalance(train_side.where(FE.has_numbers()), settings.rate)
-    encoded = FE.encode(encoding, rows, settings.encoding).select("features", "label")
+    encoded = FE.encode(encoding, rows).select("features", "label")
     checkpoint_root(encoded.sparkSession)
     encoded = encoded.checkpoint()
     forest = RF.train_forest(encoded, settings.trees, settings.depth, settings.bins, settings.seed)
@@ -76,7 +75,7 @@ def fit(train_side: DataFrame, settings: Settings | None = None) -> Trained:
 
 def score_rows(models: Trained, rows: DataFrame) -> DataFrame:
     """Rows with distance, amount and age, plus probability and prediction."""
-    encoded = FE.encode(models.encoding, rows.where(FE.has_numbers()), models.settings.encoding)
+    encoded = FE.encode(models.encoding, rows.where(FE.has_numbers()))
     return RF.predict(models.forest, encoded)
 
 
@@ -233,7 +232,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     models, _, run_dir = train(spark, data_dir)
     RF.save_models(run_dir, models.encoding, models.forest)
     other = spark.newSession()
-    encoding, forest = RF.load_models(run_dir)
+    encoding, forest = RF.load_models(run_dir, other)
     _, test_side = _sides(other, data_dir)
     rows = test_side.where(FE.has_numbers())
     first = RF.predict(models.forest, FE.encode(models.encoding, rows)).select(
@@ -314,7 +313,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each input feature, summed over its vector slots."""
     models, _, _ = train(spark, data_dir)
     imp = models.forest.featureImportances.toArray()
-    sizes = FE.block_widths(models.encoding) + [1] * len(FE.NUMERIC)
+    sizes = models.encoding.block_widths() + [1] * len(FE.NUMERIC)
     sums, start = [], 0
     for size in sizes:
         sums.append(float(imp[start:start + size].sum()))
@@ -354,7 +353,7 @@ def encoding_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     def one(name: str) -> DataFrame:
         models = fit(train_side, Settings(encoding=name))
         predictions = held_out(models, test_side)
-        width = FE.vector_width(models.encoding, name)
+        width = models.encoding.vector_width()
         return _recall(predictions).select(F.lit(name).alias("encoding"), F.lit(width).cast("bigint").alias("width"),
                                            "n", "accuracy", "recall").checkpoint()
 

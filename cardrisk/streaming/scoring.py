@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import DEFAULT_AS_OF
+from ..operators.features import Encoding
 from ..plans.dashboard import summarize_predictions
 from ..plans.scoring import score
 from ..sources.schemas import LIVE_COLUMNS
 from .feed import decode_feed, decoded_rows
 
 
-def score_stream(records: DataFrame, cardholders: DataFrame, encoding: PipelineModel,
+def score_stream(records: DataFrame, cardholders: DataFrame, encoding: Encoding,
                  forest: RandomForestClassificationModel, table: str, checkpoint: str,
                  as_of: str = DEFAULT_AS_OF, available_now: bool = True) -> StreamingQuery:
     """Stream-static scoring: each new feed record is scored once and appended.

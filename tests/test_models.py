@@ -35,11 +35,14 @@ def test_predictions_agree_with_probability(trained):
     assert bad.count() == 0
 
 
-def test_vocabulary_matches_model_order(spark, mid_dir, trained):
-    models, _, _ = trained
-    vocab = {(r["column_name"], r["value"]): r["index"] for r in training.string_index(spark, mid_dir).collect()}
-    for column, labels in zip(FE.CATEGORICAL, models.encoding.stages[0].labelsArray):
-        assert [vocab[(column, v)] for v in labels] == list(range(len(labels)))
+def test_saved_vocabulary_is_the_string_index(spark, mid_dir, trained):
+    models, _, run_dir = trained
+    report = training.string_index(spark, mid_dir)
+    saved = RF.load_models(run_dir)[0].vocabulary
+    assert saved.exceptAll(report).count() == 0 and report.exceptAll(saved).count() == 0
+    for c in FE.CATEGORICAL:
+        indices = sorted(r["index"] for r in report.where(F.col("column_name") == c).collect())
+        assert indices == list(range(models.encoding.widths[c]))
 
 
 def test_unseen_values_encode_as_zeros(spark, trained):
@@ -49,7 +52,7 @@ def test_unseen_values_encode_as_zeros(spark, trained):
         [("t1", "0000", "no_such_category", "No Such Shop", 1.0, 2.0, 3)],
         "trans_num string, cc_num string, category string, merchant string, distance double, amt double, age int")
     v = FE.encode(models.encoding, rows).select("features").first()[0]
-    assert v.size == FE.vector_width(models.encoding)
+    assert v.size == models.encoding.vector_width()
     assert list(v.indices) == [v.size - 3, v.size - 2, v.size - 1]
 
 
