@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .features import Encoding, load_encoding, save_encoding
 
-# Forest settings of the original training job.
+# Default forest: 20 trees of depth at most 3, 700 bins, seed 5043.
 TREES = 20
 DEPTH = 3
 BINS = 700

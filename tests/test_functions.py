@@ -76,7 +76,7 @@ def test_label_routing(spark):
     assert fraud.count() == 1 and nonfraud.count() == 1
 
 
-def test_hash_matches_reference_rule(spark):
+def test_hash_is_md5_prefix_over_two_to_the_32(spark):
     import hashlib
     keys = ["abc", "03e7d2ebec1e820ac34d054df7e68f48", "Zoë"]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
