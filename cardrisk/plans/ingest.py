@@ -137,11 +137,10 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def txn_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quarantine table beside a history run and return it."""
+    """Run ingest, which writes the quarantine table beside the history tables, and return it."""
     cards, txns = _inputs(spark, data_dir)
-    path = new_run_dir(spark, "quarantine") + "/quarantine"
-    quarantine_transactions(cards, txns).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    paths = ingest(cards, txns, new_run_dir(spark, "ingest"), with_quarantine=True)
+    return spark.read.parquet(paths["quarantine"])
 
 
 HISTORY_COLS_SQL = ", ".join(HISTORY_COLUMNS)

@@ -35,6 +35,9 @@ FEED_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+# Payload of a feed record: a JSON object whose members carry the live fields as text.
+PAYLOAD_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LIVE_COLUMNS])
+
 # Enriched transaction history written by ingest, in column order.
 HISTORY_COLUMNS = (
     "cc_num", "trans_num", "trans_time", "category", "merchant", "amt",

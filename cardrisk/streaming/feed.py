@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..sources.schemas import FEED_SCHEMA, LIVE_COLUMNS
+from ..sources.schemas import FEED_SCHEMA, LIVE_COLUMNS, PAYLOAD_SCHEMA
 
 OK = "ok"
 JSON_NUMBER = r"-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?"
@@ -32,10 +33,11 @@ def _member_text(value: Column, v: Column, name: str) -> Column:
     return F.when((literal != "") & numeric, literal).otherwise(F.try_variant_get(v, path, "string"))
 
 
-def decode_feed(records: DataFrame) -> DataFrame:
-    """Adds `status` (ok, null_value, not_json, not_object) and the eleven live fields.
+def decode_feed(records: DataFrame, payload: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
+    """Adds `status` (ok, null_value, not_json, not_object) and the payload fields.
 
-    The payload is parsed once into a VARIANT column that every field reads.
+    `payload` declares the members to read, all as text.  The payload is
+    parsed once into a VARIANT column that every field reads.
     """
     out = records.withColumn("value", F.col("value").cast("string"))
     out = out.withColumn("_v", F.try_parse_json("value"))
@@ -46,7 +48,7 @@ def decode_feed(records: DataFrame) -> DataFrame:
               .when(~kind.startswith("OBJECT"), F.lit("not_object"))
               .otherwise(F.lit(OK)))
     out = out.withColumn("status", status)
-    fields = {c: F.when(F.col("status") == OK, _member_text(value, v, c)) for c in LIVE_COLUMNS}
+    fields = {f.name: F.when(F.col("status") == OK, _member_text(value, v, f.name)) for f in payload.fields}
     return out.withColumns(fields).drop("_v", "_kind")
 
 

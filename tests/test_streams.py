@@ -70,6 +70,9 @@ def test_ingest_over_batches_and_restart(spark, feed, staged, tmp_path):
 
 def test_dedup_keeps_earliest_record(spark, feed, staged, tmp_path):
     root, _ = staged
+    # First run sees half of the feed; the restart resumes from the checkpoint.
+    source = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/part-[0-2].parquet")
+    _run(dedup.dedup_stream(source, str(tmp_path / "t"), str(tmp_path / "c")))
     source = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/part-*.parquet")
     _run(dedup.dedup_stream(source, str(tmp_path / "t"), str(tmp_path / "c")))
     got = spark.read.parquet(str(tmp_path / "t")).toPandas()
