@@ -31,8 +31,24 @@ def read_jdbc(spark: SparkSession, url: str, table: str, split_column: str | Non
         lower, upper = bounds["lo"], bounds["hi"]
     if lower is None:
         return spark.read.options(**options).jdbc(url, table)
-    step = max(1, (int(upper) - int(lower) + partitions) // partitions)
-    predicates = [f"{split_column} >= {int(lower) + i * step} AND {split_column} < {int(lower) + (i + 1) * step}"
-                  for i in range(partitions)]
-    predicates.append(f"{split_column} IS NULL")
+    predicates = range_predicates(split_column, int(lower), int(upper), partitions)
     return spark.read.options(**options).jdbc(url, table, predicates=predicates)
+
+
+def range_predicates(column: str, lower: int, upper: int, partitions: int) -> list[str]:
+    """WHERE clauses that split [lower, upper] into `partitions` ranges, plus NULLs.
+
+    The first range is open below and the last open above, so values outside
+    the bounds (rows added after the bounds were read) are still read once.
+    """
+    partitions = max(1, partitions)
+    step = max(1, -(-(upper - lower + 1) // partitions))
+    cuts = [lower + i * step for i in range(1, partitions)]
+    clauses = []
+    for i in range(partitions):
+        lo = None if i == 0 else cuts[i - 1]
+        hi = None if i == partitions - 1 else cuts[i]
+        parts = ([f"{column} >= {lo}"] if lo is not None else []) + ([f"{column} < {hi}"] if hi is not None else [])
+        clauses.append(" AND ".join(parts) if parts else f"{column} IS NOT NULL")
+    clauses.append(f"{column} IS NULL")
+    return clauses
