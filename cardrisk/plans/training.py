@@ -8,7 +8,7 @@ Order of work (each step sees only what it may):
    distance, amount and age, and fit the forest on them;
 4. evaluate on the test side, at its natural fraud rate.
 
-The rebalanced training set is small; it is checkpointed to the shared
+The rebalanced training set (every fraud row plus 3.95% of the rest) is checkpointed to the shared
 checkpoint folder before the forest's repeated passes so that a lost executor
 does not replay the join.  Test predictions are checkpointed once and every
 metric is aggregated from them.
