@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -111,8 +112,8 @@ def merge_batch(batch: DataFrame, table: str, staging: str, buckets: int = UPSER
     touched = incoming.select("bucket").distinct()
     try:
         current = spark.read.parquet(table)
-    except Exception:
-        current = None
+    except AnalysisException:
+        current = None  # the first batch creates the table
     merged = incoming
     if current is not None:
         merged = merged.unionByName(current.join(F.broadcast(touched), "bucket"))
