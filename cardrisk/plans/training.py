@@ -310,14 +310,19 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impurity importance of each input feature, summed over its vector slots."""
+    """Impurity importance of each input feature, summed over its vector slots.
+
+    Only slots the trees split on are non-zero, so the sums walk the sparse
+    importance vector instead of a dense array as wide as the vocabularies.
+    """
     models, _, _ = train(spark, data_dir)
-    imp = models.forest.featureImportances.toArray()
+    importances = models.forest.featureImportances.toSparse()
     sizes = models.encoding.block_widths() + [1] * len(FE.NUMERIC)
-    sums, start = [], 0
-    for size in sizes:
-        sums.append(float(imp[start:start + size].sum()))
-        start += size
+    starts = [sum(sizes[:i]) for i in range(len(sizes))]
+    sums = [0.0] * len(sizes)
+    for slot, value in zip(importances.indices, importances.values):
+        block = max(i for i, start in enumerate(starts) if start <= slot)
+        sums[block] += float(value)
     total = sum(sums)
     rows = [(name, s / total if total > 0 else 0.0) for name, s in zip(FE.FEATURES, sums)]
     return _spark_rows(spark, rows, "feature string, importance double")
