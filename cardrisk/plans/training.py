@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -316,7 +317,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     importance vector instead of a dense array as wide as the vocabularies.
     """
     models, _, _ = train(spark, data_dir)
-    importances = models.forest.featureImportances.toSparse()
+    importances = models.forest.featureImportances
+    if not hasattr(importances, "indices"):
+        importances = SparseVector(len(importances), {i: v for i, v in enumerate(importances) if v})
     sizes = models.encoding.block_widths() + [1] * len(FE.NUMERIC)
     starts = [sum(sizes[:i]) for i in range(len(sizes))]
     sums = [0.0] * len(sizes)
