@@ -44,11 +44,17 @@ def has_numbers(columns=NUMERIC) -> Column:
     return cond
 
 
-def encoding_columns(encoding: str) -> tuple[tuple[str, ...], tuple[str, ...]]:
+def encoding_columns(encoding: str, categorical=None) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """(one-hot columns, numeric columns) of an encoding.
+
+    `categorical` replaces the default one-hot columns, for instance to leave
+    the card number out when the customer base is very large.
+    """
+    base = tuple(categorical) if categorical is not None else CATEGORICAL
     if encoding == "mixed":
-        return CATEGORICAL, NUMERIC
+        return base, NUMERIC
     if encoding == "categorical":
-        return FEATURES, ()
+        return base + NUMERIC, ()
     raise ValueError(f"unknown encoding {encoding!r}")
 
 
@@ -91,14 +97,8 @@ class Encoding:
     vocabulary: DataFrame
     widths: dict[str, int]
     pipeline: PipelineModel
-
-    @property
-    def categorical(self) -> tuple[str, ...]:
-        return encoding_columns(self.name)[0]
-
-    @property
-    def numeric(self) -> tuple[str, ...]:
-        return encoding_columns(self.name)[1]
+    categorical: tuple[str, ...]
+    numeric: tuple[str, ...]
 
     def block_widths(self) -> list[int]:
         return [self.widths[c] for c in self.categorical]
@@ -133,23 +133,22 @@ def with_indices(encoding: Encoding, rows: DataFrame) -> DataFrame:
     return out
 
 
-def fit_encoding(train_rows: DataFrame, encoding: str = "mixed") -> Encoding:
+def fit_encoding(train_rows: DataFrame, encoding: str = "mixed", categorical=None) -> Encoding:
     """Fit the vocabularies on the given (training-side) rows."""
-    categorical, numeric = encoding_columns(encoding)
+    categorical, numeric = encoding_columns(encoding, categorical)
     vocab = vocabulary(train_rows, categorical).checkpoint()
     widths = {r["column_name"]: r["n"] for r in
               vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     widths = {c: int(widths.get(c, 0)) for c in categorical}
-    return _assemble(encoding, vocab, widths)
+    return _assemble(encoding, vocab, widths, categorical, numeric)
 
 
-def _assemble(encoding: str, vocab: DataFrame, widths: dict[str, int]) -> Encoding:
-    categorical, numeric = encoding_columns(encoding)
+def _assemble(encoding: str, vocab: DataFrame, widths: dict[str, int], categorical, numeric) -> Encoding:
     spark = vocab.sparkSession
     template = spark.range(0).select(*[F.lit(0.0).alias(f"_{c}_idx") for c in categorical]) \
         .select(*[_index_column(c, widths[c]) for c in categorical], *[F.lit(0.0).alias(f"{c}_num") for c in numeric])
     pipeline = _vector_pipeline(categorical, numeric).fit(template)
-    return Encoding(encoding, vocab, widths, pipeline)
+    return Encoding(encoding, vocab, widths, pipeline, tuple(categorical), tuple(numeric))
 
 
 def encode(encoding: Encoding, rows: DataFrame) -> DataFrame:
@@ -164,8 +163,9 @@ def save_encoding(encoding: Encoding, path: str) -> None:
     root = path.rstrip("/")
     spark = encoding.vocabulary.sparkSession
     encoding.vocabulary.write.mode("overwrite").parquet(f"{root}/vocabulary")
-    layout = [(encoding.name, c, i, encoding.widths[c]) for i, c in enumerate(encoding.categorical)]
-    spark.createDataFrame(layout, "encoding string, column_name string, position int, width int") \
+    layout = [(encoding.name, "categorical", c, i, encoding.widths[c]) for i, c in enumerate(encoding.categorical)]
+    layout += [(encoding.name, "numeric", c, len(layout) + i, 1) for i, c in enumerate(encoding.numeric)]
+    spark.createDataFrame(layout, "encoding string, kind string, column_name string, position int, width int") \
         .coalesce(1).write.mode("overwrite").parquet(f"{root}/layout")
     encoding.pipeline.write().overwrite().save(f"{root}/pipeline")
 
@@ -174,5 +174,8 @@ def load_encoding(spark: SparkSession, path: str) -> Encoding:
     root = path.rstrip("/")
     layout = spark.read.parquet(f"{root}/layout").orderBy("position").collect()
     name = layout[0]["encoding"]
-    widths = {r["column_name"]: int(r["width"]) for r in layout}
-    return Encoding(name, spark.read.parquet(f"{root}/vocabulary"), widths, PipelineModel.load(f"{root}/pipeline"))
+    categorical = tuple(r["column_name"] for r in layout if r["kind"] == "categorical")
+    numeric = tuple(r["column_name"] for r in layout if r["kind"] == "numeric")
+    widths = {r["column_name"]: int(r["width"]) for r in layout if r["kind"] == "categorical"}
+    return Encoding(name, spark.read.parquet(f"{root}/vocabulary"), widths,
+                    PipelineModel.load(f"{root}/pipeline"), categorical, numeric)

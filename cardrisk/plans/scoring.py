@@ -76,11 +76,11 @@ def live_features(spark: SparkSession, data_dir: str) -> DataFrame:
     live = enrich_live(tables.cardholders(spark, data_dir), tables.live_txns(spark, data_dir))
     indexed = FE.with_indices(encoding, live.where(FE.has_numbers()))
     slots = [F.when(F.col(f"{c}_index") < w, (F.col(f"{c}_index") + o).cast("int"))
-             for c, w, o in zip(FE.CATEGORICAL, widths, offsets)]
+             for c, w, o in zip(encoding.categorical, widths, offsets)]
     return indexed.select(
         "trans_num",
         F.filter(F.array(*slots), lambda x: x.isNotNull()).alias("slots"),
-        F.lit(sum(widths) + len(FE.NUMERIC)).cast("int").alias("width"),
+        F.lit(encoding.vector_width()).cast("int").alias("width"),
         F.col("distance").cast("double").alias("distance"),
         F.col("amt").cast("double").alias("amt"),
         F.col("age").cast("double").alias("age"))

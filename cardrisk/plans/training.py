@@ -44,6 +44,7 @@ class Settings:
     depth: int = RF.DEPTH
     bins: int = RF.BINS
     seed: int = RF.SEED
+    categorical: tuple[str, ...] = FE.CATEGORICAL
 
 
 @dataclass
@@ -71,7 +72,7 @@ def fit_forest(encoding: FE.Encoding, train_side: DataFrame, settings: Settings)
 
 def fit(train_side: DataFrame, settings: Settings | None = None) -> Trained:
     settings = settings or Settings()
-    return fit_forest(FE.fit_encoding(train_side, settings.encoding), train_side, settings)
+    return fit_forest(FE.fit_encoding(train_side, settings.encoding, settings.categorical), train_side, settings)
 
 
 def score_rows(models: Trained, rows: DataFrame) -> DataFrame:
@@ -320,14 +321,15 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     importances = models.forest.featureImportances
     if not hasattr(importances, "indices"):
         importances = SparseVector(len(importances), {i: v for i, v in enumerate(importances) if v})
-    sizes = models.encoding.block_widths() + [1] * len(FE.NUMERIC)
+    enc = models.encoding
+    sizes = enc.block_widths() + [1] * len(enc.numeric)
     starts = [sum(sizes[:i]) for i in range(len(sizes))]
     sums = [0.0] * len(sizes)
     for slot, value in zip(importances.indices, importances.values):
         block = max(i for i, start in enumerate(starts) if start <= slot)
         sums[block] += float(value)
     total = sum(sums)
-    rows = [(name, s / total if total > 0 else 0.0) for name, s in zip(FE.FEATURES, sums)]
+    rows = [(name, s / total if total > 0 else 0.0) for name, s in zip(enc.categorical + enc.numeric, sums)]
     return _spark_rows(spark, rows, "feature string, importance double")
 
 

@@ -114,3 +114,16 @@ def test_stream_scoring_equals_batch_scoring(spark, odd_dir, tmp_path):
     summary = spark.read.parquet(str(tmp_path / "sum"))
     assert summary.agg(F.sum("transactions")).first()[0] == streamed.count()
     assert summary.where(F.col("flagged") > F.col("transactions")).count() == 0
+
+
+def test_encoding_without_card_numbers(spark, small_dir, tmp_path):
+    train_side, test_side = training._sides(spark, small_dir)
+    settings = training.Settings(categorical=("category", "merchant"))
+    models = training.fit(train_side, settings)
+    assert models.encoding.categorical == ("category", "merchant")
+    RF.save_models(str(tmp_path / "run"), models.encoding, models.forest)
+    encoding, forest = RF.load_models(str(tmp_path / "run"))
+    assert encoding.categorical == ("category", "merchant") and encoding.numeric == FE.NUMERIC
+    assert encoding.vector_width() == models.encoding.vector_width() == forest.numFeatures
+    predictions = training.held_out(training.Trained(encoding, forest, settings, 0), test_side)
+    assert predictions.count() == test_side.where(FE.has_numbers()).count()
