@@ -261,7 +261,8 @@ def quality_summary(predictions: DataFrame) -> DataFrame:
         F.count(F.when(y == 1, 1)).alias("positives"),
         F.count(F.when((p == 1) & (y == 1), 1)).alias("tp"),
         F.count(F.when(p == 1, 1)).alias("flagged"))
-    has_both = predictions.where(y == 1).limit(1).count() and predictions.where(y == 0).limit(1).count()
+    totals = counts.first()
+    has_both = 0 < totals["positives"] < totals["n"]
     roc = _auc(predictions, "areaUnderROC") if has_both else None
     pr = _auc(predictions, "areaUnderPR") if has_both else None
     precision = F.when(F.col("flagged") > 0, F.col("tp") / F.col("flagged"))
@@ -378,8 +379,9 @@ def forest_grid_search(spark: SparkSession, data_dir: str, trees=(10, 20, 50), d
         t, d = setting
         models = fit_forest(encoding, train_side, Settings(trees=t, depth=d))
         predictions = held_out(models, test_side)
-        has_both = (predictions.where(F.col("label") == 1).limit(1).count()
-                    and predictions.where(F.col("label") == 0).limit(1).count())
+        totals = predictions.agg(F.count(F.lit(1)).alias("n"),
+                                 F.count(F.when(F.col("label") == 1, 1)).alias("positives")).first()
+        has_both = 0 < totals["positives"] < totals["n"]
         roc = _auc(predictions, "areaUnderROC") if has_both else None
         return _recall(predictions).select(
             F.lit(t).cast("int").alias("trees"), F.lit(d).cast("int").alias("depth"), "n", "accuracy",
