@@ -98,8 +98,8 @@ UPSERT_BUCKETS = 64
 UPSERT_COLUMNS = ("trans_num", "partition", "offset") + tuple(c for c in LIVE_COLUMNS if c != "trans_num")
 
 
-def _latest(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("trans_num").orderBy(
+def _latest(df: DataFrame, by=("trans_num",)) -> DataFrame:
+    w = Window.partitionBy(*by).orderBy(
         F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc())
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
@@ -117,7 +117,9 @@ def merge_batch(batch: DataFrame, table: str, staging: str, buckets: int = UPSER
     merged = incoming
     if current is not None:
         merged = merged.unionByName(current.join(F.broadcast(touched), "bucket"))
-    merged = _latest(merged)
+    # One shuffle by bucket serves the per-key window too, and keeps each bucket in one task,
+    # so the table gets about one file per touched bucket per batch.
+    merged = _latest(merged.repartition("bucket"), by=("bucket", "trans_num"))
     merged.write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table))
