@@ -17,8 +17,10 @@ metric is aggregated from them.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -94,14 +96,33 @@ def _sides(spark, data_dir):
     return rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
 
 
+@contextmanager
+def _kept(rows: DataFrame):
+    """Keep rows (memory, spilling to disk) while several fits read them, then release.
+
+    Lost blocks are recomputed from the deterministic lineage.
+    """
+    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+@contextmanager
+def _kept_sides(spark, data_dir):
+    with _kept(labelled_rows(spark, data_dir)) as rows:
+        yield rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
+
+
 def train(spark: SparkSession, data_dir: str, run_dir: str | None = None,
           settings: Settings | None = None) -> tuple[Trained, DataFrame, str]:
     """Fit, save both models under one run folder, and return test predictions."""
-    train_side, test_side = _sides(spark, data_dir)
-    models = fit(train_side, settings)
-    run_dir = run_dir or new_run_dir(spark, "model")
-    RF.save_models(run_dir, models.encoding, models.forest)
-    return models, held_out(models, test_side), run_dir
+    with _kept_sides(spark, data_dir) as (train_side, test_side):
+        models = fit(train_side, settings)
+        run_dir = run_dir or new_run_dir(spark, "model")
+        RF.save_models(run_dir, models.encoding, models.forest)
+        return models, held_out(models, test_side), run_dir
 
 
 def _spark_rows(spark: SparkSession, rows: list, schema: str) -> DataFrame:
@@ -359,7 +380,11 @@ def _recall(predictions: DataFrame) -> DataFrame:
 
 
 def encoding_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    train_side, test_side = _sides(spark, data_dir)
+    with _kept_sides(spark, data_dir) as (train_side, test_side):
+        return _encoding_compare(spark, train_side, test_side)
+
+
+def _encoding_compare(spark, train_side, test_side) -> DataFrame:
 
     def one(name: str) -> DataFrame:
         models = fit(train_side, Settings(encoding=name))
@@ -372,7 +397,11 @@ def encoding_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str, trees=(10, 20, 50), depths=(3, 5, 8)) -> DataFrame:
-    train_side, test_side = _sides(spark, data_dir)
+    with _kept_sides(spark, data_dir) as (train_side, test_side):
+        return _grid(spark, train_side, test_side, trees, depths)
+
+
+def _grid(spark, train_side, test_side, trees, depths) -> DataFrame:
     encoding = FE.fit_encoding(train_side)
 
     def one(setting) -> DataFrame:
@@ -391,7 +420,11 @@ def forest_grid_search(spark: SparkSession, data_dir: str, trees=(10, 20, 50), d
 
 
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
-    rows = with_fold(to_training_layout(enriched_history(spark, data_dir)), folds)
+    with _kept(with_fold(to_training_layout(enriched_history(spark, data_dir)), folds)) as rows:
+        return _cross_validate(spark, rows, folds)
+
+
+def _cross_validate(spark, rows, folds) -> DataFrame:
 
     def one(k: int) -> DataFrame:
         models = fit(rows.where(F.col("fold") != k))
@@ -408,7 +441,11 @@ BACKTEST_CUTOFFS = ("2024-05-27", "2024-06-03", "2024-06-10", "2024-06-17")
 def rolling_backtest(spark: SparkSession, data_dir: str, cutoffs=BACKTEST_CUTOFFS) -> DataFrame:
     """Train on history before each cutoff, score the following seven days."""
     history = enriched_history(spark, data_dir).where(F.col("trans_time").isNotNull())
-    rows = to_training_layout(history, "trans_time")
+    with _kept(to_training_layout(history, "trans_time")) as rows:
+        return _backtest(spark, rows, cutoffs)
+
+
+def _backtest(spark, rows, cutoffs) -> DataFrame:
 
     def one(cutoff: str) -> DataFrame:
         start = F.lit(cutoff).cast("timestamp_ntz")
@@ -427,7 +464,11 @@ SWEEP_RATES = (0.01, 0.0395, 0.1, 0.25, 1.0)
 
 
 def rebalance_sweep(spark: SparkSession, data_dir: str, rates=SWEEP_RATES) -> DataFrame:
-    train_side, test_side = _sides(spark, data_dir)
+    with _kept_sides(spark, data_dir) as (train_side, test_side):
+        return _sweep(spark, train_side, test_side, rates)
+
+
+def _sweep(spark, train_side, test_side, rates) -> DataFrame:
     encoding = FE.fit_encoding(train_side)
 
     def one(rate: float) -> DataFrame:
