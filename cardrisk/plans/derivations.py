@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import DEFAULT_AS_OF
 from ..functions.geo import register_distance
-from ..functions.parsing import age_in_years, event_time as event_time_expr, iso_local_text, iso_utc_text
+from ..functions.parsing import (
+    age_in_years, event_time as event_time_expr, iso_local_text, iso_utc_text, parse_degrees,
+)
 from ..operators.enrich import card_dimension, enrich_live, normalize_live, with_distance
 from ..operators.joins import card_join
-from ..functions.parsing import parse_degrees
 from ..sources import tables
 from . import reference_sql as R
 
