@@ -42,11 +42,17 @@ def age(c: str) -> str:
 
 def haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     d = "0.017453292519943295"
+    half = f"(({lon2} * {d} - {lon1} * {d}) / 2)"
+    both = f"cos({lat1} * {d}) * cos({lat2} * {d})"
     a = (f"(sin(({lat2} * {d} - {lat1} * {d}) / 2) * sin(({lat2} * {d} - {lat1} * {d}) / 2)"
-         f" + cos({lat1} * {d}) * cos({lat2} * {d})"
-         f" * sin(({lon2} * {d} - {lon1} * {d}) / 2) * sin(({lon2} * {d} - {lon1} * {d}) / 2))")
-    clamped = f"(CASE WHEN {a} > 1 THEN 1.0 WHEN {a} < 0 THEN 0.0 ELSE {a} END)"
-    return f"(12742.0 * atan2(sqrt({clamped}), sqrt(1 - {clamped})))"
+         f" + {both} * sin({half}) * sin({half}))")
+    rest = (f"(sin(({lat1} * {d} + {lat2} * {d}) / 2) * sin(({lat1} * {d} + {lat2} * {d}) / 2)"
+            f" + {both} * cos({half}) * cos({half}))")
+
+    def unit(x: str) -> str:
+        return f"(CASE WHEN {x} > 1 THEN 1.0 WHEN {x} < 0 THEN 0.0 ELSE {x} END)"
+
+    return f"(12742.0 * atan2(sqrt({unit(a)}), sqrt({unit(rest)})))"
 
 
 CARD_DIMENSION = f"""
