@@ -113,3 +113,10 @@ def test_salted_join_equals_plain_join(spark, small_dir, how):
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_utc_text_for_other_offsets(spark):
+    rows = [("1970-01-01T20:00:00.000-05:00",), ("1999-12-31T23:30:00Z",), ("2000-03-01T01:00:00+06:30",)]
+    df = spark.createDataFrame(rows, "dob string")
+    got = [r[0] for r in df.select(iso_utc_text("dob")).collect()]
+    assert got == ["1970-01-02 01:00:00", "1999-12-31 23:30:00", "2000-02-29 18:30:00"]
