@@ -120,3 +120,11 @@ def test_utc_text_for_other_offsets(spark):
     df = spark.createDataFrame(rows, "dob string")
     got = [r[0] for r in df.select(iso_utc_text("dob")).collect()]
     assert got == ["1970-01-02 01:00:00", "1999-12-31 23:30:00", "2000-02-29 18:30:00"]
+
+
+def test_impossible_clock_times_are_null(spark):
+    rows = [("2024-01-01T00:00:00.000Z", "24:00:00"), ("2024-01-01T00:00:00.000Z", "23:59:60"),
+            ("2024-01-01T00:00:00.000Z", "23:59:59")]
+    df = spark.createDataFrame(rows, "d string, t string")
+    got = [r[0] for r in df.select(event_time("d", "t")).collect()]
+    assert got == [None, None, datetime.datetime(2024, 1, 1, 23, 59, 59)]
