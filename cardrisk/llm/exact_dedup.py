@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.llm.stores import stored
 from cardrisk.llm.texts import WHITE_SPACE
-from cardrisk.sources.runs import checkpoint_root
 
 HEAD = 64
 """Leading characters that splitters are sampled from; ties go on to a hash and the whole text."""
@@ -30,7 +30,6 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     slices that different tasks sort; the slices' winners are then compared.  So
     at most `max_sliced` texts are sliced, which bounds what is broadcast.
     """
-    checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.length(text).cast("long").alias("n_points"),
                        F.translate(text, WHITE_SPACE, "").alias("body"))
@@ -48,13 +47,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ranged = placed.repartitionByRange(parts, "head", "code", "slice")
     equal = Window.partitionBy("head", "code", "slice", "body")
     best = equal.orderBy(F.desc("n_points"), "doc_id")
-    sorted_rows = ranged.select(
+    sorted_rows = stored(ranged.select(
         "doc_id", "n_points", "slice",
         F.first("doc_id").over(best).alias("keep_id"),
         F.first("n_points").over(best).alias("keep_points"),
         F.count(F.lit(1)).over(equal).alias("group_size"),
         F.sha2("body", 256).alias("text_sha256"),
-    ).checkpoint()
+    ), "sorted")
 
     merged = (sorted_rows.where("slice >= 0").groupBy("text_sha256")
               .agg(F.min(F.struct((-F.col("keep_points")).alias("p"), F.col("keep_id").alias("id"))).alias("best"),

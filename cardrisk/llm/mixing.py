@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.llm.stores import stored
 from cardrisk.llm.texts import word_count
 from cardrisk.sources.runs import checkpoint_root
 
@@ -58,9 +59,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     """
     checkpoint_root(docs.sparkSession)
     place = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("mix")), 64 - LEVELS * BITS)
-    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+    sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                         F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")).alias("source_key"),
-                        word_count(F.col(text_col)).alias("size"), place.alias("place")).checkpoint()
+                        word_count(F.col(text_col)).alias("size"), place.alias("place")), "sizes")
     totals = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, cap)
     ratio = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.llm.stores import stored
 from cardrisk.llm.texts import documents_text, slices
 from cardrisk.llm.tokens import TextEncoder
-from cardrisk.sources.runs import checkpoint_root
 
 SALTS = 64
 """Parts in which pieces of one length are ranked, so that a common length fills many tasks."""
@@ -139,9 +139,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     (capacity * SALTS numbers at most), whatever the number of documents.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
-    pieces = (token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col)
-              .withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).cast("int")).checkpoint())
+    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col)
+              .withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).cast("int")), "pieces")
     cells = np.zeros((capacity + 1, SALTS), dtype=np.int64)
     for r in pieces.groupBy("length", "salt").count().collect():
         cells[r["length"], r["salt"]] = r["count"]

@@ -7,8 +7,9 @@ come from the folder named by the environment variable TOKENIZER_DIR.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardrisk.llm import exact_dedup, mixing, packing, records, token_counts
+from cardrisk.llm import exact_dedup, minhash, mixing, packing, quality, records, token_counts
 from cardrisk.llm.tokens import tokenizer_path
 from cardrisk.sources.tables import read_table
 
@@ -38,3 +39,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every line of every document."""
     return token_counts.section_token_counts(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies: 85% of five-word shingles in common."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), similarity=85)
+
+
+KEEP_SCORE = 0.3
+"""Documents of a lower quality score are rejected."""
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels (by checksum of the id)."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))

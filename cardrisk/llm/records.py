@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.llm.stores import stored
 from cardrisk.llm.texts import documents_text, slices
 from cardrisk.llm.tokens import TextEncoder
 from cardrisk.sources.runs import new_run_dir
@@ -113,7 +114,7 @@ def write_token_records(docs: DataFrame, tokenizer: str, end_id: int, out_dir: s
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["shard", "path", "records", "tokens"])
 
     ordered = documents_text(docs, id_col, text_col).repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-    return ordered.mapInArrow(write, "shard long, path string, records long, tokens long").checkpoint()
+    return stored(ordered.mapInArrow(write, "shard long, path string, records long, tokens long"), "manifest")
 
 
 def read_token_records(spark: SparkSession, manifest: DataFrame) -> DataFrame:
