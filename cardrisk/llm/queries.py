@@ -9,11 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import exact_dedup, minhash, mixing, packing, quality, records, token_counts
+from cardrisk.llm import exact_dedup, lattice, minhash, mixing, packing, quality, records, token_counts
 from cardrisk.llm.tokens import tokenizer_path
 from cardrisk.sources.tables import read_table
 
 
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links of cosine 0.93 and more, and its group."""
+    return lattice.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
