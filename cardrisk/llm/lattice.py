@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm.components import connected_components, local_components
 from cardrisk.llm.stores import stored
-from cardrisk.llm.texts import mix
+from cardrisk.llm.texts import mix, whole_groups
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -185,25 +185,3 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93, lattice: Lattice
     return rows.join(named, ["part", "vector"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"))
-
-
-def whole_groups(batches, keys: list[str], rows: int = 1 << 15):
-    """Arrow tables of about `rows` sorted rows that never part a group of equal keys."""
-    held, n = [], 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(batch)
-        n += batch.num_rows
-        if n >= rows:
-            table = pa.Table.from_batches(held)
-            same = np.ones(n, dtype=bool)
-            for k in keys:
-                column = table[k].to_numpy()
-                same &= column == column[-1]
-            cut = n - int(np.argmin(same[::-1])) if not same.all() else 0
-            if cut:
-                yield table.slice(0, cut).combine_chunks()
-            held, n = table.slice(cut).to_batches(), n - cut
-    if n:
-        yield pa.Table.from_batches(held).combine_chunks()

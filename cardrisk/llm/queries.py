@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import exact_dedup, lattice, minhash, mixing, packing, quality, records, token_counts
+from cardrisk.llm import exact_dedup, lattice, minhash, mixing, packing, quality, records, suffix_sort, suffix_trees, token_counts
 from cardrisk.llm.tokens import tokenizer_path
 from cardrisk.sources.tables import read_table
 
@@ -62,3 +62,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return quality.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    cleaned = suffix_sort.remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur more than once."""
+    cleaned = suffix_trees.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -1,4 +1,4 @@
-"""Shared text handling for Arrow batches: slicing by size, words, rolling hashes."""
+"""Shared handling of Arrow batches: slices, groups, words and rolling hashes."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ _IS_SPACE[[ord(c) for c in WHITE_SPACE]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so powers can be inverted modulo 2**64
-_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
 def documents_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -46,6 +46,28 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             at = end
 
 
+def whole_groups(batches, keys: list[str], rows: int = 1 << 15):
+    """Arrow tables of about `rows` sorted rows that never part a group of equal keys."""
+    held, n = [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        n += batch.num_rows
+        if n >= rows:
+            table = pa.Table.from_batches(held)
+            same = np.ones(n, dtype=bool)
+            for k in keys:
+                column = table[k].to_numpy()
+                same &= column == column[-1]
+            cut = n - int(np.argmin(same[::-1])) if not same.all() else 0
+            if cut:
+                yield table.slice(0, cut).combine_chunks()
+            held, n = table.slice(cut).to_batches(), n - cut
+    if n:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def raw(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of a string or binary array without nulls, and its n + 1 offsets into them."""
     wide = pa.types.is_large_string(array.type) or pa.types.is_large_binary(array.type)
@@ -74,7 +96,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     n = len(values)
     prefix = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(values * powers(n), out=prefix[1:])
-    return mix((prefix[ends] - prefix[starts]) * powers(n + 1, _INVERSE)[starts])
+    return mix((prefix[ends] - prefix[starts]) * powers(n + 1, INVERSE)[starts])
 
 
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
