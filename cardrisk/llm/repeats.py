@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -96,45 +97,64 @@ def stretches(p: Passages, scale: Scale) -> tuple[np.ndarray, ...]:
 
 
 def _anchored(texts: DataFrame, scale: Scale) -> DataFrame:
-    names = ["doc_id", "start", "windows", "place", "anchor", "code"]
+    names = ["doc_id", "start", "windows", "place", "key", "code"]
 
     def run(batches):
         for batch in slices(batches, limit=2 << 20):
             owner, *rest = stretches(Passages(batch["text"], scale), scale)
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(owner)), *map(pa.array, rest)], names)
 
-    return texts.mapInArrow(run, "doc_id long, start long, windows long, place long, anchor long, code long")
+    return texts.mapInArrow(run, "doc_id long, start long, windows long, place long, key long, code long")
 
 
-def _edge_passages(texts: DataFrame, edges: DataFrame, scale: Scale) -> DataFrame:
-    """Text of each edge stretch, or one row and hash for each window where many stretches share an anchor."""
-    fields = ["start", "windows", "place", "anchor", "copies", "crowded"]
-    names = ["doc_id", "start", "windows", "place", "key", "copies", "text"]
+PASSAGE = ["doc_id", "start", "windows", "place", "key", "copies", "text"]
+PASSAGE_TYPE = "doc_id long, start long, windows long, place long, key long, copies long, text binary"
+
 
+def _edge_passages(texts: DataFrame, edges: DataFrame, scale: Scale) -> DataFrame:
+    """The text of each edge stretch."""
     def run(batches):
         for batch in slices(batches, limit=2 << 20):
             p = Passages(batch["text"], scale)
             found = batch["edges"]
             owner = np.repeat(np.arange(batch.num_rows), np.diff(found.offsets.to_numpy()))
-            flat = found.flatten()
-            start, windows, place, anchor, copies, crowded = (flat.field(f).to_numpy(zero_copy_only=False) for f in fields)
-            first = p.bounds[owner] + start
-            ids = batch["doc_id"].to_numpy()[owner]
-            a = np.flatnonzero(~crowded)
-            spans = [p.bytes(s, n) for s, n in zip(first[a].tolist(), (windows[a] - 1 + scale.width).tolist())]
+            flat = {f: found.flatten().field(f) for f in PASSAGE[1:-1]}
+            first = p.bounds[owner] + flat["start"].to_numpy()
+            length = flat["windows"].to_numpy() - 1 + scale.width
+            spans = [p.bytes(s, n) for s, n in zip(first.tolist(), length.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(x[a]) for x in (ids, start, windows, place, anchor, copies)), pa.array(spans, pa.binary())], names)
-            b = np.flatnonzero(crowded)
-            each = np.repeat(b, windows[b])
-            step = np.arange(len(each)) - np.repeat(np.cumsum(windows[b]) - windows[b], windows[b])
-            key = mix(p.hashes(first[each] + step, scale.width) + anchor[each].view(np.uint64)).view(np.int64)
-            one = np.ones(len(each), dtype=np.int64)
+                [batch["doc_id"].take(pa.array(owner)), *flat.values(), pa.array(spans, pa.binary())], PASSAGE)
+
+    return texts.join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(run, PASSAGE_TYPE)
+
+
+def _parted(passages: DataFrame, scale: Scale, part: int) -> DataFrame:
+    """Cut stretches into parts of at most `part` windows, keyed by the longer string that all windows of a part hold.
+
+    Parts are laid out from the anchor, so equal windows stay in parts of one key.
+    """
+    core = scale.width - part + 1
+
+    def run(batches):
+        for batch in slices(batches, limit=2 << 20):
+            p = Passages(batch["text"], scale)
+            start, windows, place, key, copies = (batch[c].to_numpy() for c in PASSAGE[1:-1])
+            cells = place // part - (place - windows + 1) // part + 1
+            row = np.repeat(np.arange(len(key)), cells)
+            cell = place[row] // part - (np.arange(len(row)) - np.repeat(np.cumsum(cells) - cells, cells))
+            far = np.minimum(place[row], cell * part + part - 1)  # units between the first window's start and the anchor
+            count = far - np.maximum(place[row] - windows[row] + 1, cell * part) + 1
+            step = place[row] - far
+            first = p.bounds[row] + step
+            inner = p.hashes(p.bounds[row] + place[row] - cell * part, core)
+            code = mix(p.hashes(first, count - 1 + scale.width) + count.astype(np.uint64))
+            spans = [p.bytes(s, n) for s, n in zip(first.tolist(), (count - 1 + scale.width).tolist())]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(x) for x in (ids[each], start[each] + step, one, one, key, copies[each])),
-                 pa.nulls(len(each), pa.binary())], names)
+                [batch["doc_id"].take(pa.array(row)), *map(pa.array, (
+                    start[row] + step, count, far, mix(inner + key[row].view(np.uint64) + cell.astype(np.uint64)).view(np.int64),
+                    copies[row])), pa.array(spans, pa.binary()), pa.array(code.view(np.int64))], [*PASSAGE, "code"])
 
-    return (texts.join(edges, "doc_id").select("doc_id", "text", "edges")
-            .mapInArrow(run, "doc_id long, start long, windows long, place long, key long, copies long, text binary"))
+    return passages.select(PASSAGE).mapInArrow(run, PASSAGE_TYPE + ", code long")
 
 
 def _compared(passages: DataFrame, scale: Scale, repeated: SuffixGroups) -> DataFrame:
@@ -166,35 +186,51 @@ def _compared(passages: DataFrame, scale: Scale, repeated: SuffixGroups) -> Data
                 [pa.array(table["doc_id"].to_numpy()[row[at]]), pa.array(table["start"].to_numpy()[row[at]] + step[at]),
                  pa.array(count)], ["doc_id", "start", "windows"])
 
-    return (passages.repartition("key").sortWithinPartitions("key")
+    return (passages.select(PASSAGE).repartition("key").sortWithinPartitions("key")
             .mapInArrow(run, "doc_id long, start long, windows long"))
 
 
+def _unsettled(kinds: DataFrame, crowd: int) -> DataFrame:
+    """Keys with a kind of stretch that occurs once beside other kinds, and whether there are more than `crowd`."""
+    return stored(kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest"))
+                  .where("fewest = 1 and kinds > 1").select("key", (F.col("kinds") > crowd).alias("crowded")), "unsettled")
+
+
 def repeated_windows(texts: DataFrame, scale: Scale, repeated: SuffixGroups, crowd: int = 256) -> DataFrame:
     """doc_id and `runs`, the (start, windows) runs of windows whose passage also starts elsewhere.
 
     `texts` has a unique doc_id and a text without nulls.  Documents without such
     windows have no row.  Where more than `crowd` different stretches share an
-    anchor, their windows are counted by a hash of the whole passage instead, so no
-    task holds all suffixes of a phrase that is everywhere.
+    anchor, they are cut into parts and dealt out by longer and longer shared
+    strings, at last by whole windows, so no task holds all suffixes of a phrase
+    that is everywhere.
     """
-    common = stored(_anchored(texts, scale).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "anchors")
-    found = stored(_anchored(texts, scale).join(common, "anchor"), "stretches")
-    kinds = stored(found.groupBy("anchor", "code").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "windows", "place")).alias("first")), "kinds")
-    mixed = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest"))
-                   .where("fewest = 1").select("anchor", (F.col("kinds") > crowd).alias("crowded")), "mixed")
-    edges = stored(kinds.join(mixed, "anchor").groupBy("first.doc_id").agg(F.collect_list(
-        F.struct("first.start", "first.windows", "first.place", "anchor", "copies", "crowded")).alias("edges")), "edges")
-    passages = stored(_edge_passages(texts, edges, scale), "passages")
-
-    by_window = passages.where("text is null").select("doc_id", "start", "windows", "key", "copies")
-    again = stored(by_window.groupBy("key").agg(F.sum("copies").alias("n")).where("n > 1").select("key"), "again")
     run = ["doc_id", "start", "windows"]
-    runs = (found.join(kinds.where("copies > 1").select("anchor", "code"), ["anchor", "code"]).select(run)
-            .union(by_window.where("copies = 1").join(again, "key").select(run))
-            .union(_compared(passages.where("text is not null"), scale, repeated)))
-    return stored(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs")), "runs")
+    common = stored(_anchored(texts, scale).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "anchors")
+    found = stored(_anchored(texts, scale).join(common, "key"), "stretches")
+    kinds = stored(found.groupBy("key", "code").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct(*run, "place")).alias("first")), "kinds")
+    whole = found.join(kinds.where("copies > 1").select("key", "code"), ["key", "code"]).select(run)
+    unsettled = _unsettled(kinds, crowd)
+    edges = stored(kinds.join(unsettled, "key").groupBy("first.doc_id").agg(F.collect_list(
+        F.struct("first.start", "first.windows", "first.place", "key", "copies")).alias("edges")), "edges")
+    passages = stored(_edge_passages(texts, edges, scale), "passages").join(unsettled, "key")
+
+    runs, part = [whole], scale.width
+    while True:
+        runs.append(stored(_compared(passages.where("not crowded"), scale, repeated), "compared"))
+        crowded = passages.where("crowded")
+        if part == 1 or crowded.isEmpty():
+            break
+        part = -(-part // 4)
+        parts = stored(_parted(crowded, scale, part), "parts")
+        kinds = stored(parts.groupBy("key", "code").agg(
+            F.sum("copies").alias("copies"), F.min(F.struct(*run, "place", "text")).alias("first")), "kinds")
+        again = kinds.where("copies > 1").select("key", "code")
+        runs.append(parts.where("copies = 1").join(again, ["key", "code"]).select(run))
+        passages = kinds.select("key", "copies", "first.*").join(_unsettled(kinds, crowd), "key")
+    everything = reduce(DataFrame.union, runs)
+    return stored(everything.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs")), "runs")
 
 
 def covered(runs: pa.Array, bounds: np.ndarray, width: int) -> np.ndarray:
