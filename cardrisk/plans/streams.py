@@ -17,13 +17,13 @@ from ..sources import tables
 from ..sources.runs import new_run_dir
 from ..streaming import dedup, ingest, monitor, scoring
 from ..streaming.feed import INGESTED_COLUMNS, QUARANTINE_COLUMNS, read_feed_stream
-from .training import train
+from .training import train_models
 
-FEED_FILE = "feed_messages.parquet"
+FEED_TABLE = "feed_messages.parquet*"  # one file, or a folder of several
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed_stream(spark, data_dir, FEED_FILE)
+    return read_feed_stream(spark, f"{data_dir.rstrip('/')}/{FEED_TABLE}")
 
 
 def _run(query) -> None:
@@ -52,7 +52,8 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def _dedup(spark: SparkSession, data_dir: str) -> str:
     run = new_run_dir(spark, "dedup")
     _run(dedup.dedup_stream(_feed(spark, data_dir), f"{run}/table", f"{run}/checkpoint"))
-    return f"{run}/table"
+    dedup.read_deduplicated(spark, f"{run}/table").write.parquet(f"{run}/merged")
+    return f"{run}/merged"
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score(spark: SparkSession, data_dir: str) -> str:
-    _, _, model_dir = train(spark, data_dir)
+    _, model_dir = train_models(spark, data_dir)
     encoding, forest = RF.load_models(model_dir)
     run = new_run_dir(spark, "stream-score")
     _run(scoring.score_stream(_feed(spark, data_dir), tables.cardholders(spark, data_dir), encoding, forest,

@@ -1,142 +1,66 @@
-"""Deduplication and keyed merging of resent feed records.
-
-* `dedup_stream` keeps, per trans_num, the record with the earliest broker
-  timestamp (ties: lower partition, then lower offset).  Within a micro-batch
-  the earliest record is chosen exactly; across batches, records arrive in
-  broker-time order, so the first one emitted is the earliest.  The state of
-  each hash bucket of trans_num lists the keys already emitted; it lives in
-  the checkpointed state store, so a restart forgets no key, and each entry
-  expires 7 days of broker time after the key's first record.
-* `upsert_stream` merges each micro-batch into a table keyed by trans_num,
-  keeping the latest version of each key.  The table is stored in hash
-  buckets of trans_num; a batch rewrites only the buckets it touches, by
-  dynamic partition overwrite, so replays are idempotent.
+"""One record per transaction from a feed that repeats and resends them.
+
+Each micro-batch is reduced to one record per trans_num and written into its own
+folder of the table; reading the table picks the record per trans_num again over
+all folders.  Merging that way does not depend on the order in which records
+arrive, on batch sizes or on how late a record is, forgets no key, and a replayed
+batch only replaces its own folder.  `compact` folds the folders into one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
 
-import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..sources.schemas import LIVE_COLUMNS
-from .feed import decode_feed
-
-STATE_RETENTION = "7 days"
-_RETENTION_MS = 7 * 24 * 3600 * 1000
-_ORDER = ["_broker_us", "partition", "offset"]
-DEDUP_OUTPUT = "trans_num string, " + ", ".join(f"{c} string" for c in LIVE_COLUMNS if c != "trans_num")
-
-
-DEDUP_BUCKETS = 1024
-_STATE = "seen_keys array<string>, seen_ms array<bigint>"
-
-
-def _first_record_function(order: list[str], columns: list[str], retention_ms: int):
-    """The state function for one hash bucket of trans_num values.
-
-    State holds the bucket's trans_num values already emitted, with their
-    broker times; entries older than the retention are dropped as the
-    watermark passes them.  Built as a closure so that it ships to Python
-    workers by value.
-    """
-
-    def first_records_of_bucket(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        watermark = state.getCurrentWatermarkMs()
-        seen = dict(zip(*state.get)) if state.exists else {}
-        seen = {k: ms for k, ms in seen.items() if ms + retention_ms > watermark}
-        rows = [] if state.hasTimedOut else [b for b in batches if len(b)]
-        if rows:
-            batch = pd.concat(rows, ignore_index=True)
-            earliest = batch.sort_values(["trans_num"] + order, kind="mergesort").drop_duplicates("trans_num")
-            new = earliest[~earliest["trans_num"].isin(list(seen))]
-            if len(new):
-                ms = (new["_broker_us"] // 1000).astype("int64")
-                seen.update(zip(new["trans_num"], ms.tolist()))
-                yield new[columns]
-        if seen:
-            state.update((list(seen.keys()), [int(m) for m in seen.values()]))
-            state.setTimeoutTimestamp(max(min(seen.values()) + retention_ms, watermark + 1))
-        elif state.exists:
-            state.remove()
-
-    return first_records_of_bucket
-
-
-def first_records(records: DataFrame, buckets: int = DEDUP_BUCKETS) -> DataFrame:
-    """Streaming (or batch) DataFrame of one earliest record per trans_num.
-
-    Keys are grouped into `buckets` hash buckets so that one Python call
-    handles many keys with vectorised pandas code.
-    """
-    decoded = decode_feed(records).where((F.col("status") == "ok") & F.col("trans_num").isNotNull())
-    # Broker time as epoch microseconds, so ordering never depends on the session time zone.
-    decoded = decoded.select("timestamp", "partition", "offset", *LIVE_COLUMNS) \
-        .withColumn("_broker_us", F.unix_micros("timestamp")) \
-        .withColumn("_bucket", F.pmod(F.xxhash64("trans_num"), F.lit(buckets)))
-    if records.isStreaming:
-        decoded = decoded.withWatermark("timestamp", STATE_RETENTION)
-    columns = ["trans_num"] + [c for c in LIVE_COLUMNS if c != "trans_num"]
-    return decoded.groupBy("_bucket").applyInPandasWithState(
-        _first_record_function(list(_ORDER), columns, _RETENTION_MS), outputStructType=DEDUP_OUTPUT,
-        stateStructType=_STATE, outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
-
-
-def dedup_stream(records: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = (first_records(records).writeStream.format("parquet").outputMode("append")
-              .option("path", table).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-UPSERT_BUCKETS = 64
-UPSERT_COLUMNS = ("trans_num", "partition", "offset") + tuple(c for c in LIVE_COLUMNS if c != "trans_num")
+from .feed import OK, decode_feed
 
+FIELDS = tuple(c for c in LIVE_COLUMNS if c != "trans_num")
+RECORD = ("timestamp", "partition", "offset") + FIELDS
+DEDUP_COLUMNS = ("trans_num",) + FIELDS
+UPSERT_COLUMNS = ("trans_num", "partition", "offset") + FIELDS
+EARLIEST, LATEST = "earliest", "latest"
 
-def _latest(df: DataFrame, by=("trans_num",)) -> DataFrame:
-    w = Window.partitionBy(*by).orderBy(
-        F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc())
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
+def one_per_key(records: DataFrame, keep: str) -> DataFrame:
+    """The record of each trans_num with the earliest or latest (timestamp, partition, offset)."""
+    pick = F.min if keep == EARLIEST else F.max
+    return records.groupBy("trans_num").agg(pick(F.struct(*RECORD)).alias("r")).select("trans_num", "r.*")
 
-def merge_batch(batch: DataFrame, table: str, staging: str, buckets: int = UPSERT_BUCKETS) -> None:
-    """Merge one batch of decoded records (with timestamp) into the keyed table."""
-    spark = batch.sparkSession
-    incoming = _latest(batch.where(F.col("trans_num").isNotNull())).withColumn(
-        "bucket", F.pmod(F.xxhash64("trans_num"), F.lit(buckets)).cast("int"))
-    touched = incoming.select("bucket").distinct()
-    try:
-        current = spark.read.parquet(table)
-    except AnalysisException:
-        current = None  # the first batch creates the table
-    merged = incoming
-    if current is not None:
-        merged = merged.unionByName(current.join(F.broadcast(touched), "bucket"))
-    # One shuffle by bucket serves the per-key window too, and keeps each bucket in one task,
-    # so the table gets about one file per touched bucket per batch.
-    merged = _latest(merged.repartition("bucket"), by=("bucket", "trans_num"))
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
 
+def _merge_stream(records: DataFrame, table: str, checkpoint: str, keep: str, available_now: bool) -> StreamingQuery:
+    source = hashlib.md5(checkpoint.encode()).hexdigest()[:12]  # batch numbers start anew with each checkpoint
 
-def upsert_stream(records: DataFrame, table: str, checkpoint: str, buckets: int = UPSERT_BUCKETS,
-                  available_now: bool = True) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_feed(batch).where(F.col("status") == "ok").select("timestamp", *UPSERT_COLUMNS)
-        merge_batch(decoded, table, f"{table.rstrip('/')}_staging/batch={batch_id}", buckets)
+        decoded = decode_feed(batch).where((F.col("status") == OK) & F.col("trans_num").isNotNull())
+        one_per_key(decoded, keep).write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={source}-{batch_id}")
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def dedup_stream(records: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the earliest record of each trans_num; read the result with `read_deduplicated`."""
+    return _merge_stream(records, table, checkpoint, EARLIEST, available_now)
+
+
+def upsert_stream(records: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the latest record of each trans_num; read the result with `read_upserted`."""
+    return _merge_stream(records, table, checkpoint, LATEST, available_now)
+
+
+def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
+    return one_per_key(spark.read.parquet(table), EARLIEST).select(*DEDUP_COLUMNS)
+
+
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*UPSERT_COLUMNS)
+    return one_per_key(spark.read.parquet(table), LATEST).select(*UPSERT_COLUMNS)
 
 
+def compact(spark: SparkSession, table: str, into: str, keep: str) -> None:
+    """Write one record per trans_num of `table` to the new table `into`, which the stream can go on with."""
+    one_per_key(spark.read.parquet(table), keep).write.parquet(f"{into.rstrip('/')}/batch=compacted")

@@ -27,7 +27,10 @@ def _member_text(value: Column, v: Column, name: str) -> Column:
     after the member name, which is rare, so most rows pay one regex search.
     """
     path = f"$.{name}"
-    literal = F.regexp_extract(value, f'"{name}"\\s*:\\s*({JSON_NUMBER})', 1)
+    found = F.regexp_extract_all(value, F.lit(f'"{name}"\\s*:\\s*({JSON_NUMBER})'), F.lit(1))
+    # A member of the same name inside another one has its own literal: take the one with this member's value.
+    number = F.try_variant_get(v, path, "double")
+    literal = F.coalesce(F.get(F.filter(found, lambda x: x.try_cast("double") == number), F.lit(0)), F.lit(""))
     kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
     numeric = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
     return F.when((literal != "") & numeric, literal).otherwise(F.try_variant_get(v, path, "string"))
@@ -40,11 +43,14 @@ def decode_feed(records: DataFrame, payload: T.StructType = PAYLOAD_SCHEMA) -> D
     parsed once into a VARIANT column that every field reads.
     """
     out = records.withColumn("value", F.col("value").cast("string"))
-    out = out.withColumn("_v", F.try_parse_json("value"))
+    # The parser stops after the first value, so text behind it only shows inside a list and inside an object.
+    listed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), "value", F.lit("}")))
+    out = out.withColumn("_v", F.when(listed.isNotNull(), F.try_variant_get(member, "$.v", "variant")))
     out = out.withColumn("_kind", F.schema_of_variant("_v"))
     value, v, kind = F.col("value"), F.col("_v"), F.col("_kind")
     status = (F.when(value.isNull(), F.lit("null_value"))
-              .when(v.isNull() | (kind.startswith("OBJECT") & ~value.rlike(r"\}\s*$")), F.lit("not_json"))
+              .when(v.isNull(), F.lit("not_json"))
               .when(~kind.startswith("OBJECT"), F.lit("not_object"))
               .otherwise(F.lit(OK)))
     out = out.withColumn("status", status)
@@ -65,12 +71,9 @@ def malformed_rows(decoded: DataFrame) -> DataFrame:
         "partition", "offset", "timestamp", "value", F.col("status").alias("reason"))
 
 
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                     files_per_batch: int | None = None) -> DataFrame:
-    """Feed records stored as Parquet files in `folder`, read as a stream."""
+def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Feed records stored as Parquet files, read as a stream; `path` may be a pattern."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.plans import streams
 from cardrisk.sources.schemas import LIVE_COLUMNS
 from cardrisk.streaming import dedup, ingest, monitor
 from cardrisk.streaming.feed import INGESTED_COLUMNS, decode_feed
@@ -75,7 +76,7 @@ def test_dedup_keeps_earliest_record(spark, feed, staged, tmp_path):
     _run(dedup.dedup_stream(source, str(tmp_path / "t"), str(tmp_path / "c")))
     source = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/part-*.parquet")
     _run(dedup.dedup_stream(source, str(tmp_path / "t"), str(tmp_path / "c")))
-    got = spark.read.parquet(str(tmp_path / "t")).toPandas()
+    got = dedup.read_deduplicated(spark, str(tmp_path / "t")).toPandas()
     d = decode_feed(feed).where((F.col("status") == "ok") & F.col("trans_num").isNotNull()).toPandas()
     want = d.sort_values(["timestamp", "partition", "offset"], kind="mergesort").drop_duplicates("trans_num")
     assert len(got) == len(want) == got.trans_num.nunique()
@@ -88,11 +89,11 @@ def test_upsert_keeps_latest_and_replays_cleanly(spark, feed, staged, tmp_path):
     root, _ = staged
     table = str(tmp_path / "t")
     source = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 2).parquet(f"{root}/part-*.parquet")
-    _run(dedup.upsert_stream(source, table, str(tmp_path / "c"), buckets=4))
+    _run(dedup.upsert_stream(source, table, str(tmp_path / "c")))
     first = dedup.read_upserted(spark, table).toPandas()
     # Replaying the whole feed from a fresh checkpoint leaves the table unchanged.
     source = spark.readStream.schema(feed.schema).parquet(f"{root}/part-*.parquet")
-    _run(dedup.upsert_stream(source, table, str(tmp_path / "c2"), buckets=4))
+    _run(dedup.upsert_stream(source, table, str(tmp_path / "c2")))
     second = dedup.read_upserted(spark, table).toPandas()
     d = decode_feed(feed).where((F.col("status") == "ok") & F.col("trans_num").isNotNull()).toPandas()
     want = d.sort_values(["timestamp", "partition", "offset"], kind="mergesort").drop_duplicates("trans_num", keep="last")
@@ -118,7 +119,8 @@ def test_window_stream_matches_batch(spark, feed, staged, tmp_path):
     root, _ = staged
     rows_table = str(tmp_path / "rows")
     source = spark.readStream.schema(feed.schema).parquet(f"{root}/part-*.parquet")
-    _run(dedup.dedup_stream(source, rows_table, str(tmp_path / "c")))
+    _run(dedup.dedup_stream(source, str(tmp_path / "t"), str(tmp_path / "c")))
+    dedup.read_deduplicated(spark, str(tmp_path / "t")).write.parquet(rows_table)
     rows = spark.read.parquet(rows_table)
     stream_rows = spark.readStream.schema(rows.schema).parquet(rows_table)
     # With no lateness allowance every window closes once its hour has passed.
@@ -130,3 +132,36 @@ def test_window_stream_matches_batch(spark, feed, staged, tmp_path):
     batch = monitor.hourly_summary(rows)
     assert closed.exceptAll(batch).count() == 0
     assert closed.count() > 0
+
+
+def test_strict_json(spark):
+    """Made-up payloads with text behind the first value, and numbers inside other members."""
+    cases = {'{"amt":1}{"amt":2}': ("not_json", None), "5 apples": ("not_json", None), "[] x": ("not_json", None),
+             "1,2": ("not_json", None), "": ("not_json", None), " {} ": ("ok", None), "[1]": ("not_object", None),
+             '{"extra":{"amt": 1},"amt": 2.50}': ("ok", "2.50"), '{"amt":"7"}': ("ok", "7")}
+    rows = decode_feed(spark.createDataFrame([(v,) for v in cases], "value string")).collect()
+    assert {r.value: (r.status, r.amt) for r in rows} == cases
+
+
+def test_order_of_arrival_does_not_matter(spark, feed, tmp_path):
+    """Made-up resends: the earliest copy arrives last and eight days late, then everything is replayed."""
+    rows = [(f'{{"trans_num":"{k}","amt":"{day}"}}', 0, 10 * day + i, f"2024-06-{day:02d} 00:00:00")
+            for day in (20, 12, 28) for i, k in enumerate("ab" if day < 28 else "abc")]
+    df = spark.createDataFrame(rows, "value string, partition int, offset long, t string").selectExpr(
+        "cast(null as string) key", "value", "'t' topic", "partition", "offset", "to_timestamp(t) timestamp",
+        *[f"cast(0 as {f.dataType.simpleString()}) {f.name}" for f in feed.schema[6:]])
+    for day in (20, 12, 28):
+        df.where(F.dayofmonth("timestamp") == day).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    for name, files in (("one", 1), ("all", 9)):
+        for start in range(2):  # the second start has a checkpoint of its own and replays the feed
+            source = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", files).parquet(str(tmp_path / "in"))
+            _run(dedup.dedup_stream(source, str(tmp_path / name), str(tmp_path / f"{name}-{start}")))
+        got = {r.trans_num: r.amt for r in dedup.read_deduplicated(spark, str(tmp_path / name)).collect()}
+        assert got == {"a": "12", "b": "12", "c": "28"}
+
+
+def test_jobs_read_a_feed_of_several_files(spark, odd_dir, feed, tmp_path):
+    feed.repartition(4).write.parquet(str(tmp_path / "feed_messages.parquet"))
+    for job in (streams.stream_ingest, streams.stream_dedup):
+        one, several = job(spark, odd_dir), job(spark, str(tmp_path))
+        assert one.count() == several.count() > 0 and one.exceptAll(several).count() == 0
