@@ -13,18 +13,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # A money amount: optional '-', digits, '.', one or two digits.
-AMOUNT = r"^-?[0-9]+[.][0-9]{1,2}$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+AMOUNT = r"^-?[0-9]+[.][0-9]{1,2}\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIME_OF_DAY = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_OF_DAY = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Date and time separated by a space or 'T', as the live feed writes it.
-LOCAL_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+LOCAL_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 # ISO-8601 date, optionally followed by a time, a fraction and an offset.
 ISO_TIMESTAMP = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(T([0-9]{2}):([0-9]{2}):([0-9]{2})([.][0-9]+)?(Z|([+-])([0-9]{2}):([0-9]{2}))?)?$"
+    r"(T([0-9]{2}):([0-9]{2}):([0-9]{2})([.][0-9]+)?(Z|([+-])([0-9]{2}):([0-9]{2}))?)?\z"
 )
 
 AMOUNT_TYPE = "decimal(12,2)"
@@ -111,14 +111,14 @@ def _iso_parts(c: Column):
 def iso_local_text(c: str | Column) -> Column:
     """ISO-8601 text as 'yyyy-MM-dd HH:mm:ss' with the date and time as written."""
     local, _ = _iso_parts(_col(c))
-    return F.date_format(local, "yyyy-MM-dd HH:mm:ss")
+    return local.cast("string")
 
 
 def iso_utc_text(c: str | Column) -> Column:
     """ISO-8601 text as the instant it denotes, shown in UTC; no offset means UTC."""
     local, offset = _iso_parts(_col(c))
     utc = F.timestamp_add("MINUTE", -offset, local)
-    return F.date_format(utc, "yyyy-MM-dd HH:mm:ss")
+    return utc.cast("string")
 
 
 def age_in_years(dob: str | Column, as_of: str) -> Column:

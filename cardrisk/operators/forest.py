@@ -18,11 +18,11 @@ SEED = 5043
 
 def train_forest(rows: DataFrame, trees: int = TREES, depth: int = DEPTH, bins: int = BINS,
                  seed: int = SEED, label: str = "label") -> RandomForestClassificationModel:
-    """Binary gini forest; features per split chosen as sqrt of the width."""
+    """Binary gini forest; every tree sees all rows, and each split sqrt(width) features."""
     rf = RandomForestClassifier(
         featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth, maxBins=bins,
         impurity="gini", seed=seed, featureSubsetStrategy="auto", subsamplingRate=1.0,
-        minInstancesPerNode=1, minInfoGain=0.0)
+        minInstancesPerNode=1, minInfoGain=0.0, bootstrap=False)
     return rf.fit(rows)
 
 
@@ -48,8 +48,8 @@ def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction
         count_if((p == 0) & (y == 1)).alias("fn"),
     ).select(
         "n",
-        (F.col("_right") / F.col("n")).cast("double").alias("accuracy"),
-        (1 - F.col("_right") / F.col("n")).cast("double").alias("test_error"),
+        F.try_divide("_right", "n").cast("double").alias("accuracy"),
+        (1 - F.try_divide("_right", "n")).cast("double").alias("test_error"),
         "tp", "fp", "tn", "fn",
     )
 

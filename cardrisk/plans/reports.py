@@ -80,7 +80,10 @@ AMOUNT_BANDS = (0, 10, 50, 100, 250, 1000)
 
 
 def _band_label(bounds, i) -> str:
-    return f"{bounds[i]}+" if i == len(bounds) - 1 else f"{bounds[i]}-{bounds[i + 1]}"
+    """Name of a band; ages are whole years, so theirs end one below the next bound."""
+    if i == len(bounds) - 1:
+        return f"{bounds[i]}+"
+    return f"{bounds[i]}-{bounds[i + 1] - (bounds is AGE_BANDS)}"
 
 
 def _band(value: Column, bounds, below=None):

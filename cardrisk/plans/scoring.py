@@ -21,7 +21,7 @@ from ..operators.joins import card_join
 from ..sources import tables
 from ..sources.runs import checkpoint_root, new_run_dir
 from ..sources.schemas import LIVE_COLUMNS, PREDICTION_COLUMNS
-from .training import labelled_rows, train
+from .training import labelled_rows, train_models
 
 
 def apply_models(enriched: DataFrame, encoding: FE.Encoding, forest: RandomForestClassificationModel) -> DataFrame:
@@ -41,9 +41,9 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
     predictions.write.mode("overwrite").parquet(path)
 
 
-def score_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save models, load them, score live_txns and store the predictions."""
-    _, _, run_dir = train(spark, data_dir)
+def score_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Score live_txns with the models saved under `run_dir` (trained here if none is given) and store the predictions."""
+    run_dir = run_dir or train_models(spark, data_dir)[1]
     encoding, forest = RF.load_models(run_dir)
     path = f"{run_dir}/predictions"
     write_predictions(score(tables.cardholders(spark, data_dir), tables.live_txns(spark, data_dir),
@@ -51,9 +51,9 @@ def score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_history(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Saved models applied to the whole labelled history: fraud caught per category."""
-    _, _, run_dir = train(spark, data_dir)
+    run_dir = run_dir or train_models(spark, data_dir)[1]
     encoding, forest = RF.load_models(run_dir)
     history = enrich_history(tables.cardholders(spark, data_dir), tables.card_txns(spark, data_dir))
     scored = apply_models(history.withColumnRenamed("is_fraud", "label"), encoding, forest)
@@ -67,9 +67,9 @@ def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("recall", F.when(F.col("fraud") > 0, F.col("caught") / F.col("fraud")).cast("double")))
 
 
-def live_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_features(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Active vector slots of live rows under the saved (not refitted) encoding."""
-    _, _, run_dir = train(spark, data_dir)
+    run_dir = run_dir or train_models(spark, data_dir)[1]
     encoding, _ = RF.load_models(run_dir)
     widths = encoding.block_widths()
     offsets = [sum(widths[:i]) for i in range(len(widths))]

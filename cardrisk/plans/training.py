@@ -115,6 +115,16 @@ def _kept_sides(spark, data_dir):
         yield rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
 
 
+def train_models(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                 settings: Settings | None = None) -> tuple[Trained, str]:
+    """Fit on the training side and save both models under one run folder."""
+    train_side, _ = _sides(spark, data_dir)
+    models = fit(train_side, settings)
+    run_dir = run_dir or new_run_dir(spark, "model")
+    RF.save_models(run_dir, models.encoding, models.forest)
+    return models, run_dir
+
+
 def train(spark: SparkSession, data_dir: str, run_dir: str | None = None,
           settings: Settings | None = None) -> tuple[Trained, DataFrame, str]:
     """Fit, save both models under one run folder, and return test predictions."""
@@ -232,7 +242,7 @@ def categorical_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    models, _, _ = train(spark, data_dir)
+    models, _ = train_models(spark, data_dir)
     f = models.forest
     rows = [(i, t.numNodes, t.depth, float(w)) for i, (t, w) in enumerate(zip(f.trees, f.treeWeights))]
     return _spark_rows(spark, rows, "tree int, nodes int, depth int, weight double")
@@ -252,7 +262,7 @@ def evaluate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions before and after a save and a reload in a new session."""
-    models, _, run_dir = train(spark, data_dir)
+    models, run_dir = train_models(spark, data_dir)
     RF.save_models(run_dir, models.encoding, models.forest)
     other = spark.newSession()
     encoding, forest = RF.load_models(run_dir, other)
@@ -339,7 +349,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     Only slots the trees split on are non-zero, so the sums walk the sparse
     importance vector instead of a dense array as wide as the vocabularies.
     """
-    models, _, _ = train(spark, data_dir)
+    models, _ = train_models(spark, data_dir)
     importances = models.forest.featureImportances
     if not hasattr(importances, "indices"):
         importances = SparseVector(len(importances), {i: v for i, v in enumerate(importances) if v})

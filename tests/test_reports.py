@@ -53,3 +53,9 @@ def test_distinct_estimates_within_five_percent(spark, odd_dir):
         assert abs(got[day].approx_cards - cards) <= 0.05 * cards
     cats = P.distinct_merchants_per_category(spark, odd_dir)
     assert cats.agg(F.sum("rows")).first()[0] == duck(odd_dir).execute("SELECT count(*) FROM card_txns").fetchone()[0]
+
+
+def test_age_band_names(spark, mid_dir):
+    names = {r.low_age: r.band for r in P.fraud_rate_by_age_band(spark, mid_dir).collect()}
+    want = {0: "0-24", 25: "25-34", 35: "35-44", 45: "45-54", 55: "55-64", 65: "65-74", 75: "75+", None: "unknown"}
+    assert names == {low: want[low] for low in names} and len(names) > 4
