@@ -26,6 +26,7 @@ from .sources.csv import read_csv
 from .sources.schemas import CUSTOMER_COLUMNS, LABELLED_COLUMNS, bind_schema
 from .streaming.feed import read_feed_stream
 from .streaming.ingest import ingest_stream
+from .streaming.scoring import score_stream
 
 REPORTS = {
     "fraud_rate_by_category": reports.fraud_rate_by_category,
@@ -84,6 +85,16 @@ def main(argv=None) -> int:
     p.add_argument("--data", required=True, help="folder with cardholders.parquet and live_txns.parquet")
     p.add_argument("--models", required=True, help="run folder written by train")
     p.add_argument("--out", required=True, help="predictions table")
+    p.add_argument("--as-of", default=DEFAULT_AS_OF, help="day ages are computed against; use the one the models were trained with")
+
+    p = sub.add_parser("stream-score", help="score feed records with saved models as they arrive")
+    p.add_argument("--feed", required=True, help="folder the feed records arrive in (Parquet)")
+    p.add_argument("--data", required=True, help="folder with cardholders.parquet")
+    p.add_argument("--models", required=True, help="run folder written by train")
+    p.add_argument("--out", required=True, help="predictions table")
+    p.add_argument("--checkpoint", required=True, help="checkpoint folder")
+    p.add_argument("--as-of", default=DEFAULT_AS_OF, help="day ages are computed against; use the one the models were trained with")
+    p.add_argument("--once", action="store_true", help="process what is there and stop")
 
     p = sub.add_parser("stream-ingest", help="decode the feed continuously into the live table")
     p.add_argument("--feed", required=True, help="folder the feed records arrive in (Parquet)")
@@ -111,8 +122,13 @@ def main(argv=None) -> int:
     elif args.command == "score":
         encoding, forest = RF.load_models(args.models, spark)
         out = scoring.score(tables.cardholders(spark, args.data), tables.live_txns(spark, args.data),
-                            encoding, forest)
+                            encoding, forest, args.as_of)
         scoring.write_predictions(out, args.out)
+    elif args.command == "stream-score":
+        encoding, forest = RF.load_models(args.models, spark)
+        query = score_stream(read_feed_stream(spark, args.feed), tables.cardholders(spark, args.data), encoding, forest,
+                             args.out, args.checkpoint, as_of=args.as_of, available_now=args.once)
+        query.awaitTermination()
     elif args.command == "stream-ingest":
         query = ingest_stream(read_feed_stream(spark, args.feed), args.live, args.quarantine, args.checkpoint,
                               available_now=args.once)

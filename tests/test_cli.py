@@ -10,7 +10,8 @@ def test_jobs_from_the_command_line(spark, small_dir, tmp_path):
                      "--out", f"{out}/ingest"]) == 0
     assert spark.read.parquet(f"{out}/ingest/history/is_fraud=1").count() > 0
     assert cli.main(["train", "--data", small_dir, "--out", f"{out}/model"]) == 0
-    assert cli.main(["score", "--data", small_dir, "--models", f"{out}/model", "--out", f"{out}/pred"]) == 0
+    assert cli.main(["score", "--data", small_dir, "--models", f"{out}/model", "--out", f"{out}/pred",
+                     "--as-of", "2024-07-02"]) == 0
     assert spark.read.parquet(f"{out}/pred").count() > 0
     assert cli.main(["report", "fraud_rate_by_category", "--data", small_dir, "--out", f"{out}/rep"]) == 0
     assert spark.read.parquet(f"{out}/rep").count() > 0
@@ -19,3 +20,6 @@ def test_jobs_from_the_command_line(spark, small_dir, tmp_path):
     assert cli.main(["stream-ingest", "--feed", f"{out}/feed", "--live", f"{out}/live",
                      "--quarantine", f"{out}/bad", "--checkpoint", f"{out}/ck", "--once"]) == 0
     assert spark.read.parquet(f"{out}/live").count() + spark.read.parquet(f"{out}/bad").count() == feed.count()
+    assert cli.main(["stream-score", "--feed", f"{out}/feed", "--data", small_dir, "--models", f"{out}/model",
+                     "--out", f"{out}/scored", "--checkpoint", f"{out}/ck2", "--once"]) == 0
+    assert spark.read.parquet(f"{out}/scored").count() > 0
