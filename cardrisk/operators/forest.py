@@ -18,11 +18,11 @@ SEED = 5043
 
 def train_forest(rows: DataFrame, trees: int = TREES, depth: int = DEPTH, bins: int = BINS,
                  seed: int = SEED, label: str = "label") -> RandomForestClassificationModel:
-    """Binary gini forest; every tree sees all rows, and each split sqrt(width) features."""
+    """Binary gini forest; each tree fits a bootstrap sample of all rows, each split sees sqrt(width) features."""
     rf = RandomForestClassifier(
         featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth, maxBins=bins,
         impurity="gini", seed=seed, featureSubsetStrategy="auto", subsamplingRate=1.0,
-        minInstancesPerNode=1, minInfoGain=0.0, bootstrap=False)
+        minInstancesPerNode=1, minInfoGain=0.0, bootstrap=True)
     return rf.fit(rows)
 
 
