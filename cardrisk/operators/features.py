@@ -133,9 +133,10 @@ def with_indices(encoding: Encoding, rows: DataFrame) -> DataFrame:
     return out
 
 
-def fit_encoding(train_rows: DataFrame, encoding: str = "mixed", categorical=None) -> Encoding:
-    """Fit the vocabularies on the given (training-side) rows."""
-    categorical, numeric = encoding_columns(encoding, categorical)
+def fit_encoding(train_rows: DataFrame, encoding: str = "mixed", categorical=None, numeric=None) -> Encoding:
+    """Fit the vocabularies on the given (training-side) rows; `numeric` replaces the encoding's number columns."""
+    categorical, numbers = encoding_columns(encoding, categorical)
+    numeric = numbers if numeric is None else numeric
     vocab = vocabulary(train_rows, categorical).checkpoint()
     widths = {r["column_name"]: r["n"] for r in
               vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -40,3 +40,8 @@ def mid_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(data_root(), "sf0.1")
