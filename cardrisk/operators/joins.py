@@ -9,7 +9,8 @@ plans:
 * otherwise a salted shuffle join: keys holding more than `split_rows` fact
   rows are split over ceil(rows / split_rows) salts, and the dimension rows of
   those keys are replicated once per salt.  The list of hot keys has at most
-  fact_rows / split_rows entries, so it is safe to broadcast.
+  fact_rows / split_rows entries, so it is safe to broadcast.  Rows without a
+  key are spread over salts too.
 
 Both plans give exactly the rows of the plain join for inner, left outer, left
 semi and left anti joins.
@@ -17,6 +18,9 @@ semi and left anti joins.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,7 @@ from ..sources.runs import checkpoint_root
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_SPLIT_ROWS = 1_000_000
+NULL_PARTS = 1_000
 _SALT = "_cardrisk_salt"
 _PARTS = "_cardrisk_parts"
 
@@ -60,12 +65,11 @@ def salted_join(facts: DataFrame, dim: DataFrame, key, how: str,
     checkpoint_root(facts.sparkSession)
     # Computed once and shared by both sides; at most fact_rows / split_rows rows.
     hot = F.broadcast(hot_keys(facts, keys, split_rows).checkpoint())
+    # Rows with a NULL key match nothing, so any salt will do for them.
+    no_key = reduce(or_, [F.col(k).isNull() for k in keys])
+    parts = F.when(no_key, F.lit(NULL_PARTS)).otherwise(F.coalesce(F.col(_PARTS), F.lit(1)))
     f = facts.join(hot, keys, "left").withColumn(
-        _SALT,
-        F.when(F.col(_PARTS).isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.col(_PARTS)).cast("int")
-        ),
-    ).drop(_PARTS)
+        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), parts).cast("int")).drop(_PARTS)
     d = dim.join(hot, keys, "left").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_PARTS), F.lit(1)) - 1))
     ).drop(_PARTS)

@@ -192,12 +192,21 @@ def _slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows, vocab, widths
 
 
+def _active_slots(rows: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(trans_num, column_name, value, slot) of each row and column; slot is NULL outside the vocabulary.
+
+    Each column has its own join, so small vocabularies are broadcast however many cards there are.
+    """
+    for c in FE.CATEGORICAL:
+        lookup = vocab.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("index").alias(f"{c}_slot"))
+        rows = card_join(rows, lookup, key=c, how="left")
+    triples = ", ".join(f"'{c}', `{c}`, `{c}_slot`" for c in FE.CATEGORICAL)
+    return rows.selectExpr("trans_num", f"stack({len(FE.CATEGORICAL)}, {triples}) AS (column_name, value, slot)")
+
+
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, vocab, widths = _slots(spark, data_dir)
-    stacked = FE.stacked_values(rows)
-    lookup = vocab.select("column_name", "value", F.col("index").alias("slot"))
-    joined = card_join(stacked, lookup, key=["column_name", "value"], how="left")
-    return (joined.join(F.broadcast(widths), "column_name", "left")
+    return (_active_slots(rows, vocab).join(F.broadcast(widths), "column_name", "left")
             .select("trans_num", "column_name", "value", "slot",
                     F.coalesce("width", F.lit(0)).alias("width")))
 
@@ -214,8 +223,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.where(FE.has_numbers())
     layout = F.broadcast(_offsets(widths))
     total = layout.agg(F.sum("width").cast("int").alias("total"), F.lit(1).alias("_k"))
-    lookup = vocab.select("column_name", "value", F.col("index").alias("slot"))
-    cats = (card_join(FE.stacked_values(rows), lookup, key=["column_name", "value"])
+    cats = (_active_slots(rows, vocab).where(F.col("slot").isNotNull())
             .join(layout, "column_name")
             .select("trans_num", (F.col("offset") + F.col("slot")).cast("int").alias("slot"),
                     F.lit(1.0).alias("value")))
