@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import exact_dedup, lattice, minhash, mixing, packing, quality, records, suffix_sort, suffix_trees, token_counts
+from cardrisk.llm import exact_dedup, lattice, license_scan, minhash, mixing, packing, quality, records, suffix_sort, suffix_trees, token_counts
 from cardrisk.llm.tokens import tokenizer_path
 from cardrisk.sources.tables import read_table
 
@@ -75,3 +75,15 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur more than once."""
     cleaned = suffix_trees.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document names a licence or carries a licence notice."""
+    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    names = lambda c: F.array_join(F.array_sort(F.array_distinct(c)), ",")
+    start = F.col("places.start")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(start).alias("first_word"), F.array_max(start).alias("last_word"),
+        names(F.col("places.label")).alias("base_labels"),
+        names(F.concat("places.label", "spans.label")).alias("labels"), "score")

@@ -99,9 +99,13 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((prefix[ends] - prefix[starts]) * powers(n + 1, INVERSE)[starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a batch of texts: start and end bytes, a 64-bit hash each, and n + 1 word offsets of the texts."""
-    space = _IS_SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
+          between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a batch of texts: start and end bytes, a 64-bit hash each, and n + 1 word offsets of the texts.
+
+    `between` says for each byte whether it parts words.
+    """
+    space = between[data]
     first = ~space
     first[1:] &= space[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
