@@ -1,10 +1,10 @@
 """Decoding of feed payloads into the live transaction layout.
 
 A record is well formed when its value is one JSON object.  Decoding is
-JVM-side (`try_parse_json` to a VARIANT); the same expressions serve batch and
-streaming DataFrames.  String members give their decoded text; number members
-give their literal text as written, taken from the payload, because JSON
-parsers normalise numbers (12.50 would become 12.5).
+JVM-side, and the same expressions serve batch and streaming DataFrames.
+String members give their decoded text; number members give their literal text
+as written.  JSON parsers normalise numbers (12.50 would become 12.5), so all
+numbers of a payload are put in quotes before it is parsed.
 """
 
 from __future__ import annotations
@@ -16,46 +16,43 @@ from pyspark.sql import types as T
 from ..sources.schemas import FEED_SCHEMA, LIVE_COLUMNS, PAYLOAD_SCHEMA
 
 OK = "ok"
-JSON_NUMBER = r"-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?"
-_NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_OR_NUMBER = '"([^"]*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 
-def _member_text(value: Column, v: Column, name: str) -> Column:
-    """Text of a top-level member: decoded string, or a number's literal text.
+def _quoted_numbers(value: Column) -> Column:
+    """Valid JSON text with every number as a string.
 
-    The member's type is only looked up when the payload has a number literal
-    after the member name, which is rare, so most rows pay one regex search.
+    Escaped backslashes and quotes are hidden behind control characters, which
+    valid JSON never holds, so a string ends at the next quote and no search has
+    to step through its escapes.
     """
-    path = f"$.{name}"
-    found = F.regexp_extract_all(value, F.lit(f'"{name}"\\s*:\\s*({JSON_NUMBER})'), F.lit(1))
-    # A member of the same name inside another one has its own literal: take the one with this member's value.
-    number = F.try_variant_get(v, path, "double")
-    literal = F.coalesce(F.get(F.filter(found, lambda x: x.try_cast("double") == number), F.lit(0)), F.lit(""))
-    kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
-    numeric = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
-    return F.when((literal != "") & numeric, literal).otherwise(F.try_variant_get(v, path, "string"))
+    hidden = F.replace(F.replace(value, F.lit("\\\\"), F.lit("\1")), F.lit('\\"'), F.lit("\2"))
+    quoted = F.regexp_replace(hidden, _STRING_OR_NUMBER, '"$1$2"')
+    return F.replace(F.replace(quoted, F.lit("\2"), F.lit('\\"')), F.lit("\1"), F.lit("\\\\"))
 
 
 def decode_feed(records: DataFrame, payload: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
     """Adds `status` (ok, null_value, not_json, not_object) and the payload fields.
 
-    `payload` declares the members to read, all as text.  The payload is
-    parsed once into a VARIANT column that every field reads.
+    `payload` declares the members to read, all as text; of a repeated member the
+    last counts.  A member that is an object or a list gives its JSON text with
+    numbers in quotes.
     """
-    out = records.withColumn("value", F.col("value").cast("string"))
-    # The parser stops after the first value, so text behind it only shows inside a list and inside an object.
-    listed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), "value", F.lit("}")))
-    out = out.withColumn("_v", F.when(listed.isNotNull(), F.try_variant_get(member, "$.v", "variant")))
-    out = out.withColumn("_kind", F.schema_of_variant("_v"))
-    value, v, kind = F.col("value"), F.col("_v"), F.col("_kind")
+    value = F.col("value")
+    out = records.withColumn("value", value.cast("string"))
+    # A parser stops after the first value; only one complete value stands both before another member and alone in a list.
+    before = F.from_json(F.concat(F.lit('{"v":'), value, F.lit(',"end":1}')), "end string", STRICT)["end"]
+    listed = lambda text, kind: F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), STRICT)
+    out = out.withColumn("_objects", F.when(before.isNotNull(), listed(_quoted_numbers(value), payload)))
+    found = F.get("_objects", F.lit(0))
     status = (F.when(value.isNull(), F.lit("null_value"))
-              .when(v.isNull(), F.lit("not_json"))
-              .when(~kind.startswith("OBJECT"), F.lit("not_object"))
-              .otherwise(F.lit(OK)))
+              .when((F.size("_objects") == 1) & found.isNotNull(), F.lit(OK))
+              .when(before.isNotNull() & (F.size(listed(value, T.StringType())) == 1), F.lit("not_object"))
+              .otherwise(F.lit("not_json")))
     out = out.withColumn("status", status)
-    fields = {f.name: F.when(F.col("status") == OK, _member_text(value, v, f.name)) for f in payload.fields}
-    return out.withColumns(fields).drop("_v", "_kind")
+    fields = {f.name: F.when(F.col("status") == OK, found[f.name]) for f in payload.fields}
+    return out.withColumns(fields).drop("_objects")
 
 
 INGESTED_COLUMNS = ("partition", "offset") + LIVE_COLUMNS

@@ -165,3 +165,33 @@ def test_jobs_read_a_feed_of_several_files(spark, odd_dir, feed, tmp_path):
     for job in (streams.stream_ingest, streams.stream_dedup):
         one, several = job(spark, odd_dir), job(spark, str(tmp_path))
         assert one.count() == several.count() > 0 and one.exceptAll(several).count() == 0
+
+
+def test_numbers_keep_their_text(spark):
+    """Payloads made up for the test, with what the live fields amt and trans_num must give."""
+    long = "x" * 40_000
+    cases = {
+        '{"extra":{"amt": 1.50},"amt": 1.5}': ("1.5", None),
+        '{"\\u0061mt": 2.50}': ("2.50", None),
+        '{"amt":1,"amt":2.0}': ("2.0", None),
+        '{"amt":1e3,"trans_num":-0.10}': ("1e3", "-0.10"),
+        '{"trans_num":"a\\\\","amt": 5.00}': ("5.00", "a\\"),
+        '{"trans_num":"say \\"7.0\\" \\\\\\" 8","amt":"9.10"}': ("9.10", 'say "7.0" \\" 8'),
+        '{"AMT":1,"trans_num":"\\ud83d\\ude42 é"}': (None, "🙂 é"),
+        '{"trans_num":"' + "\\\\\\n\\u00e9" * 30_000 + '","amt":1.10}': ("1.10", "\\\né" * 30_000),
+        '{"trans_num":["' + '","'.join([long, "1"] * 9) + '"],"amt":2.20}': ("2.20", '["' + '","'.join([long, "1"] * 9) + '"]'),
+        '{"x":[' + ",".join(["1.0"] * 20_000) + '],"amt":3.30}': ("3.30", None),
+    }
+    rows = decode_feed(spark.createDataFrame([(v,) for v in cases], "value string")).collect()
+    assert [r.status for r in rows] == ["ok"] * len(cases)
+    assert [(r.amt, r.trans_num) for r in rows] == list(cases.values())
+
+
+def test_only_one_complete_object_is_decoded(spark):
+    """Broken payloads made up for the test."""
+    cases = {"null": "not_object", "[]": "not_object", "1.0": "not_object", '"{}"': "not_object", "[{}]": "not_object", "{}": "ok",
+             " {} \n": "ok", '{"amt":01}': "not_json", "{5:1}": "not_json", "1,2": "not_json", '1,"b":2': "not_json", "1],[2": "not_json",
+             '{"a":1},"b":{"a":2}': "not_json", '{"a":1},{"a":2}': "not_json", '{"a":1},"end":2},{"b":1': "not_json",
+             "": "not_json", " ": "not_json", '{"amt":NaN}': "not_json", "{'amt':1}": "not_json", '{"amt":1.}': "not_json", None: "null_value"}
+    rows = decode_feed(spark.createDataFrame([(v,) for v in cases], "value string")).collect()
+    assert {r.value: r.status for r in rows} == cases
