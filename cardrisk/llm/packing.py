@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm.stores import stored
 from cardrisk.llm.texts import documents_text, slices
-from cardrisk.llm.tokens import TextEncoder
+from cardrisk.llm.tokens import text_encoder
 
 SALTS = 64
 """Parts in which pieces of one length are ranked, so that a common length fills many tasks."""
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
     one piece of one token.
     """
     def cut(batches):
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in slices(batches):
             ids, bounds = encoder.encode(batch["text"])
             rows = []

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.llm.stores import stored
 from cardrisk.llm.texts import documents_text, slices
-from cardrisk.llm.tokens import TextEncoder
+from cardrisk.llm.tokens import text_encoder
 from cardrisk.sources.runs import new_run_dir
 
 MASK = 0xA282EAD8
@@ -89,7 +89,7 @@ def write_token_records(docs: DataFrame, tokenizer: str, end_id: int, out_dir: s
     def write(batches):
         from pyspark import TaskContext
 
-        shard, rows, encoder = TaskContext.get().partitionId(), None, TextEncoder(tokenizer)
+        shard, rows, encoder = TaskContext.get().partitionId(), None, text_encoder(tokenizer)
         name = f"{out_dir}/shard-{shard:06d}-{uuid.uuid4().hex[:8]}.rec"
         system, at = store(name)
         offsets, tokens, place = [], 0, 0

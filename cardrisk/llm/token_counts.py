@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cardrisk.llm.texts import documents_text, slices
-from cardrisk.llm.tokens import TextEncoder
+from cardrisk.llm.tokens import text_encoder
 
 RULES = ("first", "last", "most")
 
@@ -53,7 +53,7 @@ def section_token_counts(docs: DataFrame, tokenizer: str, border: str = "\n", ru
         raise ValueError("rule must be first, last or most, and border one ASCII character")
 
     def count(batches):
-        encoder = TextEncoder(tokenizer, remember=300_000, spans=True)
+        encoder = text_encoder(tokenizer, spans=True)
         for batch in slices(batches, limit=4 << 20):
             tokens, bounds = encoder.encode(batch["text"])
             lines = pc.split_pattern(batch["text"], border)

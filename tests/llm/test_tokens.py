@@ -14,7 +14,6 @@ from tests.llm.rows import frame, mixed_texts
 
 def encoded(docs, name, end):
     t = Tokenizer.from_file(tokenizer_path(name))
-    t.encode_special_tokens = True
     return {r.doc_id: [*t.encode(r.text or "", add_special_tokens=False).ids, *end] for r in docs.collect()}
 
 
@@ -87,7 +86,6 @@ def test_plan_places_every_piece_once():
 def test_line_tokens_add_up(spark, rule):
     docs = frame(spark, ["one line\nand two\n\n\n three\n", *mixed_texts()])
     t = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    t.encode_special_tokens = True
     got = {}
     for r in section_token_counts(docs, tokenizer_path("byte_bpe_50k.json"), rule=rule).collect():
         got.setdefault(r.doc_id, []).append((r.section, r.start, r.n_chars, r.n_tokens))
