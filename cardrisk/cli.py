@@ -77,9 +77,12 @@ def main(argv=None) -> int:
     p.add_argument("--out", required=True, help="output folder")
     p.add_argument("--as-of", default=DEFAULT_AS_OF, help="day ages are computed against")
 
-    p = sub.add_parser("train", help="fit and save models from a folder of tables")
-    p.add_argument("--data", required=True, help="folder with cardholders.parquet and card_txns.parquet")
+    p = sub.add_parser("train", help="fit and save models from the tables of ingest, or from raw ones")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="output folder of ingest")
+    source.add_argument("--data", help="folder with cardholders.parquet and card_txns.parquet, which are ingested first")
     p.add_argument("--out", required=True, help="run folder for the encoding and forest")
+    p.add_argument("--as-of", default=DEFAULT_AS_OF, help="with --data: day ages are computed against")
 
     p = sub.add_parser("score", help="score live transactions with saved models")
     p.add_argument("--data", required=True, help="folder with cardholders.parquet and live_txns.parquet")
@@ -116,9 +119,9 @@ def main(argv=None) -> int:
         txns = _read_raw(spark, args.transactions, LABELLED_COLUMNS)
         print(json.dumps(ingest.ingest(cards, txns, args.out, args.as_of)))
     elif args.command == "train":
-        _, predictions, run_dir = training.train(spark, args.data, run_dir=args.out)
-        metrics = RF.confusion(predictions).first().asDict()
-        print(json.dumps({"run": run_dir, **metrics}))
+        models, test_side = training.train_stored(spark, args.tables or training.ingested(spark, args.data, args.as_of), args.out)
+        metrics = RF.confusion(training.held_out(models, test_side)).first().asDict()
+        print(json.dumps({"run": args.out, **metrics}))
     elif args.command == "score":
         encoding, forest = RF.load_models(args.models, spark)
         out = scoring.score(tables.cardholders(spark, args.data), tables.live_txns(spark, args.data),

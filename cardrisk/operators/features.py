@@ -1,7 +1,7 @@
 """Feature encoding: one-hot blocks for categorical columns plus raw numbers.
 
 The encoding is fitted once, saved with the forest and applied unchanged to
-training, held-out, live and streamed rows.  It has three parts:
+training, held-out, live and streamed rows.  It has these parts:
 
 * a vocabulary table (column_name, value, count, index): every non-NULL value
   of each categorical column on the fitting rows, most frequent first, ties
@@ -9,8 +9,9 @@ training, held-out, live and streamed rows.  It has three parts:
   table: indices come from one global sort and per-partition offsets, so no
   task or driver ever holds a whole vocabulary;
 * the block width of each column (its vocabulary size), a few integers;
-* an MLlib pipeline of OneHotEncoder and VectorAssembler, which needs only
-  those widths.
+* the place of each block in the vector, which follows from the widths.  MLlib's
+  OneHotEncoder and VectorAssembler would name every slot in the table's schema,
+  which then grows with the customer base; here a vector's schema has no slots.
 
 Rows get their indices through the skew-aware join.  A value not in the
 vocabulary, or NULL, gets index n of a block of width n, which one-hot
@@ -24,10 +25,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.runs import checkpoint_root
 from .joins import card_join
@@ -64,19 +65,28 @@ def stacked_values(rows: DataFrame, columns=CATEGORICAL, key: str = "trans_num")
     return rows.selectExpr(key, f"stack({len(columns)}, {pairs}) AS (column_name, value)")
 
 
+def value_counts(rows: DataFrame, columns=CATEGORICAL, by: tuple[str, ...] = ()) -> DataFrame:
+    """(column_name, value, count) of every non-NULL value, also per value of the columns `by`."""
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
+    return (rows.selectExpr(*by, f"stack({len(columns)}, {pairs}) AS (column_name, value)").where(F.col("value").isNotNull())
+            .groupBy(*by, "column_name", "value").agg(F.count(F.lit(1)).alias("count")))
+
+
 def vocabulary(train_rows: DataFrame, columns=CATEGORICAL) -> DataFrame:
-    """(column_name, value, count, index) of every non-NULL value, most frequent first.
+    """(column_name, value, count, index) of every non-NULL value, most frequent first."""
+    return indexed_values(value_counts(train_rows, columns))
 
-    Counts are combined on the map side.  Indices are positions in one global
+
+def indexed_values(counts: DataFrame) -> DataFrame:
+    """Adds `index` to the (column_name, value, count) of each distinct value.
+
+    Indices are positions in one global
     sort by (column_name, count desc, value): each sorted partition is counted
     per column, and a row's index is the number of rows of its column in
     earlier partitions plus its position in its own.  The sorted table is
     checkpointed first so that positions never change on recomputation.
     """
-    spark = train_rows.sparkSession
-    counts = (stacked_values(train_rows, columns).where(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
-    checkpoint_root(spark)
+    checkpoint_root(counts.sparkSession)
     ordered = (counts.orderBy("column_name", F.col("count").desc(), "value")
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id())
@@ -92,11 +102,10 @@ def vocabulary(train_rows: DataFrame, columns=CATEGORICAL) -> DataFrame:
 
 @dataclass
 class Encoding:
-    """A fitted encoding: vocabulary table, block widths and the vector pipeline."""
+    """A fitted encoding: vocabulary table, block widths and the columns in vector order."""
     name: str
     vocabulary: DataFrame
     widths: dict[str, int]
-    pipeline: PipelineModel
     categorical: tuple[str, ...]
     numeric: tuple[str, ...]
 
@@ -107,18 +116,27 @@ class Encoding:
         return sum(self.block_widths()) + len(self.numeric)
 
 
-def _index_column(c: str, width: int) -> Column:
-    """Index as double, with the nominal-attribute size OneHotEncoder reads (n known + 1 unknown)."""
-    meta = {"ml_attr": {"type": "nominal", "num_vals": width + 1, "name": f"{c}_index"}}
-    return F.coalesce(F.col(f"_{c}_idx"), F.lit(width)).cast("double").alias(f"{c}_index", metadata=meta)
+_VECTOR = T.StructType([T.StructField("features", VectorUDT())])
 
 
-def _vector_pipeline(categorical, numeric) -> Pipeline:
-    encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in categorical],
-                            outputCols=[f"{c}_vec" for c in categorical], dropLast=True)
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + [f"{c}_num" for c in numeric],
-                                outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[encoder, assembler])
+def _vector(encoding: Encoding) -> Column:
+    """Sparse vector of a row with indices, built by built-in functions.
+
+    A vector is stored as the fields type (0 for sparse), size, indices and values;
+    reading them as JSON makes them a vector column.  A missing number is NaN.
+    """
+    slot = lambda index, value: F.struct(index.cast("int").alias("i"), value.alias("v"))
+    slots, offset = [], 0
+    for c, width in zip(encoding.categorical, encoding.block_widths()):
+        index = F.col(f"{c}_index")
+        slots.append(F.when(index < width, slot(index + offset, F.lit(1.0))))
+        offset += width
+    for i, c in enumerate(encoding.numeric):
+        slots.append(slot(F.lit(offset + i), F.coalesce(F.col(c).cast("double"), F.lit(float("nan")))))
+    used = F.filter(F.array(*slots), lambda x: x.isNotNull() & (x["v"] != 0))
+    fields = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(encoding.vector_width()).alias("size"),
+                      F.transform(used, lambda x: x["i"]).alias("indices"), F.transform(used, lambda x: x["v"]).alias("values"))
+    return F.from_json(F.to_json(F.struct(fields.alias("features"))), _VECTOR)["features"]
 
 
 def with_indices(encoding: Encoding, rows: DataFrame) -> DataFrame:
@@ -129,38 +147,32 @@ def with_indices(encoding: Encoding, rows: DataFrame) -> DataFrame:
                   .select(F.col("value").alias(f"_{c}_key"), F.col("index").alias(f"_{c}_idx")))
         out = out.withColumn(f"_{c}_key", F.col(c).cast("string"))
         out = card_join(out, lookup, key=f"_{c}_key", how="left", dim_rows=encoding.widths[c])
-        out = out.withColumn(f"{c}_index", _index_column(c, encoding.widths[c])).drop(f"_{c}_key", f"_{c}_idx")
+        index = F.coalesce(F.col(f"_{c}_idx"), F.lit(encoding.widths[c])).cast("double")
+        out = out.withColumn(f"{c}_index", index).drop(f"_{c}_key", f"_{c}_idx")
     return out
 
 
-def fit_encoding(train_rows: DataFrame, encoding: str = "mixed", categorical=None, numeric=None) -> Encoding:
-    """Fit the vocabularies on the given (training-side) rows; `numeric` replaces the encoding's number columns."""
+def fit_encoding(train_rows: DataFrame | None, encoding: str = "mixed", categorical=None, numeric=None,
+                 counts: DataFrame | None = None) -> Encoding:
+    """Fit the vocabularies on the given (training-side) rows; `numeric` replaces the encoding's number columns.
+
+    `counts` may hold their (column_name, value, count) already, and the rows are then not read.
+    """
     categorical, numbers = encoding_columns(encoding, categorical)
     numeric = numbers if numeric is None else numeric
-    vocab = vocabulary(train_rows, categorical).checkpoint()
+    vocab = indexed_values(value_counts(train_rows, categorical) if counts is None else counts).checkpoint()
     widths = {r["column_name"]: r["n"] for r in
               vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    widths = {c: int(widths.get(c, 0)) for c in categorical}
-    return _assemble(encoding, vocab, widths, categorical, numeric)
-
-
-def _assemble(encoding: str, vocab: DataFrame, widths: dict[str, int], categorical, numeric) -> Encoding:
-    spark = vocab.sparkSession
-    template = spark.range(0).select(*[F.lit(0.0).alias(f"_{c}_idx") for c in categorical]) \
-        .select(*[_index_column(c, widths[c]) for c in categorical], *[F.lit(0.0).alias(f"{c}_num") for c in numeric])
-    pipeline = _vector_pipeline(categorical, numeric).fit(template)
-    return Encoding(encoding, vocab, widths, pipeline, tuple(categorical), tuple(numeric))
+    return Encoding(encoding, vocab, {c: int(widths.get(c, 0)) for c in categorical}, tuple(categorical), tuple(numeric))
 
 
 def encode(encoding: Encoding, rows: DataFrame) -> DataFrame:
     """Adds `features`: one-hot blocks then the numeric columns as doubles."""
-    indexed = with_indices(encoding, rows)
-    indexed = indexed.withColumns({f"{c}_num": F.col(c).cast("double") for c in encoding.numeric})
-    return encoding.pipeline.transform(indexed)
+    return with_indices(encoding, rows).withColumn("features", _vector(encoding))
 
 
 def save_encoding(encoding: Encoding, path: str) -> None:
-    """Write the vocabulary table, the block layout and the vector pipeline under `path`."""
+    """Write the vocabulary table and the block layout under `path`."""
     root = path.rstrip("/")
     spark = encoding.vocabulary.sparkSession
     encoding.vocabulary.write.mode("overwrite").parquet(f"{root}/vocabulary")
@@ -168,7 +180,6 @@ def save_encoding(encoding: Encoding, path: str) -> None:
     layout += [(encoding.name, "numeric", c, len(layout) + i, 1) for i, c in enumerate(encoding.numeric)]
     spark.createDataFrame(layout, "encoding string, kind string, column_name string, position int, width int") \
         .coalesce(1).write.mode("overwrite").parquet(f"{root}/layout")
-    encoding.pipeline.write().overwrite().save(f"{root}/pipeline")
 
 
 def load_encoding(spark: SparkSession, path: str) -> Encoding:
@@ -178,5 +189,4 @@ def load_encoding(spark: SparkSession, path: str) -> Encoding:
     categorical = tuple(r["column_name"] for r in layout if r["kind"] == "categorical")
     numeric = tuple(r["column_name"] for r in layout if r["kind"] == "numeric")
     widths = {r["column_name"]: int(r["width"]) for r in layout if r["kind"] == "categorical"}
-    return Encoding(name, spark.read.parquet(f"{root}/vocabulary"), widths,
-                    PipelineModel.load(f"{root}/pipeline"), categorical, numeric)
+    return Encoding(name, spark.read.parquet(f"{root}/vocabulary"), widths, categorical, numeric)

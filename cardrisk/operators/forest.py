@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.versions import latest_version, new_version, publish
 from .features import Encoding, load_encoding, save_encoding
 
 # Default forest: 20 trees of depth at most 3, 700 bins, seed 5043.
@@ -17,8 +18,17 @@ SEED = 5043
 
 
 def train_forest(rows: DataFrame, trees: int = TREES, depth: int = DEPTH, bins: int = BINS,
-                 seed: int = SEED, label: str = "label") -> RandomForestClassificationModel:
-    """Binary gini forest; each tree fits a bootstrap sample of all rows, each split sees sqrt(width) features."""
+                 seed: int = SEED, label: str = "label", binary: int = 0, width: int = 0) -> RandomForestClassificationModel:
+    """Binary gini forest; each tree fits a bootstrap sample of all rows, each split sees sqrt(width) features.
+
+    The first `binary` of `width` slots hold only 0 or 1.  The learner takes that from
+    the schema, so here alone the slots are listed in it; it would otherwise look for
+    split points in each of them.
+    """
+    kinds = {"binary": [{"idx": i} for i in range(binary)], "numeric": [{"idx": i} for i in range(binary, width)]}
+    if width:
+        rows = rows.withColumn("features", F.col("features").alias(
+            "features", metadata={"ml_attr": {"attrs": kinds, "num_attrs": width}}))
     rf = RandomForestClassifier(
         featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth, maxBins=bins,
         impurity="gini", seed=seed, featureSubsetStrategy="auto", subsamplingRate=1.0,
@@ -54,16 +64,23 @@ def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction
     )
 
 
-def save_models(run_dir: str, encoding: Encoding, forest: RandomForestClassificationModel) -> dict:
-    """Save the encoding and the forest together under one run folder, overwriting."""
-    paths = {"encoding": f"{run_dir.rstrip('/')}/encoding", "forest": f"{run_dir.rstrip('/')}/forest"}
-    save_encoding(encoding, paths["encoding"])
-    forest.write().overwrite().save(paths["forest"])
-    return paths
+def save_models(run_dir: str, encoding: Encoding, forest: RandomForestClassificationModel, **tables: DataFrame) -> str:
+    """Save the encoding, the forest and any `tables` together, in place of what `run_dir` held; returns their folder.
+
+    They are published once all are complete, so a save that fails leaves the earlier models in use.
+    """
+    spark = encoding.vocabulary.sparkSession
+    version = new_version(run_dir)
+    save_encoding(encoding, f"{version}/encoding")
+    for name, table in tables.items():
+        table.write.parquet(f"{version}/{name}")
+    forest.write().save(f"{version}/forest")
+    publish(spark, run_dir, version)
+    return version
 
 
 def load_models(run_dir: str, spark: SparkSession | None = None) -> tuple[Encoding, RandomForestClassificationModel]:
-    """Load the encoding and forest saved by `save_models`."""
-    root = run_dir.rstrip("/")
+    """Load the encoding and forest of the last complete `save_models`."""
     spark = spark or SparkSession.active()
+    root = latest_version(spark, run_dir)
     return load_encoding(spark, f"{root}/encoding"), RandomForestClassificationModel.load(f"{root}/forest")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.runs import checkpoint_root
+from ..sources.versions import latest_version
 from . import features as FE
 from . import forest as RF
 from .joins import card_join
@@ -75,7 +76,8 @@ def fit_compact(train_side: DataFrame, trees: int = 60, depth: int = 5, bins: in
     encoding = FE.fit_encoding(train_side, categorical=("category",), numeric=COLUMNS)
     rows = with_profiles(profiles, rebalance(folded.where(FE.has_numbers())), "fold")
     rows = FE.encode(encoding, rows).select("features", "label").checkpoint()
-    return CompactModel(profiles, encoding, RF.train_forest(rows, trees, depth, bins, seed))
+    forest = RF.train_forest(rows, trees, depth, bins, seed, binary=sum(encoding.block_widths()), width=encoding.vector_width())
+    return CompactModel(profiles, encoding, forest)
 
 
 def predict_compact(model: CompactModel, rows: DataFrame) -> DataFrame:
@@ -85,10 +87,9 @@ def predict_compact(model: CompactModel, rows: DataFrame) -> DataFrame:
 
 def save_compact(run_dir: str, model: CompactModel) -> None:
     """Save profiles, encoding and forest together under one run folder, overwriting."""
-    RF.save_models(run_dir, model.encoding, model.forest)
-    model.profiles.write.mode("overwrite").parquet(f"{run_dir.rstrip('/')}/profiles")
+    RF.save_models(run_dir, model.encoding, model.forest, profiles=model.profiles)
 
 
 def load_compact(run_dir: str, spark: SparkSession | None = None) -> CompactModel:
     spark = spark or SparkSession.active()
-    return CompactModel(spark.read.parquet(f"{run_dir.rstrip('/')}/profiles"), *RF.load_models(run_dir, spark))
+    return CompactModel(spark.read.parquet(f"{latest_version(spark, run_dir)}/profiles"), *RF.load_models(run_dir, spark))

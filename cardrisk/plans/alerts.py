@@ -10,19 +10,9 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from ..operators import profiles as P
 from ..operators.enrich import enrich_live
-from ..operators.sampling import with_side
 from ..sources import tables
 from ..sources.runs import new_run_dir
-from .ingest import ingest, read_labelled_tables, to_training_layout
-from .training import fit, score_rows
-
-
-def stored_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Training and test side of the stored fraud and non-fraud tables, written by ingest first."""
-    paths = ingest(tables.cardholders(spark, data_dir), tables.card_txns(spark, data_dir),
-                   new_run_dir(spark, "ingest"), with_quarantine=False)
-    rows = with_side(to_training_layout(read_labelled_tables(spark, paths)))
-    return rows.where("side = 'train'"), rows.where("side = 'test'")
+from .training import fit, ingested, score_rows, stored_sides
 
 
 def train_alerts(train_side: DataFrame, run_dir: str) -> P.CompactModel:
@@ -44,7 +34,7 @@ def caught_fraud(predictions: DataFrame, model: str, width: int) -> DataFrame:
 
 def alert_train_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Held-out quality of the compact classifier beside the forest over one slot per card and merchant."""
-    train_side, test_side = stored_sides(spark, data_dir)
+    train_side, test_side = stored_sides(spark, ingested(spark, data_dir))
     compact = train_alerts(train_side, run_dir or new_run_dir(spark, "alerts"))
     wide = fit(train_side)
     found = [caught_fraud(score_rows(wide, test_side), "reference", wide.encoding.vector_width()),
@@ -71,7 +61,7 @@ def alert_queue_job(spark: SparkSession, data_dir: str, run_dir: str | None = No
     """Rank live_txns with the classifier saved under `run_dir` (trained here if none is given) and store the queue."""
     if run_dir is None:
         run_dir = new_run_dir(spark, "alerts")
-        train_alerts(stored_sides(spark, data_dir)[0], run_dir)
+        train_alerts(stored_sides(spark, ingested(spark, data_dir))[0], run_dir)
     live = enrich_live(tables.cardholders(spark, data_dir), tables.live_txns(spark, data_dir), as_of)
     alert_queue(P.load_compact(run_dir, spark), live, size).write.mode("overwrite").parquet(f"{run_dir}/queue")
     return spark.read.parquet(f"{run_dir}/queue")

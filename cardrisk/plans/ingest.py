@@ -1,12 +1,15 @@
 """Ingest: raw cardholders and labelled transactions to typed, enriched tables.
 
-The job writes, under one output folder, replacing earlier contents:
+The job writes, under one output folder, in place of what earlier runs wrote:
 
-* `customer/`: the typed customer file;
-* `history/is_fraud=1/` and `history/is_fraud=0/`: the fraud and non-fraud
-  tables.  The enrichment runs once and is written partitioned by label, so
-  either class is read without scanning the other;
-* `quarantine/`: labelled rows that reach neither table, with the reason.
+* `customer`: the typed customer file;
+* `fraud` and `nonfraud`: the enriched history.  The enrichment runs once and is
+  written partitioned by label; the few fraud rows are then gathered into files
+  of a useful size;
+* `quarantine`: labelled rows that reach neither table, with the reason.
+
+All tables of a run are published together, so a run that fails leaves the
+earlier tables readable.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from ..operators.joins import card_join
 from ..operators.labels import union_labelled
 from ..sources import tables
 from ..sources.runs import new_run_dir
-from ..sources.schemas import HISTORY_COLUMNS, LABELLED_COLUMNS
+from ..sources.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, LABELLED_COLUMNS
+from ..sources.versions import discard, latest_version, new_version, publish
 from . import reference_sql as R
 
 
@@ -41,24 +45,37 @@ def quarantine_transactions(cardholders: DataFrame, txns: DataFrame, **join_opti
     return j.select(*LABELLED_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def table_paths(version: str) -> dict[str, str]:
+    return {name: f"{version}/{name}" for name in ("customer", "fraud", "nonfraud", "quarantine")}
+
+
+def stored_tables(spark: SparkSession, out_dir: str) -> dict[str, str]:
+    """Paths of the tables of the last complete ingest into `out_dir`."""
+    return table_paths(latest_version(spark, out_dir))
+
+
 def ingest(cardholders: DataFrame, txns: DataFrame, out_dir: str, as_of: str = DEFAULT_AS_OF,
            with_quarantine: bool = True) -> dict[str, str]:
-    """Run ingest into `out_dir`, overwriting; returns the table paths."""
-    out = out_dir.rstrip("/")
-    paths = {
-        "customer": f"{out}/customer",
-        "history": f"{out}/history",
-        "fraud": f"{out}/history/is_fraud=1",
-        "nonfraud": f"{out}/history/is_fraud=0",
-    }
-    normalize_customers(cardholders).write.mode("overwrite").parquet(paths["customer"])
-    write_history(enrich_history(cardholders, txns, as_of), paths["history"])
+    """Run ingest into `out_dir` in place of an earlier run; returns the table paths."""
+    spark, version = txns.sparkSession, new_version(out_dir)
+    paths = table_paths(version)
+    normalize_customers(cardholders).write.parquet(paths["customer"])
+    write_labelled_tables(enrich_history(cardholders, txns, as_of), paths)
     if with_quarantine:
-        paths["quarantine"] = f"{out}/quarantine"
-        quarantine_transactions(cardholders, txns).write.mode("overwrite").parquet(paths["quarantine"])
+        quarantine_transactions(cardholders, txns).write.parquet(paths["quarantine"])
+    publish(spark, out_dir, version)
     return paths
 
 
+def write_labelled_tables(history: DataFrame, paths: dict[str, str]) -> None:
+    """Write enriched history once by label, then the fraud rows, about one in a hundred, into few files."""
+    spark = history.sparkSession
+    history.write.partitionBy("is_fraud").parquet(paths["nonfraud"])
+    fraud = spark.read.schema(HISTORY_SCHEMA).parquet(paths["nonfraud"]).where("is_fraud = 1")
+    fraud.hint("rebalance").write.parquet(paths["fraud"])
+    discard(spark, f"{paths['nonfraud']}/is_fraud=1")
+
+
 def write_history(history: DataFrame, path: str) -> None:
     """Write enriched history partitioned by label, replacing the folder."""
     history.write.mode("overwrite").partitionBy("is_fraud").parquet(path)
@@ -80,7 +97,7 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest into a fresh run folder and return both history tables."""
     cards, txns = _inputs(spark, data_dir)
     paths = ingest(cards, txns, new_run_dir(spark, "ingest"), with_quarantine=False)
-    return read_history(spark, paths["history"])
+    return read_labelled_tables(spark, paths)
 
 
 def enriched_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +141,8 @@ def to_training_layout(history: DataFrame, *extra: str) -> DataFrame:
 
 def read_labelled_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The fraud and non-fraud tables written by `ingest`, read back as one."""
-    fraud = spark.read.parquet(paths["fraud"]).withColumn("is_fraud", F.lit(1))
-    nonfraud = spark.read.parquet(paths["nonfraud"]).withColumn("is_fraud", F.lit(0))
-    return union_labelled(nonfraud.select(*HISTORY_COLUMNS), fraud.select(*HISTORY_COLUMNS))
+    fraud, nonfraud = (spark.read.schema(HISTORY_SCHEMA).parquet(paths[name]).select(*HISTORY_COLUMNS) for name in ("fraud", "nonfraud"))
+    return union_labelled(nonfraud, fraud)
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

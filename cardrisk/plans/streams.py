@@ -106,7 +106,7 @@ def _score(spark: SparkSession, data_dir: str) -> str:
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_score(spark, data_dir))
+    return scoring.read_predictions(spark, _score(spark, data_dir))
 
 
 def stream_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,19 +8,19 @@ Order of work (each step sees only what it may):
    distance, amount and age, and fit the forest on them;
 4. evaluate on the test side, at its natural fraud rate.
 
-The rebalanced training set (every fraud row plus 3.95% of the rest) is checkpointed to the shared
-checkpoint folder before the forest's repeated passes so that a lost executor
-does not replay the join.  Test predictions are checkpointed once and every
-metric is aggregated from them.
+Training reads the fraud and non-fraud tables that ingest wrote, and counts of
+feature values are kept per day beside them.  The rebalanced training set (every
+fraud row plus 3.95% of the rest) is checkpointed to the shared checkpoint folder
+before the forest's repeated passes so that a lost executor does not replay the
+join.  Test predictions are checkpointed once and every metric is aggregated from
+them.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -28,14 +28,16 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import DEFAULT_AS_OF
 from ..functions.hashing import SAMPLE_SALT
 from ..operators import features as FE
 from ..operators import forest as RF
+from ..operators.daily_counts import refresh_counts
 from ..operators.joins import card_join
 from ..operators.sampling import NONFRAUD_RATE, rebalance, sample_rows, with_fold, with_side
 from ..sources import tables
 from ..sources.runs import checkpoint_root, new_run_dir
-from .ingest import enriched_history, to_training_layout
+from .ingest import enriched_history, ingest, read_labelled_tables, stored_tables, to_training_layout
 
 
 @dataclass
@@ -68,13 +70,16 @@ def fit_forest(encoding: FE.Encoding, train_side: DataFrame, settings: Settings)
     encoded = FE.encode(encoding, rows).select("features", "label")
     checkpoint_root(encoded.sparkSession)
     encoded = encoded.checkpoint()
-    forest = RF.train_forest(encoded, settings.trees, settings.depth, settings.bins, settings.seed)
+    forest = RF.train_forest(encoded, settings.trees, settings.depth, settings.bins, settings.seed,
+                             binary=sum(encoding.block_widths()), width=encoding.vector_width())
     return Trained(encoding, forest, settings, encoded.count())
 
 
-def fit(train_side: DataFrame, settings: Settings | None = None) -> Trained:
+def fit(train_side: DataFrame, settings: Settings | None = None, counts: DataFrame | None = None) -> Trained:
+    """Fit encoding and forest; `counts` may hold the training side's value counts already."""
     settings = settings or Settings()
-    return fit_forest(FE.fit_encoding(train_side, settings.encoding, settings.categorical), train_side, settings)
+    encoding = FE.fit_encoding(train_side, settings.encoding, settings.categorical, counts=counts)
+    return fit_forest(encoding, train_side, settings)
 
 
 def score_rows(models: Trained, rows: DataFrame) -> DataFrame:
@@ -96,43 +101,58 @@ def _sides(spark, data_dir):
     return rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
 
 
-@contextmanager
-def _kept(rows: DataFrame):
-    """Keep rows (memory, spilling to disk) while several fits read them, then release.
+def _written(rows: DataFrame) -> DataFrame:
+    """Rows that several fits read, written once to the shared folder."""
+    path = new_run_dir(rows.sparkSession, "rows")
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _written_sides(spark, data_dir):
+    rows = _written(labelled_rows(spark, data_dir))
+    return rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
+
+
+def stored_sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test side of the tables that ingest wrote to `tables_dir`."""
+    history = read_labelled_tables(spark, stored_tables(spark, tables_dir))
+    rows = with_side(to_training_layout(history, "trans_time"))
+    return rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
 
-    Lost blocks are recomputed from the deterministic lineage.
-    """
-    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
+
+def ingested(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> str:
+    """Run ingest over the raw tables of `data_dir`; returns the folder with its tables."""
+    out = new_run_dir(spark, "ingest")
+    ingest(tables.cardholders(spark, data_dir), tables.card_txns(spark, data_dir), out, as_of, with_quarantine=False)
+    return out
 
 
-@contextmanager
-def _kept_sides(spark, data_dir):
-    with _kept(labelled_rows(spark, data_dir)) as rows:
-        yield rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
+def train_stored(spark: SparkSession, tables_dir: str, run_dir: str,
+                 settings: Settings | None = None) -> tuple[Trained, DataFrame]:
+    """Fit on the tables that ingest wrote and save both models together; returns them and the test side."""
+    settings = settings or Settings()
+    train_side, test_side = stored_sides(spark, tables_dir)
+    columns, _ = FE.encoding_columns(settings.encoding, settings.categorical)
+    counts = refresh_counts(train_side, f"{tables_dir.rstrip('/')}/value_counts/{'-'.join(columns)}", columns)
+    models = fit(train_side, settings, counts)
+    RF.save_models(run_dir, models.encoding, models.forest)
+    return models, test_side
 
 
 def train_models(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                  settings: Settings | None = None) -> tuple[Trained, str]:
-    """Fit on the training side and save both models under one run folder."""
-    train_side, _ = _sides(spark, data_dir)
-    models = fit(train_side, settings)
+    """Ingest the raw tables, fit on the training side and save both models under one run folder."""
     run_dir = run_dir or new_run_dir(spark, "model")
-    RF.save_models(run_dir, models.encoding, models.forest)
+    models, _ = train_stored(spark, ingested(spark, data_dir), run_dir, settings)
     return models, run_dir
 
 
 def train(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-          settings: Settings | None = None) -> tuple[Trained, DataFrame, str]:
-    """Fit, save both models under one run folder, and return test predictions."""
-    with _kept_sides(spark, data_dir) as (train_side, test_side):
-        models = fit(train_side, settings)
-        run_dir = run_dir or new_run_dir(spark, "model")
-        RF.save_models(run_dir, models.encoding, models.forest)
-        return models, held_out(models, test_side), run_dir
+          settings: Settings | None = None, as_of: str = DEFAULT_AS_OF) -> tuple[Trained, DataFrame, str]:
+    """As `train_models`, and return test predictions too; ages are those on the day `as_of`."""
+    run_dir = run_dir or new_run_dir(spark, "model")
+    models, test_side = train_stored(spark, ingested(spark, data_dir, as_of), run_dir, settings)
+    return models, held_out(models, test_side), run_dir
 
 
 def _spark_rows(spark: SparkSession, rows: list, schema: str) -> DataFrame:
@@ -398,8 +418,8 @@ def _recall(predictions: DataFrame) -> DataFrame:
 
 
 def encoding_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    with _kept_sides(spark, data_dir) as (train_side, test_side):
-        return _encoding_compare(spark, train_side, test_side)
+    train_side, test_side = _written_sides(spark, data_dir)
+    return _encoding_compare(spark, train_side, test_side)
 
 
 def _encoding_compare(spark, train_side, test_side) -> DataFrame:
@@ -415,8 +435,8 @@ def _encoding_compare(spark, train_side, test_side) -> DataFrame:
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str, trees=(10, 20, 50), depths=(3, 5, 8)) -> DataFrame:
-    with _kept_sides(spark, data_dir) as (train_side, test_side):
-        return _grid(spark, train_side, test_side, trees, depths)
+    train_side, test_side = _written_sides(spark, data_dir)
+    return _grid(spark, train_side, test_side, trees, depths)
 
 
 def _grid(spark, train_side, test_side, trees, depths) -> DataFrame:
@@ -438,8 +458,8 @@ def _grid(spark, train_side, test_side, trees, depths) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
-    with _kept(with_fold(to_training_layout(enriched_history(spark, data_dir)), folds)) as rows:
-        return _cross_validate(spark, rows, folds)
+    rows = _written(with_fold(to_training_layout(enriched_history(spark, data_dir)), folds))
+    return _cross_validate(spark, rows, folds)
 
 
 def _cross_validate(spark, rows, folds) -> DataFrame:
@@ -459,8 +479,8 @@ BACKTEST_CUTOFFS = ("2024-05-27", "2024-06-03", "2024-06-10", "2024-06-17")
 def rolling_backtest(spark: SparkSession, data_dir: str, cutoffs=BACKTEST_CUTOFFS) -> DataFrame:
     """Train on history before each cutoff, score the following seven days."""
     history = enriched_history(spark, data_dir).where(F.col("trans_time").isNotNull())
-    with _kept(to_training_layout(history, "trans_time")) as rows:
-        return _backtest(spark, rows, cutoffs)
+    rows = _written(to_training_layout(history, "trans_time"))
+    return _backtest(spark, rows, cutoffs)
 
 
 def _backtest(spark, rows, cutoffs) -> DataFrame:
@@ -482,8 +502,8 @@ SWEEP_RATES = (0.01, 0.0395, 0.1, 0.25, 1.0)
 
 
 def rebalance_sweep(spark: SparkSession, data_dir: str, rates=SWEEP_RATES) -> DataFrame:
-    with _kept_sides(spark, data_dir) as (train_side, test_side):
-        return _sweep(spark, train_side, test_side, rates)
+    train_side, test_side = _written_sides(spark, data_dir)
+    return _sweep(spark, train_side, test_side, rates)
 
 
 def _sweep(spark, train_side, test_side, rates) -> DataFrame:

@@ -43,6 +43,8 @@ HISTORY_COLUMNS = (
     "cc_num", "trans_num", "trans_time", "category", "merchant", "amt",
     "merch_lat", "merch_long", "distance", "age", "is_fraud",
 )
+HISTORY_SCHEMA = ("cc_num string, trans_num string, trans_time timestamp_ntz, category string, merchant string, amt decimal(12,2), "
+                  "merch_lat double, merch_long double, distance double, age int, is_fraud int")
 # Prediction table written by scoring, in column order.
 PREDICTION_COLUMNS = (
     "cc_num", "trans_num", "trans_time", "category", "merchant", "merch_lat",

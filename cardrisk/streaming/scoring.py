@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,26 +11,34 @@ from .. import DEFAULT_AS_OF
 from ..operators.features import Encoding
 from ..plans.dashboard import summarize_predictions
 from ..plans.scoring import score
-from ..sources.schemas import LIVE_COLUMNS
+from ..sources.schemas import LIVE_COLUMNS, PREDICTION_COLUMNS
 from .feed import decode_feed, decoded_rows
+from .ingest import batch_folder, read_batched_table
 
 
 def score_stream(records: DataFrame, cardholders: DataFrame, encoding: Encoding,
                  forest: RandomForestClassificationModel, table: str, checkpoint: str,
                  as_of: str = DEFAULT_AS_OF, available_now: bool = True) -> StreamingQuery:
-    """Stream-static scoring: each new feed record is scored once and appended.
+    """Score each new feed record once, into one folder of `table` for each micro-batch.
 
-    The models are loaded once by the caller and travel with the plan; the
-    file sink and the checkpoint make the appended table exactly-once.
+    Within a batch the card join is the one of batch scoring, which spreads cards
+    with many records over tasks.  A batch that is replayed after a failure replaces
+    its own folder; read the table with `read_predictions`.
     """
-    live = decoded_rows(decode_feed(records)).select(*LIVE_COLUMNS)
-    predictions = score(cardholders, live, encoding, forest, as_of)
-    writer = (predictions.writeStream.format("parquet").outputMode("append")
-              .option("path", table).option("checkpointLocation", checkpoint))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        live = decoded_rows(decode_feed(batch)).select(*LIVE_COLUMNS)
+        score(cardholders, live, encoding, forest, as_of).write.mode("overwrite").parquet(batch_folder(table, batch_id))
+
+    writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def read_predictions(spark: SparkSession, table: str) -> DataFrame:
+    """All predictions that `score_stream` has written."""
+    return read_batched_table(spark, table, PREDICTION_COLUMNS)
+
+
 SUMMARY_COLUMNS = ("day", "category", "transactions", "flagged", "flagged_amount")
 
 

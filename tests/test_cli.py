@@ -1,6 +1,7 @@
 import os
 
 from cardrisk import cli
+from cardrisk.plans.ingest import stored_tables
 
 
 def test_jobs_from_the_command_line(spark, small_dir, tmp_path):
@@ -8,8 +9,9 @@ def test_jobs_from_the_command_line(spark, small_dir, tmp_path):
     assert cli.main(["ingest", "--cardholders", os.path.join(small_dir, "cardholders.parquet"),
                      "--transactions", os.path.join(small_dir, "card_txns.parquet"),
                      "--out", f"{out}/ingest"]) == 0
-    assert spark.read.parquet(f"{out}/ingest/history/is_fraud=1").count() > 0
-    assert cli.main(["train", "--data", small_dir, "--out", f"{out}/model"]) == 0
+    assert spark.read.parquet(stored_tables(spark, f"{out}/ingest")["fraud"]).count() > 0
+    assert cli.main(["train", "--data", small_dir, "--out", f"{out}/raw-model", "--as-of", "2024-07-02"]) == 0
+    assert cli.main(["train", "--tables", f"{out}/ingest", "--out", f"{out}/model"]) == 0
     assert cli.main(["score", "--data", small_dir, "--models", f"{out}/model", "--out", f"{out}/pred",
                      "--as-of", "2024-07-02"]) == 0
     assert spark.read.parquet(f"{out}/pred").count() > 0

@@ -103,7 +103,7 @@ def test_stream_scoring_equals_batch_scoring(spark, odd_dir, tmp_path):
     source = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(str(feed_dir / "part-*"))
     q = stream_scoring.score_stream(source, cards, encoding, forest, str(tmp_path / "out"), str(tmp_path / "ck"))
     q.awaitTermination()
-    streamed = spark.read.parquet(str(tmp_path / "out"))
+    streamed = stream_scoring.read_predictions(spark, str(tmp_path / "out"))
     batch = scoring.score(cards, decoded_rows(decode_feed(feed)).select(*LIVE_COLUMNS), encoding, forest)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
