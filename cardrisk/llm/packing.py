@@ -21,8 +21,8 @@ from cardrisk.llm.stores import stored
 from cardrisk.llm.texts import documents_text, slices
 from cardrisk.llm.tokens import text_encoder
 
-SALTS = 64
-"""Parts in which pieces of one length are ranked, so that a common length fills many tasks."""
+PART_ROWS = 1 << 14
+"""Pieces of one length are ranked in parts of about this many, so that a common length fills many tasks."""
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
@@ -135,17 +135,22 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     Pieces fill each sequence from offset 0 without gaps.  Rows with the same id
-    are packed each on its own.  The driver holds one count per length and salt
-    (capacity * SALTS numbers at most), whatever the number of documents.
+    are packed each on its own.  The driver holds one count for each length and for
+    each PART_ROWS pieces.
     """
     spark = docs.sparkSession
-    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col)
-              .withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).cast("int")), "pieces")
-    cells = np.zeros((capacity + 1, SALTS), dtype=np.int64)
-    for r in pieces.groupBy("length", "salt").count().collect():
-        cells[r["length"], r["salt"]] = r["count"]
-    before = np.cumsum(cells, axis=1) - cells
-    totals = cells.sum(axis=1)
+    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col), "pieces")
+    totals = np.zeros(capacity + 1, dtype=np.int64)
+    for r in pieces.groupBy("length").count().collect():
+        totals[r["length"]] = r["count"]
+    parts = np.maximum(-(-totals // PART_ROWS), 1)
+    part = F.pmod(F.xxhash64("doc_id", "piece"), F.get(F.lit(parts.tolist()), F.col("length").cast("int"))).cast("long")
+    pieces = pieces.withColumn("part", part + F.get(F.lit((np.cumsum(parts) - parts).tolist()), F.col("length").cast("int")))
+    cells = np.zeros(int(parts.sum()), dtype=np.int64)
+    for r in pieces.groupBy("part").count().collect():
+        cells[r["part"]] = r["count"]
+    before = np.cumsum(cells) - cells
+    before -= np.repeat(before[np.cumsum(parts) - parts], parts)  # pieces of the same length in earlier parts
     places = np.array(plan_lengths({n: int(c) for n, c in enumerate(totals) if c}, capacity),
                       dtype=np.int64).reshape(-1, 5)
     places = places[np.lexsort((places[:, 1], places[:, 0]))]
@@ -155,13 +160,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     def place(batches):
         first, starts, table = shared.value
         for b in batches:
-            length, salt = b["length"].to_numpy(), b["salt"].to_numpy()
-            rank = first[length, salt] + b["nth"].to_numpy() - 1
+            length = b["length"].to_numpy()
+            rank = first[b["part"].to_numpy()] + b["nth"].to_numpy() - 1
             row = table[np.searchsorted(starts, (length << 44) + rank, side="right") - 1]
             out = [b[c] for c in kept] + [pa.array(row[:, 3] + rank - row[:, 1]), pa.array(row[:, 4])]
             yield pa.RecordBatch.from_arrays(out, [*kept, "sequence_id", "offset"])
 
     kept = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    nth = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece"))
+    nth = F.row_number().over(Window.partitionBy("part").orderBy("doc_id", "piece"))
     return pieces.withColumn("nth", nth).mapInArrow(
         place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

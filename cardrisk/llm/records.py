@@ -18,6 +18,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -132,12 +133,14 @@ def read_token_records(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     def read(batches):
         for batch in batches:
             for path, at in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
-                out = []
-                for doc_id, ids in read_shard(path):
-                    out.append((doc_id, at, len(ids), zlib.crc32(ids.astype("<u4"))))
-                    at += len(ids)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
-                                                 ["doc_id", "start", "n_tokens", "ids_crc32"])
+                records = read_shard(path)
+                while part := list(islice(records, 1_000)):
+                    out = []
+                    for doc_id, ids in part:
+                        out.append((doc_id, at, len(ids), zlib.crc32(ids.astype("<u4"))))
+                        at += len(ids)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
+                                                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     files = spark.createDataFrame(rows, "path string, start long").repartition(max(1, len(rows)))
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -2,14 +2,15 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from cardrisk.llm.packing import pack_documents, plan_lengths
 from cardrisk.llm.records import read_shard, read_token_records, write_token_records
 from cardrisk.llm.token_counts import section_token_counts
-from cardrisk.llm.tokens import tokenizer_path
-from tests.llm.rows import frame, mixed_texts
+from cardrisk.llm.tokens import TextEncoder, text_encoder, tokenizer_path
+from tests.llm.rows import frame, mixed_texts, prose
 
 
 def encoded(docs, name, end):
@@ -106,3 +107,27 @@ def test_empty_tables(spark, tmp_path):
     assert read_token_records(spark, write_token_records(none, tokenizer_path("word_bpe_49k.json"), 1)).count() == 0
     assert pack_documents(none, tokenizer_path("byte_bpe_50k.json")).count() == 0
     assert section_token_counts(none, tokenizer_path("byte_bpe_50k.json")).count() == 0
+
+
+def test_ranking_in_more_parts_packs_as_tightly(spark, monkeypatch):
+    docs = frame(spark, mixed_texts() * 3)
+    pack = lambda: pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), 64).selectExpr("count(distinct sequence_id)", "count(*)").head()
+    few = pack()
+    monkeypatch.setattr("cardrisk.llm.packing.PART_ROWS", 5)
+    assert pack() == few
+
+
+def test_special_names_count_as_in_a_plain_call():
+    t = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y  z"] * 2
+    ids, bounds = text_encoder(tokenizer_path("byte_bpe_50k.json")).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [t.encode(x, add_special_tokens=False).ids for x in texts]
+
+
+def test_a_full_memory_of_pieces_starts_anew():
+    t = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    encoder = TextEncoder(tokenizer_path("word_bpe_49k.json"), remember=200)
+    for seed in range(12):
+        texts = [prose(seed, 60), prose(seed % 3, 60)]
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [t.encode(x, add_special_tokens=False).ids for x in texts]
