@@ -128,12 +128,14 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("value").isNotNull(), 1)).alias("live_values"),
         F.count(F.when(F.col("value").isNotNull() & unseen, 1)).alias("unseen_values"),
         F.coalesce(F.sum(F.when(unseen, F.col("rows"))), F.lit(0)).alias("unseen_rows"))
+    columns = spark.createDataFrame([(c,) for c in FE.CATEGORICAL], "column_name string")  # also without live rows
+    per_column = columns.join(per_column, "column_name", "left").fillna(0)
     train_values = vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("train_values"))
     return (per_column.join(F.broadcast(train_values), "column_name", "left")
             .withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
             .select("column_name", F.coalesce("train_values", F.lit(0)).alias("train_values"),
                     "live_values", "unseen_values", F.col("unseen_rows").cast("bigint").alias("unseen_rows"),
-                    (F.col("unseen_rows") / F.col("_total")).cast("double").alias("unseen_share")))
+                    F.try_divide("unseen_rows", "_total").cast("double").alias("unseen_share")))
 
 
 LIVE_QUARANTINE_SQL = """

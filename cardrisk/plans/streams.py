@@ -9,9 +9,7 @@ whole feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..functions.parsing import utc_wall_clock
 from ..operators import forest as RF
 from ..sources import tables
 from ..sources.runs import new_run_dir
@@ -67,27 +65,13 @@ def live_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed windows from the append-mode stream, plus windows still open.
-
-    The stream writes a window once the lateness allowance has passed.  When
-    the feed is exhausted, windows ending after the final watermark are still
-    open; they are aggregated from the deduplicated table, which the stream's
-    own input also is, so together the two give the final result.
-    """
+    """Hourly windows of the de-duplicated feed, those still open at its end included."""
     rows_table = _dedup(spark, data_dir)
     run = new_run_dir(spark, "windows")
     rows = spark.readStream.schema(spark.read.parquet(rows_table).schema).parquet(rows_table)
-    query = monitor.window_stream(rows, f"{run}/table", f"{run}/checkpoint")
-    _run(query)
-    watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
-    closed = spark.read.schema(monitor.hourly_summary(spark.read.parquet(rows_table)).schema) \
-        .parquet(f"{run}/table")
-    open_windows = monitor.hourly_summary(spark.read.parquet(rows_table))
-    if watermark:
-        cut = utc_wall_clock(F.to_timestamp(F.lit(watermark), "yyyy-MM-dd'T'HH:mm:ss.SSSX"))
-        open_windows = open_windows.where(F.col("window_end") > cut)
-        closed = closed.where(F.col("window_end") <= cut)
-    return closed.unionByName(open_windows)
+    _run(monitor.window_stream(rows, f"{run}/table", f"{run}/checkpoint"))
+    monitor.close_windows(spark, f"{run}/table")
+    return monitor.read_windows(spark, f"{run}/table")
 
 
 def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:

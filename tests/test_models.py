@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +118,45 @@ def test_stream_scoring_equals_batch_scoring(spark, odd_dir, tmp_path):
     assert summary.where(F.col("flagged") > F.col("transactions")).count() == 0
 
 
+def test_stream_scoring_of_a_hot_card_with_replay_and_restart(spark, odd_dir, tmp_path):
+    """One card holds most of an invented feed; a batch is replayed, then the stream restarts with more records."""
+    from cardrisk.sources import tables
+    from cardrisk.sources.schemas import LIVE_COLUMNS
+    from cardrisk.streaming import scoring as stream_scoring
+    from cardrisk.streaming.feed import decode_feed, decoded_rows
+
+    encoding, forest = RF.load_models(training.train_models(spark, odd_dir)[1])
+    cards, feed = tables.cardholders(spark, odd_dir), tables.feed_messages(spark, odd_dir)
+    card = decode_feed(feed).join(cards, "cc_num").select("cc_num").head()[0]
+    hot = spark.range(300).selectExpr(
+        "'k' key", f"""concat('{{"cc_num":"{card}","trans_num":"h', id, '","amt":"', id, '.50","merch_lat":"1.5","merch_long":"2.5"}}') value""",
+        "'t' topic", "9 partition", "id offset", "timestamp'2024-06-30 00:00:00' timestamp", "0 timestampType")
+    folder, out, check = (str(tmp_path / n) for n in ("feed", "out", "check"))
+
+    def run():
+        q = stream_scoring.score_stream(spark.readStream.schema(feed.schema).parquet(folder), cards, encoding, forest, out, check)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    keys = ("cardrisk.join.broadcastRows", "cardrisk.join.splitRows")
+    spark.conf.set(keys[0], "0")  # no table is broadcast
+    spark.conf.set(keys[1], "50")
+    try:
+        hot.unionByName(feed).coalesce(2).write.parquet(folder)
+        run()
+        os.remove(f"{check}/commits/0")  # as if the job had ended before the batch was committed
+        os.remove(f"{check}/commits/.0.crc")
+        run()
+        hot.limit(20).write.mode("append").parquet(folder)
+        run()
+    finally:
+        for k in keys:
+            spark.conf.unset(k)
+    got = stream_scoring.read_predictions(spark, out)
+    want = scoring.score(cards, decoded_rows(decode_feed(spark.read.parquet(folder))).select(*LIVE_COLUMNS), encoding, forest)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
 def test_encoding_without_card_numbers(spark, small_dir, tmp_path):
     train_side, test_side = training._sides(spark, small_dir)
     settings = training.Settings(categorical=("category", "merchant"))

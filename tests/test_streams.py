@@ -115,23 +115,44 @@ def test_late_records_match_pandas(spark, feed):
     assert sorted(zip(got.partition, got.offset)) == sorted(zip(want.partition, want.offset))
 
 
-def test_window_stream_matches_batch(spark, feed, staged, tmp_path):
+def window_rows(spark, rows):
+    return spark.createDataFrame(rows, "trans_num string, trans_time string, category string, amt string")
+
+
+def test_late_rows_correct_closed_windows(spark, tmp_path):
+    """Invented transactions in four batches; the third and the fourth bring rows 15 and 40 days late."""
+    deliveries = [[("a", "2024-06-01 10:05:00", "food", "1.00"), ("b", "2024-06-01 10:59:59", "food", "2.50"), ("x", None, "food", "1.00")],
+                  [("c", "2024-06-16T11:00:00", "food", "4.00")],
+                  [("d", "2024-06-01 10:30:00", "food", "8.00"), ("e", "2024-06-16 12:00:00", None, "x")],
+                  [("f", "2024-05-07 00:00:00", "fuel", "1.00"), ("g", "2024-06-17 09:00:00", "food", "1.00")]]
+    table, seen = str(tmp_path / "w"), []
+    for rows in deliveries:  # each start resumes from the checkpoint
+        window_rows(spark, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        source = spark.readStream.schema(window_rows(spark, rows).schema).parquet(str(tmp_path / "in"))
+        _run(monitor.window_stream(source, table, str(tmp_path / "c"), merge_every=2))
+        seen.append({(str(r.window_start), r.category): (r.transactions, str(r.amount))
+                     for r in monitor.read_windows(spark, table).collect()} if len(seen) else {})
+    june = ("2024-06-01 10:00:00", "food")
+    assert seen[1] == {june: (2, "3.50")} and seen[2] == {june: (3, "11.50")}
+    assert seen[3] == {june: (3, "11.50"), ("2024-05-07 00:00:00", "fuel"): (1, "1.00")}
+    monitor.close_windows(spark, table)
+    got, want = monitor.read_windows(spark, table), monitor.hourly_summary(window_rows(spark, sum(deliveries, [])))
+    assert got.exceptAll(want).count() == 0 and got.count() == want.count() == 5
+
+
+def test_batches_are_merged_as_they_come(spark, feed, staged, tmp_path):
+    """Many batches leave few folders to read, and a restart goes on with them."""
     root, _ = staged
-    rows_table = str(tmp_path / "rows")
-    source = spark.readStream.schema(feed.schema).parquet(f"{root}/part-*.parquet")
-    _run(dedup.dedup_stream(source, str(tmp_path / "t"), str(tmp_path / "c")))
-    dedup.read_deduplicated(spark, str(tmp_path / "t")).write.parquet(rows_table)
-    rows = spark.read.parquet(rows_table)
-    stream_rows = spark.readStream.schema(rows.schema).parquet(rows_table)
-    # With no lateness allowance every window closes once its hour has passed.
-    q = monitor.hourly_summary(stream_rows, lateness="0 seconds").writeStream.format("parquet") \
-        .outputMode("append").option("path", str(tmp_path / "w")).option("checkpointLocation", str(tmp_path / "wc")) \
-        .trigger(availableNow=True).start()
-    _run(q)
-    closed = spark.read.parquet(str(tmp_path / "w"))
-    batch = monitor.hourly_summary(rows)
-    assert closed.exceptAll(batch).count() == 0
-    assert closed.count() > 0
+    table, check = str(tmp_path / "t"), str(tmp_path / "c")
+    for part in ("part-[0-2].parquet", "part-*.parquet"):
+        source = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/{part}")
+        _run(dedup.upsert_stream(source, table, check, merge_every=2))
+    _run(dedup.upsert_stream(spark.readStream.schema(feed.schema).parquet(f"{root}/part-*.parquet"), str(tmp_path / "all"), str(tmp_path / "c2")))
+    got, want = dedup.read_upserted(spark, table), dedup.read_upserted(spark, str(tmp_path / "all"))
+    assert got.exceptAll(want).count() == 0 and got.count() == want.count()
+    from cardrisk.sources.versions import latest_version
+    folders = {f.rsplit("/", 1)[0] for f in spark.read.parquet(latest_version(spark, table)).inputFiles()}
+    assert len(folders) <= 3
 
 
 def test_strict_json(spark):
