@@ -5,17 +5,15 @@ window is one place where it starts.  Each window has an anchor: its `seed`-unit
 string with the smallest hash.  Equal windows have equal anchors at the same
 place, so a window can only recur where its anchor does.
 
-Consecutive windows with one anchor form a stretch.  Most stretches are settled
-by counting: either the anchor occurs nowhere else, or the whole stretch does.
-Only stretches at the edges of repeated text are left, about one in twenty; the
-suffixes that start in them are dealt out by anchor and compared in tasks.
+Consecutive windows with one anchor form a stretch.  Equal stretches are one kind,
+and at most two of each kind, wherever they lie, stand for all: their suffixes are
+dealt out by anchor, and what is found to recur in one of them recurs in all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +62,18 @@ class Passages:
         """Hash of the string of `length` units at each start."""
         return (self.prefix[start + length] - self.prefix[start]) * self.inverse[start]
 
+    def same_units(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the bytes or words at a and b are the same."""
+        if self.starts is None:
+            return self.data[a] == self.data[b]
+        size = self.ends[a] - self.starts[a]
+        out = size == self.ends[b] - self.starts[b]
+        size = np.where(out, size, 0)
+        byte = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
+        wrong = self.data[np.repeat(self.starts[a], size) + byte] != self.data[np.repeat(self.starts[b], size) + byte]
+        out[np.repeat(np.arange(len(a)), size)[wrong]] = False
+        return out
+
     def bytes(self, start: int, length: int) -> bytes:
         """Text of `length` > 0 units."""
         if self.starts is None:
@@ -107,38 +117,51 @@ def _anchored(texts: DataFrame, scale: Scale) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, start long, windows long, place long, key long, code long")
 
 
-PASSAGE = ["doc_id", "start", "windows", "place", "key", "copies", "text"]
-PASSAGE_TYPE = "doc_id long, start long, windows long, place long, key long, copies long, text binary"
+PASSAGE = ["key", "code", "main", "windows", "place", "text"]
+PASSAGE_TYPE = "key long, code long, main boolean, windows long, place long, text binary"
+"""One or two stretches of a kind (key, code), the main one first, with their text."""
+
+
+def _pair(rows: DataFrame, *columns: str) -> DataFrame:
+    """The first and, if there is another, the last row of each (key, code); `main` marks the first."""
+    row = F.struct(*columns)
+    ends = rows.groupBy("key", "code").agg(F.min(row).alias("a"), F.max(row).alias("b"), F.count(F.lit(1)).alias("n"))
+    both = F.when(F.col("n") > 1, F.array("a", "b")).otherwise(F.array("a"))
+    return ends.select("key", "code", F.posexplode(both).alias("nth", "row")).select("key", "code", (F.col("nth") == 0).alias("main"), "row.*")
 
 
-def _edge_passages(texts: DataFrame, edges: DataFrame, scale: Scale) -> DataFrame:
-    """The text of each edge stretch."""
+def _with_text(texts: DataFrame, samples: DataFrame, scale: Scale) -> DataFrame:
+    """The text of each sample stretch."""
+    fields = [f for f in PASSAGE if f != "text"]
+    lists = stored(samples.groupBy("doc_id").agg(F.collect_list(F.struct("start", *fields)).alias("samples")), "samples")
+
     def run(batches):
         for batch in slices(batches, limit=2 << 20):
             p = Passages(batch["text"], scale)
-            found = batch["edges"]
+            found = batch["samples"]
             owner = np.repeat(np.arange(batch.num_rows), np.diff(found.offsets.to_numpy()))
-            flat = {f: found.flatten().field(f) for f in PASSAGE[1:-1]}
-            first = p.bounds[owner] + flat["start"].to_numpy()
-            length = flat["windows"].to_numpy() - 1 + scale.width
+            flat = found.flatten()
+            first = p.bounds[owner] + flat.field("start").to_numpy()
+            length = flat.field("windows").to_numpy() - 1 + scale.width
             spans = [p.bytes(s, n) for s, n in zip(first.tolist(), length.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(owner)), *flat.values(), pa.array(spans, pa.binary())], PASSAGE)
+            yield pa.RecordBatch.from_arrays([*(flat.field(f) for f in fields), pa.array(spans, pa.binary())], PASSAGE)
 
-    return texts.join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(run, PASSAGE_TYPE)
+    return stored(texts.join(lists, "doc_id").select("text", "samples").mapInArrow(run, PASSAGE_TYPE), "passages")
 
 
 def _parted(passages: DataFrame, scale: Scale, part: int) -> DataFrame:
     """Cut stretches into parts of at most `part` windows, keyed by the longer string that all windows of a part hold.
 
     Parts are laid out from the anchor, so equal windows stay in parts of one key.
+    `of_key`, `of_code` and `of_main` name the stretch, and `at` is the part's start in it.
     """
     core = scale.width - part + 1
+    names = ["of_key", "of_code", "of_main", "at", "windows", "place", "key", "text", "code"]
 
     def run(batches):
         for batch in slices(batches, limit=2 << 20):
             p = Passages(batch["text"], scale)
-            start, windows, place, key, copies = (batch[c].to_numpy() for c in PASSAGE[1:-1])
+            key, windows, place = (batch[c].to_numpy() for c in ("key", "windows", "place"))
             cells = place // part - (place - windows + 1) // part + 1
             row = np.repeat(np.arange(len(key)), cells)
             cell = place[row] // part - (np.arange(len(row)) - np.repeat(np.cumsum(cells) - cells, cells))
@@ -149,20 +172,26 @@ def _parted(passages: DataFrame, scale: Scale, part: int) -> DataFrame:
             inner = p.hashes(p.bounds[row] + place[row] - cell * part, core)
             code = mix(p.hashes(first, count - 1 + scale.width) + count.astype(np.uint64))
             spans = [p.bytes(s, n) for s, n in zip(first.tolist(), (count - 1 + scale.width).tolist())]
+            own = mix(inner + key[row].view(np.uint64) + cell.astype(np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(row)), *map(pa.array, (
-                    start[row] + step, count, far, mix(inner + key[row].view(np.uint64) + cell.astype(np.uint64)).view(np.int64),
-                    copies[row])), pa.array(spans, pa.binary()), pa.array(code.view(np.int64))], [*PASSAGE, "code"])
+                [*(batch[c].take(pa.array(row)) for c in ("key", "code", "main")), *map(pa.array, (step, count, far, own)),
+                 pa.array(spans, pa.binary()), pa.array(code.view(np.int64))], names)
+
+    return stored(passages.select(PASSAGE).mapInArrow(
+        run, "of_key long, of_code long, of_main boolean, at long, windows long, place long, key long, text binary, code long"), "parts")
+
 
-    return passages.select(PASSAGE).mapInArrow(run, PASSAGE_TYPE + ", code long")
+FOUND = "key long, code long, at long, windows long"
+"""Runs of repeated windows in the stretches of a kind; `at` is a run's start in them."""
 
 
 def _compared(passages: DataFrame, scale: Scale, repeated: SuffixGroups) -> DataFrame:
-    """Runs of repeated windows in edge stretches, found among the suffixes that share an anchor."""
+    """Runs of repeated windows in the main stretches, found among the suffixes that share an anchor."""
     def run(batches):
         for table in whole_groups(batches, ["key"], rows=1 << 12):
             p = Passages(table["text"].combine_chunks(), scale)
-            key, windows, place, copies = (table[c].to_numpy() for c in ("key", "windows", "place", "copies"))
+            key, code, windows, place = (table[c].to_numpy() for c in ("key", "code", "windows", "place"))
+            main = table["main"].to_numpy(zero_copy_only=False)
             row = np.repeat(np.arange(len(key)), windows)
             step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
             group = np.cumsum(np.append(False, key[1:] != key[:-1]))[row]
@@ -173,8 +202,7 @@ def _compared(passages: DataFrame, scale: Scale, repeated: SuffixGroups) -> Data
             shared[1:] = same[1:] == same[:-1]
             shared[:-1] |= shared[1:]
             same, row, step = same[shared], row[shared], step[shared]
-            again = repeated(p, p.bounds[row] + step, same)
-            again &= copies[row] == 1  # the others are known to recur as a whole
+            again = repeated(p, p.bounds[row] + step, same) & main[row]
             row, step = row[again], step[again]
             order = np.lexsort((step, row))
             row, step = row[order], step[order]
@@ -182,18 +210,30 @@ def _compared(passages: DataFrame, scale: Scale, repeated: SuffixGroups) -> Data
             new[1:] = (row[1:] != row[:-1]) | (step[1:] != step[:-1] + 1)
             at = np.flatnonzero(new)
             count = np.diff(np.append(at, len(row)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(table["doc_id"].to_numpy()[row[at]]), pa.array(table["start"].to_numpy()[row[at]] + step[at]),
-                 pa.array(count)], ["doc_id", "start", "windows"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key[row[at]], code[row[at]], step[at], count)],
+                                             ["key", "code", "at", "windows"])
+
+    return stored(passages.select(PASSAGE).repartition("key").sortWithinPartitions("key").mapInArrow(run, FOUND), "compared")
 
-    return (passages.select(PASSAGE).repartition("key").sortWithinPartitions("key")
-            .mapInArrow(run, "doc_id long, start long, windows long"))
 
+def _recurring(passages: DataFrame, scale: Scale, repeated: SuffixGroups, crowd: int, part: int) -> DataFrame:
+    """Runs of repeated windows of every kind (FOUND).
 
-def _unsettled(kinds: DataFrame, crowd: int) -> DataFrame:
-    """Keys with a kind of stretch that occurs once beside other kinds, and whether there are more than `crowd`."""
-    return stored(kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest"))
-                  .where("fewest = 1 and kinds > 1").select("key", (F.col("kinds") > crowd).alias("crowded")), "unsettled")
+    Anchors with more than `crowd` kinds have their stretches cut into parts, which are
+    of kinds of their own; what recurs in a part recurs in the stretch.
+    """
+    if part > 1:
+        crowded = stored(passages.where("main").groupBy("key").count().where(F.col("count") > crowd).select("key"), "crowded")
+        if not crowded.isEmpty():
+            part = -(-part // 4)
+            parts = _parted(passages.join(crowded, "key", "left_semi"), scale, part)
+            samples = stored(_pair(parts, "of_key", "of_code", "of_main", "at", "windows", "place", "text"), "samples")
+            inner = _recurring(samples, scale, repeated, crowd, part).toDF("key", "code", "more", "run")
+            back = parts.where("of_main").join(inner, ["key", "code"]).select(
+                F.col("of_key").alias("key"), F.col("of_code").alias("code"), (F.col("at") + F.col("more")).alias("at"),
+                F.col("run").alias("windows"))
+            return _compared(passages.join(crowded, "key", "left_anti"), scale, repeated).unionByName(back)
+    return _compared(passages, scale, repeated)
 
 
 def repeated_windows(texts: DataFrame, scale: Scale, repeated: SuffixGroups, crowd: int = 256) -> DataFrame:
@@ -205,32 +245,32 @@ def repeated_windows(texts: DataFrame, scale: Scale, repeated: SuffixGroups, cro
     strings, at last by whole windows, so no task holds all suffixes of a phrase
     that is everywhere.
     """
-    run = ["doc_id", "start", "windows"]
     common = stored(_anchored(texts, scale).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "anchors")
     found = stored(_anchored(texts, scale).join(common, "key"), "stretches")
-    kinds = stored(found.groupBy("key", "code").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct(*run, "place")).alias("first")), "kinds")
-    whole = found.join(kinds.where("copies > 1").select("key", "code"), ["key", "code"]).select(run)
-    unsettled = _unsettled(kinds, crowd)
-    edges = stored(kinds.join(unsettled, "key").groupBy("first.doc_id").agg(F.collect_list(
-        F.struct("first.start", "first.windows", "first.place", "key", "copies")).alias("edges")), "edges")
-    passages = stored(_edge_passages(texts, edges, scale), "passages").join(unsettled, "key")
-
-    runs, part = [whole], scale.width
-    while True:
-        runs.append(stored(_compared(passages.where("not crowded"), scale, repeated), "compared"))
-        crowded = passages.where("crowded")
-        if part == 1 or crowded.isEmpty():
-            break
-        part = -(-part // 4)
-        parts = stored(_parted(crowded, scale, part), "parts")
-        kinds = stored(parts.groupBy("key", "code").agg(
-            F.sum("copies").alias("copies"), F.min(F.struct(*run, "place", "text")).alias("first")), "kinds")
-        again = kinds.where("copies > 1").select("key", "code")
-        runs.append(parts.where("copies = 1").join(again, ["key", "code"]).select(run))
-        passages = kinds.select("key", "copies", "first.*").join(_unsettled(kinds, crowd), "key")
-    everything = reduce(DataFrame.union, runs)
-    return stored(everything.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs")), "runs")
+    passages = _with_text(texts, _pair(found, "doc_id", "start", "windows", "place"), scale)
+    runs = _recurring(passages, scale, repeated, crowd, scale.width).toDF("key", "code", "at", "run")
+    run = F.struct((F.col("start") + F.col("at")).alias("start"), F.col("run").alias("windows"))
+    return stored(found.join(runs, ["key", "code"]).groupBy("doc_id").agg(F.collect_list(run).alias("runs")), "runs")
+
+
+def same_passages(p: Passages, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
+    """Whether the `width` units from each a equal those from b, by their bytes.
+
+    Neighbouring pairs overlap, so each run of them is compared once from end to end.
+    """
+    order = np.lexsort((a, b - a))
+    x, shift = a[order], (b - a)[order]
+    new = np.ones(len(x), dtype=bool)
+    new[1:] = (shift[1:] != shift[:-1]) | (x[1:] != x[:-1] + 1)
+    head = np.flatnonzero(new)
+    size = np.diff(np.append(head, len(x))) + width - 1
+    before = np.cumsum(size) - size
+    left = np.repeat(x[head] - before, size) + np.arange(int(size.sum()))
+    wrong = np.append(0, np.cumsum(~p.same_units(left, left + np.repeat(shift[head], size))))
+    at = np.repeat(before - np.arange(len(x))[head], size - width + 1) + np.arange(len(x))
+    out = np.empty(len(a), dtype=bool)
+    out[order] = wrong[at + width] == wrong[at]
+    return out
 
 
 def covered(runs: pa.Array, bounds: np.ndarray, width: int) -> np.ndarray:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cardrisk.llm.repeats import Passages, Scale, covered, repeated_windows
+from cardrisk.llm.repeats import Passages, Scale, covered, repeated_windows, same_passages
 from cardrisk.llm.texts import documents_text, raw, slices
 
 
@@ -70,11 +70,8 @@ def repeated_strings(width: int):
         a, b = order[:-1], order[1:]
         close = np.flatnonzero(group[a] == group[b])
         close = close[p.hashes(at[a[close]], width) == p.hashes(at[b[close]], width)]
-        strings = np.lib.stride_tricks.sliding_window_view(p.data, width) if len(p.data) >= width else None
-        for k in range(0, len(close), 1 << 14):
-            pair = close[k:k + (1 << 14)]
-            equal = pair[(strings[at[a[pair]]] == strings[at[b[pair]]]).all(axis=1)]
-            out[a[equal]] = out[b[equal]] = True
+        equal = close[same_passages(p, at[a[close]], at[b[close]], width)]
+        out[a[equal]] = out[b[equal]] = True
         return out
 
     return mark

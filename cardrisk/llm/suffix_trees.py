@@ -3,7 +3,8 @@
 Suffixes are split by a prefix into groups that fit in memory: those around one
 anchor phrase, or, for phrases that occur everywhere, those that share a whole
 window.  Each group's tree is grown from the root down, and only along branches
-with several suffixes; an inner node `width` words deep is a repeated passage.
+with several suffixes; an inner node `width` words deep is a repeated passage, once
+the words of its suffixes have been compared.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cardrisk.llm.repeats import Passages, Scale, covered, repeated_windows
+from cardrisk.llm.repeats import Passages, Scale, covered, repeated_windows, same_passages
 from cardrisk.llm.texts import documents_text, raw, slices, words
 
 
@@ -31,8 +32,12 @@ def deep_nodes(width: int):
             inner = np.bincount(child)[child] > 1
             live, node = live[inner], child[inner]
             depth, step = depth + step, 2 * step
+        order = np.lexsort((live, node))  # branches were told apart by hashes, so the words below a node are compared
+        live, node = live[order], node[order]
+        near = np.flatnonzero(node[1:] == node[:-1])
+        near = near[same_passages(p, at[live[near]], at[live[near + 1]], width)]
         out = np.zeros(len(at), dtype=bool)
-        out[live] = True
+        out[live[near]] = out[live[near + 1]] = True
         return out
 
     return mark

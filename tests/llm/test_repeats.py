@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardrisk.llm.repeats import Passages, Scale, repeated_windows
+from cardrisk.llm.repeats import Passages, Scale, repeated_windows, same_passages
 from cardrisk.llm.suffix_sort import remove_repeated_strings, repeated_strings, sort_suffixes
 from cardrisk.llm.suffix_trees import deep_nodes, remove_repeated_passages
 from cardrisk.llm.texts import documents_text
@@ -75,6 +75,23 @@ def test_crowded_anchors_give_the_same_windows(spark, scale, mark):
     assert found(0) == found(3) == found(256) != set()
 
 
+@pytest.mark.parametrize("scale", [Scale("byte", 40, 12), Scale("word", 12, 4)])
+def test_nothing_recurs_unless_the_suffixes_say_so(spark, scale):
+    docs = documents_text(frame(spark, texts()))
+    assert repeated_windows(docs, scale, lambda p, at, group: np.zeros(len(at), dtype=bool)).count() == 0
+
+
+def test_passages_are_compared_in_full():
+    texts = ["aa b cc d", "aa  b\tcc e", "aa b cx d", "a ab cc d"]
+    for scale, units in ((Scale("word", 3, 1), [t.split() for t in texts]), (Scale("byte", 5, 1), texts)):
+        p = Passages(pa.array(texts), scale)
+        flat = [u for t in units for u in t]
+        places = range(len(flat) - scale.width + 1)
+        a, b = np.array([(i, j) for i in places for j in places]).T
+        want = [flat[i:i + scale.width] == flat[j:j + scale.width] for i, j in zip(a, b)]
+        assert same_passages(p, a, b, scale.width).tolist() == want
+
+
 def test_suffixes_are_sorted():
     pick = np.random.default_rng(3)
     text = "".join(pick.choice(list("ab"), 3000))
