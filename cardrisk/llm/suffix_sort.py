@@ -18,10 +18,12 @@ from cardrisk.llm.texts import documents_text, raw, slices
 
 def common_length(p: Passages, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
     """Number of bytes, at most `width`, over which the suffixes at a and b agree."""
-    same = np.zeros(len(a), dtype=np.int64)
+    whole = p.hashes(a, width) == p.hashes(b, width)
+    same = np.where(whole, width, 0)
+    differ = np.flatnonzero(~whole)
     step = 1 << (width.bit_length() - 1)
-    while step:
-        longer = np.flatnonzero(same + step <= width)
+    while step and len(differ):
+        longer = differ[same[differ] + step <= width]
         at, to = a[longer] + same[longer], b[longer] + same[longer]
         same[longer[p.hashes(at, step) == p.hashes(to, step)]] += step
         step >>= 1
@@ -39,24 +41,23 @@ def sort_suffixes(p: Passages, at: np.ndarray, group: np.ndarray, width: int) ->
     size = np.searchsorted(group, group, side="right") - first
     place, order = np.arange(n) - first, np.arange(n)
     run = 1
-    while n and run < size.max():
-        mine = place // run * run
-        other = np.where(place // run % 2 == 0, mine + run, mine - run)
-        low, high = first + np.minimum(other, size), first + np.minimum(other + run, size)
-        begin, left = low.copy(), other > mine
+    while len(busy := np.flatnonzero(size > run)):  # groups that are not yet one sorted run
+        head, end, nth = first[busy], size[busy], place[busy]
+        mine = nth // run * run
+        other = np.where(nth // run % 2 == 0, mine + run, mine - run)
+        low, high = head + np.minimum(other, end), head + np.minimum(other + run, end)
+        begin, left, suffix = low.copy(), other > mine, at[order[busy]]
         while (open_ := np.flatnonzero(low < high)).size:
             middle = (low[open_] + high[open_]) // 2
-            a, b = at[order[open_]], at[order[middle]]
+            a, b = suffix[open_], at[order[middle]]
             same = common_length(p, a, b, width)
-            end = same == width
             last = len(p.data) - 1
             x, y = p.data[np.minimum(a + same, last)], p.data[np.minimum(b + same, last)]
-            before = np.where(end, ~left[open_], y < x)  # equal suffixes keep their order
+            before = np.where(same == width, ~left[open_], y < x)  # equal suffixes keep their order
             low[open_[before]] = middle[before] + 1
             high[open_[~before]] = middle[~before]
-        to = first + np.minimum(mine, other) + (place - mine) + (low - begin)
-        moved = np.empty_like(order)
-        moved[to] = order
+        moved = order.copy()
+        moved[head + np.minimum(mine, other) + (nth - mine) + (low - begin)] = order[busy]
         order = moved
         run *= 2
     return order
