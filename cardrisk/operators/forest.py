@@ -28,7 +28,7 @@ def train_forest(rows: DataFrame, trees: int = TREES, depth: int = DEPTH, bins:
     kinds = {"binary": [{"idx": i} for i in range(binary)], "numeric": [{"idx": i} for i in range(binary, width)]}
     if width:
         rows = rows.withColumn("features", F.col("features").alias(
-            "features", metadata={"ml_attr": {"attrs": kinds, "num_attrs": width}}))
+            "features", metadata={"ml_attr": {"attrs": {k: v for k, v in kinds.items() if v}, "num_attrs": width}}))
     rf = RandomForestClassifier(
         featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth, maxBins=bins,
         impurity="gini", seed=seed, featureSubsetStrategy="auto", subsamplingRate=1.0,

@@ -65,9 +65,16 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_forest(encoding: FE.Encoding, train_side: DataFrame, settings: Settings) -> Trained:
-    """Rebalance the training side, encode it and fit the forest."""
-    rows = rebalance(train_side.where(FE.has_numbers()), settings.rate)
-    encoded = FE.encode(encoding, rows).select("features", "label")
+    """Rebalance the training side, encode it and fit the forest.
+
+    The learner draws its samples by a row's place, so the rows, a small part of the
+    history, are put in a fixed order: the same rows give the same forest, however
+    the files they come from are laid out.
+    """
+    rows = FE.encode(encoding, rebalance(train_side.where(FE.has_numbers()), settings.rate))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    encoded = (rows.repartition(parts, "trans_num").sortWithinPartitions("trans_num", *FE.FEATURES, "label")
+               .select("features", "label"))
     checkpoint_root(encoded.sparkSession)
     encoded = encoded.checkpoint()
     forest = RF.train_forest(encoded, settings.trees, settings.depth, settings.bins, settings.seed,
