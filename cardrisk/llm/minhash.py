@@ -3,8 +3,10 @@
 One hash per shingle fills all bins of a document's signature; empty bins copy
 a full one, found by a probe order that all documents share, so similar sets
 still agree.  Bands of bins are bucket keys.  A bucket gives star-shaped
-candidate edges, from its members to two centres, instead of all pairs, and
-each edge is confirmed on the full shingle sets.
+candidate edges, from its members to a few centres, instead of all pairs, and
+each edge is confirmed on the full shingle sets.  Buckets whose members are not
+all tied together by then get more centres, until no untried pair could join
+two groups.
 """
 
 from __future__ import annotations
@@ -106,49 +108,107 @@ def full_sets(docs: DataFrame, words_each: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-def candidate_stars(classes: DataFrame) -> DataFrame:
-    """Edges (a, b) to confirm, from (doc_id, n_shingles, keys) rows with distinct sets.
-
-    Each bucket has two centres: the member that meets most others over all
-    buckets, as the original of many edited copies does, and one picked by hash,
-    another in each bucket.  So a bucket of n members gives fewer than 2n edges.
-    """
+def bucket_members(classes: DataFrame) -> DataFrame:
+    """(key, doc_id, n_shingles, members) for buckets of two members and more."""
     rows = classes.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     shared = stored(rows.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "buckets")
-    rows = stored(rows.join(shared, "key"), "members")
-    met = stored(rows.groupBy("doc_id").agg(F.sum("members").alias("met")), "met")
+    return rows.join(shared, "key").select("key", "doc_id", "n_shingles", "members")
+
+
+def first_centres(members: DataFrame) -> DataFrame:
+    """(key, doc_id, n_shingles) of two centres for each bucket.
+
+    One is the member that meets most others over all buckets, as the original of
+    many edited copies does, and one is picked by hash, another in each bucket.
+    """
+    met = stored(members.groupBy("doc_id").agg(F.sum("members").alias("met")), "met")
     member = F.struct("doc_id", "n_shingles")
-    centres = stored(rows.join(met, "doc_id").groupBy("key").agg(
+    return (members.join(met, "doc_id").groupBy("key").agg(
         F.max(F.struct("met", (-F.col("doc_id")).alias("low"), member.alias("c")))["c"].alias("central"),
-        F.min(F.struct(F.xxhash64("doc_id", "key").alias("h"), member.alias("c")))["c"].alias("other")), "centres")
-    return (rows.join(centres, "key").select("doc_id", "n_shingles", F.explode(F.array("central", "other")).alias("c"))
-            .where("doc_id <> c.doc_id")
-            .select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b"),
-                    F.least("n_shingles", "c.n_shingles").alias("fewer"),
-                    F.greatest("n_shingles", "c.n_shingles").alias("more")).distinct())
+        F.min(F.struct(F.xxhash64("doc_id", "key").alias("h"), member.alias("c")))["c"].alias("other"))
+        .select("key", F.explode(F.array_distinct(F.array("central", "other"))).alias("c")).select("key", "c.*"))
+
 
+def stars(members: DataFrame, centres: DataFrame, similarity: int) -> DataFrame:
+    """Distinct pairs (a, b) of a bucket's members and centres whose set sizes, fewer and more, allow a link.
 
-def near_duplicates(docs: DataFrame, similarity: int = 80, words_each: int = 5, bands: int = 24, rows: int = 8,
+    Pairs that a column `component` shows to be tied together already are left out.
+    """
+    tied = "component" in members.columns
+    hub = centres.select("key", F.struct("doc_id", "n_shingles", *["component"] * tied).alias("c"))
+    pairs = members.join(hub, "key").where("doc_id <> c.doc_id")
+    if tied:
+        pairs = pairs.where("component <> c.component")
+    return (pairs.select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b"),
+                         F.least("n_shingles", "c.n_shingles").alias("fewer"),
+                         F.greatest("n_shingles", "c.n_shingles").alias("more"))
+            .where(F.col("fewer") * 100 >= F.col("more") * similarity).distinct())
+
+
+def untried(members: DataFrame, centres: DataFrame, components: DataFrame) -> DataFrame:
+    """Members that were no centre yet, of buckets where these belong to more than one component.
+
+    A centre has been compared with its whole bucket, so only pairs of the others can still add a link.
+    `loose` members are outside the bucket's largest component; comparing those `rest` ones closes the bucket.
+    """
+    component = F.coalesce("component_id", "doc_id").alias("component")
+    left = (members.join(centres.select("key", "doc_id"), ["key", "doc_id"], "left_anti")
+            .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("key", "doc_id", "n_shingles", component))
+    parted = (left.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("key")
+              .agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("members"))
+              .select("key", F.col("main.component").alias("main"), (F.col("members") - F.col("main.size")).alias("rest")))
+    return (left.join(parted.where("rest > 0"), "key")
+            .select("key", "doc_id", "n_shingles", "component", "rest", (F.col("component") != F.col("main")).alias("loose")))
+
+
+def confirmed(texts: DataFrame, pairs: DataFrame, similarity: int, words_each: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ends")
+    sets = stored(full_sets(texts.join(ends, "doc_id"), words_each), "sets")
+    common = F.size(F.array_intersect("set_of_a", "set_of_b"))
+    return (pairs.join(sets.toDF("a", "set_of_a"), "a").join(sets.toDF("b", "set_of_b"), "b")
+            .where(common * 100 >= (F.col("fewer") + F.col("more") - common) * similarity).select("a", "b"))
+
+
+def near_components(texts: DataFrame, classes: DataFrame, similarity: int, words_each: int) -> DataFrame:
+    """(node, component_id) of all linked documents among `classes`, whose shingle sets are distinct.
+
+    Each round takes 32 times as many centres from every bucket that is still
+    open, so the rounds grow with the logarithm of the largest such bucket.
+    """
+    members = stored(bucket_members(classes), "members")
+    centres = stored(first_centres(members), "centres")
+    links, wanted = None, 1
+    while True:
+        pairs = stored(stars(members, centres, similarity), "pairs")
+        new = confirmed(texts, pairs, similarity, words_each)
+        components = connected_components(new if links is None else new.union(links))
+        members = stored(untried(members, centres, components), "members")
+        if members.isEmpty():
+            return components
+        links, wanted = components.select("node", "component_id"), wanted * 32
+        chosen = F.pmod(F.xxhash64("doc_id", "key"), F.ceil(F.col("rest") / wanted)) == 0
+        centres = members.where(F.col("loose") & chosen)
+
+
+def near_duplicates(docs: DataFrame, similarity: int = 80, words_each: int = 5, bands: int = 32, rows: int = 6,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
     Two documents are linked when their sets of distinct `words_each`-word
     shingles share at least `similarity` percent of their union; component_id is
     the smallest id reachable over links, and that document is kept.  Documents
-    with equal sets form one class, which is compared once.  Null, empty and blank
-    texts have no shingles and are linked with nothing.
+    with equal sets form one class, which is compared once.  Two documents at 80%
+    share none of the 32 buckets with a chance of 6e-5.  Null, empty and blank
+    texts have no shingles and are linked with nothing.  A row listed twice comes
+    back twice; an empty table gives no rows; a long text is read whole.
     """
     texts = documents_text(docs, id_col, text_col)
     sketches = stored(sketch(docs, words_each, bands, rows, id_col, text_col), "sketches")
     classes = stored(sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")), "classes")
-    pairs = stored(candidate_stars(classes).where(F.col("fewer") * 100 >= F.col("more") * similarity), "pairs")
-    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ends")
-    sets = stored(full_sets(texts.join(ends, "doc_id"), words_each), "sets")
-    common = F.size(F.array_intersect("set_of_a", "set_of_b"))
-    links = (pairs.join(sets.toDF("a", "set_of_a"), "a").join(sets.toDF("b", "set_of_b"), "b")
-             .where(common * 100 >= (F.col("fewer") + F.col("more") - common) * similarity).select("a", "b"))
-    found = connected_components(links).withColumnRenamed("node", "doc_id")
+    found = near_components(texts, classes, similarity, words_each).withColumnRenamed("node", "doc_id")
     named = stored(classes.drop("keys", "n_shingles").join(found, "doc_id", "left")
                    .select("set_a", "set_b", F.coalesce("component_id", "doc_id").alias("component_id")), "named")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))

@@ -48,7 +48,7 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies: 85% of five-word shingles in common."""
-    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), similarity=85)
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), similarity=85, bands=28, rows=7)
 
 
 KEEP_SCORE = 0.3

@@ -51,6 +51,21 @@ def test_near_copies_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_copies_in_crowded_buckets(spark):
+    """Versions of one text, made up so that most are too far apart for a link but share buckets."""
+    texts = []
+    for k in range(60):
+        w = prose(501, 120).split()
+        for j in range(3):
+            w[(j * 41 + k * 7) % 120] = f"own{k // 2}-{j}"
+        texts.append(" ".join(w + ["end"] * (k % 2)))
+    docs = frame(spark, texts)
+    want = near_groups(docs.collect(), 80)
+    assert len({root for _, root in want.values()}) > 5
+    got = near_duplicates(docs, bands=64, rows=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).where("doc_id < 0")
     assert exact_duplicates(none).count() == 0
