@@ -56,8 +56,8 @@ def with_distance(df: DataFrame) -> DataFrame:
     )
 
 
-def labelled_rows(txns: DataFrame) -> DataFrame:
-    """Typed labelled transactions whose label text is exactly '1' or '0'.
+def labelled_rows(txns: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed labelled transactions whose label text is exactly '1' or '0', and `extra` columns as they are.
 
     The label filter is a plain IN on the raw column, so it reaches the scan.
     """
@@ -69,18 +69,20 @@ def labelled_rows(txns: DataFrame) -> DataFrame:
         parse_degrees("merch_lat").alias("merch_lat"),
         parse_degrees("merch_long").alias("merch_long"),
         F.col("is_fraud").try_cast("int").alias("is_fraud"),
+        *extra,
     )
 
 
 def enrich_history(cardholders: DataFrame, txns: DataFrame, as_of: str = DEFAULT_AS_OF,
-                   **join_options) -> DataFrame:
+                   extra: tuple[str, ...] = (), **join_options) -> DataFrame:
     """Enriched labelled history: one row per labelled transaction and card listing.
 
     Unknown and NULL cards drop out, a card listed twice yields two rows, and
-    rows whose label is not exactly '1' or '0' reach no output.
+    rows whose label is not exactly '1' or '0' reach no output.  `extra` columns
+    of the transactions are kept as they are.
     """
-    joined = card_join(labelled_rows(txns), card_dimension(cardholders, as_of), **join_options)
-    return with_distance(joined).select(*HISTORY_COLUMNS)
+    joined = card_join(labelled_rows(txns, extra), card_dimension(cardholders, as_of), **join_options)
+    return with_distance(joined).select(*HISTORY_COLUMNS, *extra)
 
 
 def normalize_live(raw: DataFrame) -> DataFrame:

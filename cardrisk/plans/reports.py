@@ -98,6 +98,13 @@ def _band(value: Column, bounds, below=None):
     return label, low
 
 
+def band_labels() -> dict[str, Column]:
+    """The bands that a transaction falls into, by column name."""
+    return {"distance_band": _band(F.col("distance"), DISTANCE_BANDS_KM)[0],
+            "amount_band": _band(F.col("amt"), AMOUNT_BANDS, below="negative")[0],
+            "age_band": _band(F.col("age"), AGE_BANDS)[0]}
+
+
 def fraud_rate_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
     h = enriched_history(spark, data_dir)
     label, low = _band(F.col("distance"), DISTANCE_BANDS_KM)
@@ -252,6 +259,8 @@ _DIST_LABEL, _DIST_LOW = _band_sql("distance", DISTANCE_BANDS_KM)
 _AGE_LABEL, _AGE_LOW = _band_sql("age", AGE_BANDS)
 _AMT_LABEL, _ = _band_sql("amt", AMOUNT_BANDS, below="negative")
 
+BANDS_SQL = {"distance_band": _DIST_LABEL, "amount_band": _AMT_LABEL, "age_band": _AGE_LABEL}
+
 FRAUD_RATE_BY_DISTANCE_BAND_SQL = R.with_history(f"""
 SELECT band, low_km, transactions, fraud, {_RATE} FROM (
   SELECT {_DIST_LABEL} AS band, CAST({_DIST_LOW} AS DOUBLE) AS low_km, count(*) AS transactions, {_FRAUD}
