@@ -29,6 +29,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+PART = 1 << 13
+"""Texts that the tokenizer gets at a time."""
+
+
 class KnownPieces:
     """Ids of up to `most` pieces, found by the pieces' 64-bit hashes; when full it starts anew.
 
@@ -78,7 +82,7 @@ class TextEncoder:
     Ids are those of a plain call without added tokens, so the name of a special token in a text gives its id.
     """
 
-    def __init__(self, path: str, remember: int = 3_000_000, spans: bool = False):
+    def __init__(self, path: str, remember: int = 1_000_000, spans: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -86,8 +90,15 @@ class TextEncoder:
         self.spans = spans
         self.known = KnownPieces(remember, 3 if spans else 1)
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, and how many each has; with spans, rows of (id, first character, end)."""
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, and how many each has; with spans, rows of (id, first character, end).
+
+        The tokenizer's results take many times the memory of the ids, so a part of the texts is encoded at a time.
+        """
+        parts = [self._encode_part(texts.slice(at, PART).to_pylist()) for at in range(0, len(texts), PART)]
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _encode_part(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if not self.spans:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
@@ -107,7 +118,7 @@ class TextEncoder:
         start, size = self.known.find(hashes[order])
         new = np.flatnonzero(size < 0)
         if len(new):
-            ids, sizes = self._encode(distinct.take(pa.array(order[new])).cast(pa.large_string()).to_pylist())
+            ids, sizes = self._encode(distinct.take(pa.array(order[new])).cast(pa.large_string()))
             start[new], size[new] = self.known.add(hashes[order[new]], ids, sizes), sizes
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
@@ -148,4 +159,4 @@ class TextEncoder:
 @lru_cache(maxsize=1)
 def text_encoder(path: str, spans: bool = False) -> TextEncoder:
     """The encoder of this worker process, which later tasks find with all its known pieces."""
-    return TextEncoder(path, remember=1_000_000 if spans else 3_000_000, spans=spans)
+    return TextEncoder(path, remember=300_000 if spans else 1_000_000, spans=spans)
