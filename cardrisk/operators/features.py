@@ -152,6 +152,17 @@ def with_indices(encoding: Encoding, rows: DataFrame) -> DataFrame:
     return out
 
 
+def with_places(encoding: Encoding, rows: DataFrame) -> DataFrame:
+    """Adds `places`: the active slot of each one-hot block, -1 for unknown or NULL, then the numbers, NaN if missing."""
+    places, offset = [], 0
+    for c, width in zip(encoding.categorical, encoding.block_widths()):
+        index = F.col(f"{c}_index")
+        places.append(F.when(index < width, index + offset).otherwise(-1.0))
+        offset += width
+    places += [F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in encoding.numeric]
+    return with_indices(encoding, rows).withColumn("places", F.array(*places))
+
+
 def fit_encoding(train_rows: DataFrame | None, encoding: str = "mixed", categorical=None, numeric=None,
                  counts: DataFrame | None = None) -> Encoding:
     """Fit the vocabularies on the given (training-side) rows; `numeric` replaces the encoding's number columns.

@@ -1,4 +1,4 @@
-"""Random-forest fraud classifier: training, prediction, evaluation, storage."""
+"""Random-forest fraud classifiers: MLlib's for vectors of a fixed width, evaluation, and storage of both kinds."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.versions import latest_version, new_version, publish
 from .features import Encoding, load_encoding, save_encoding
+from .slot_forest import SlotForest
 
 # Default forest: 20 trees of depth at most 3, 700 bins, seed 5043.
 TREES = 20
@@ -64,7 +65,7 @@ def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction
     )
 
 
-def save_models(run_dir: str, encoding: Encoding, forest: RandomForestClassificationModel, **tables: DataFrame) -> str:
+def save_models(run_dir: str, encoding: Encoding, forest: SlotForest | RandomForestClassificationModel, **tables: DataFrame) -> str:
     """Save the encoding, the forest and any `tables` together, in place of what `run_dir` held; returns their folder.
 
     They are published once all are complete, so a save that fails leaves the earlier models in use.
@@ -74,13 +75,14 @@ def save_models(run_dir: str, encoding: Encoding, forest: RandomForestClassifica
     save_encoding(encoding, f"{version}/encoding")
     for name, table in tables.items():
         table.write.parquet(f"{version}/{name}")
-    forest.write().save(f"{version}/forest")
+    forest.save(f"{version}/forest")
     publish(spark, run_dir, version)
     return version
 
 
-def load_models(run_dir: str, spark: SparkSession | None = None) -> tuple[Encoding, RandomForestClassificationModel]:
-    """Load the encoding and forest of the last complete `save_models`."""
+def load_models(run_dir: str, spark: SparkSession | None = None,
+                kind: type = SlotForest) -> tuple[Encoding, SlotForest | RandomForestClassificationModel]:
+    """Load the encoding and the forest, of the given kind, of the last complete `save_models`."""
     spark = spark or SparkSession.active()
     root = latest_version(spark, run_dir)
-    return load_encoding(spark, f"{root}/encoding"), RandomForestClassificationModel.load(f"{root}/forest")
+    return load_encoding(spark, f"{root}/encoding"), kind.load(f"{root}/forest")

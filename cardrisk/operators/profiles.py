@@ -92,4 +92,4 @@ def save_compact(run_dir: str, model: CompactModel) -> None:
 
 def load_compact(run_dir: str, spark: SparkSession | None = None) -> CompactModel:
     spark = spark or SparkSession.active()
-    return CompactModel(spark.read.parquet(f"{latest_version(spark, run_dir)}/profiles"), *RF.load_models(run_dir, spark))
+    return CompactModel(spark.read.parquet(f"{latest_version(spark, run_dir)}/profiles"), *RF.load_models(run_dir, spark, RandomForestClassificationModel))

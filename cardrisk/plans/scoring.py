@@ -8,7 +8,6 @@ and categories encode as all zeros, so scoring never fails on new values.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,21 +17,21 @@ from ..operators import features as FE
 from ..operators import forest as RF
 from ..operators.enrich import card_dimension, enrich_history, enrich_live
 from ..operators.joins import card_join
+from ..operators.slot_forest import SlotForest, predict
 from ..sources import tables
 from ..sources.runs import checkpoint_root, new_run_dir
 from ..sources.schemas import LIVE_COLUMNS, PREDICTION_COLUMNS
 from .training import labelled_rows, train_models
 
 
-def apply_models(enriched: DataFrame, encoding: FE.Encoding, forest: RandomForestClassificationModel) -> DataFrame:
+def apply_models(enriched: DataFrame, encoding: FE.Encoding, forest: SlotForest) -> DataFrame:
     """Adds is_fraud: the predicted class as 1.0/0.0, NULL without numeric features."""
-    encoded = FE.encode(encoding, enriched)
-    scored = forest.transform(encoded)
+    scored = predict(forest, FE.with_places(encoding, enriched))
     return scored.withColumn("is_fraud", F.when(FE.has_numbers(), F.col("prediction")))
 
 
 def score(cardholders: DataFrame, live: DataFrame, encoding: FE.Encoding,
-          forest: RandomForestClassificationModel, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+          forest: SlotForest, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The predictions table for raw live transactions."""
     return apply_models(enrich_live(cardholders, live, as_of), encoding, forest).select(*PREDICTION_COLUMNS)
 

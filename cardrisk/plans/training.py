@@ -22,9 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +30,7 @@ from .. import DEFAULT_AS_OF
 from ..functions.hashing import SAMPLE_SALT
 from ..operators import features as FE
 from ..operators import forest as RF
+from ..operators import slot_forest as SF
 from ..operators.daily_counts import refresh_counts
 from ..operators.joins import card_join
 from ..operators.sampling import NONFRAUD_RATE, rebalance, sample_rows, with_fold, with_side
@@ -54,7 +53,7 @@ class Settings:
 @dataclass
 class Trained:
     encoding: FE.Encoding
-    forest: RandomForestClassificationModel
+    forest: SF.SlotForest
     settings: Settings
     fitted_rows: int
 
@@ -64,22 +63,34 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_side(to_training_layout(enriched_history(spark, data_dir)))
 
 
-def fit_forest(encoding: FE.Encoding, train_side: DataFrame, settings: Settings) -> Trained:
-    """Rebalance the training side, encode it and fit the forest.
+@dataclass
+class FittingRows:
+    """Rebalanced rows in the places of an encoding, ready for one or more forests."""
+    encoding: FE.Encoding
+    rows: DataFrame
+    points: list
+    count: int
 
-    The learner draws its samples by a row's place, so the rows, a small part of the
-    history, are put in a fixed order: the same rows give the same forest, however
-    the files they come from are laid out.
-    """
-    rows = FE.encode(encoding, rebalance(train_side.where(FE.has_numbers()), settings.rate))
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    encoded = (rows.repartition(parts, "trans_num").sortWithinPartitions("trans_num", *FE.FEATURES, "label")
-               .select("features", "label"))
-    checkpoint_root(encoded.sparkSession)
-    encoded = encoded.checkpoint()
-    forest = RF.train_forest(encoded, settings.trees, settings.depth, settings.bins, settings.seed,
-                             binary=sum(encoding.block_widths()), width=encoding.vector_width())
-    return Trained(encoding, forest, settings, encoded.count())
+
+def fitting_rows(encoding: FE.Encoding, train_side: DataFrame, settings: Settings) -> FittingRows:
+    """Rebalance the training side, encode and store it, and find the split points of its numbers."""
+    checkpoint_root(train_side.sparkSession)
+    parts = int(train_side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = SF.numbered_draws(rebalance(train_side.where(FE.has_numbers()), settings.rate), ("trans_num", *FE.FEATURES, "label"), parts)
+    rows = FE.with_places(encoding, drawn).select("places", "label", "draw").checkpoint()
+    points = SF.split_points(rows, len(encoding.categorical), len(encoding.categorical + encoding.numeric), settings.bins)
+    return FittingRows(encoding, rows, points, rows.count())
+
+
+def grow(fitting: FittingRows, settings: Settings) -> Trained:
+    """Fit the forest on stored rows."""
+    forest = SF.fit(fitting.rows, fitting.encoding, fitting.points, settings.trees, settings.depth, settings.seed)
+    return Trained(fitting.encoding, forest, settings, fitting.count)
+
+
+def fit_forest(encoding: FE.Encoding, train_side: DataFrame, settings: Settings) -> Trained:
+    """Rebalance the training side, encode it and fit the forest."""
+    return grow(fitting_rows(encoding, train_side, settings), settings)
 
 
 def fit(train_side: DataFrame, settings: Settings | None = None, counts: DataFrame | None = None) -> Trained:
@@ -91,8 +102,7 @@ def fit(train_side: DataFrame, settings: Settings | None = None, counts: DataFra
 
 def score_rows(models: Trained, rows: DataFrame) -> DataFrame:
     """Rows with distance, amount and age, plus probability and prediction."""
-    encoded = FE.encode(models.encoding, rows.where(FE.has_numbers()))
-    return RF.predict(models.forest, encoded)
+    return SF.predict(models.forest, FE.with_places(models.encoding, rows.where(FE.has_numbers())))
 
 
 def held_out(models: Trained, test_side: DataFrame) -> DataFrame:
@@ -303,11 +313,11 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding, forest = RF.load_models(run_dir, other)
     _, test_side = _sides(other, data_dir)
     rows = test_side.where(FE.has_numbers())
-    first = RF.predict(models.forest, FE.encode(models.encoding, rows)).select(
+    first = SF.predict(models.forest, FE.with_places(models.encoding, rows)).select(
         "trans_num", "cc_num", "category", "merchant", "distance", "amt", "age",
         F.col("fraud_probability").alias("probability_before"),
         F.col("prediction").alias("prediction_before"))
-    second = RF.predict(forest, FE.encode(encoding, first))
+    second = SF.predict(forest, FE.with_places(encoding, first))
     return second.select("trans_num", "probability_before",
                          F.col("fraud_probability").alias("probability_after"),
                          "prediction_before", F.col("prediction").alias("prediction_after"))
@@ -379,24 +389,10 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impurity importance of each input feature, summed over its vector slots.
-
-    Only slots the trees split on are non-zero, so the sums walk the sparse
-    importance vector instead of a dense array as wide as the vocabularies.
-    """
+    """Impurity importance of each input feature, summed over its slots."""
     models, _ = train_models(spark, data_dir)
-    importances = models.forest.featureImportances
-    if not hasattr(importances, "indices"):
-        importances = SparseVector(len(importances), {i: v for i, v in enumerate(importances) if v})
-    enc = models.encoding
-    sizes = enc.block_widths() + [1] * len(enc.numeric)
-    starts = [sum(sizes[:i]) for i in range(len(sizes))]
-    sums = [0.0] * len(sizes)
-    for slot, value in zip(importances.indices, importances.values):
-        block = max(i for i, start in enumerate(starts) if start <= slot)
-        sums[block] += float(value)
-    total = sum(sums)
-    rows = [(name, s / total if total > 0 else 0.0) for name, s in zip(enc.categorical + enc.numeric, sums)]
+    names = models.encoding.categorical + models.encoding.numeric
+    rows = [(name, float(share)) for name, share in zip(names, models.forest.importances(len(names)))]
     return _spark_rows(spark, rows, "feature string, importance double")
 
 
@@ -447,11 +443,11 @@ def forest_grid_search(spark: SparkSession, data_dir: str, trees=(10, 20, 50), d
 
 
 def _grid(spark, train_side, test_side, trees, depths) -> DataFrame:
-    encoding = FE.fit_encoding(train_side)
+    fitting = fitting_rows(FE.fit_encoding(train_side), train_side, Settings())
 
     def one(setting) -> DataFrame:
         t, d = setting
-        models = fit_forest(encoding, train_side, Settings(trees=t, depth=d))
+        models = grow(fitting, Settings(trees=t, depth=d))
         predictions = held_out(models, test_side)
         totals = predictions.agg(F.count(F.lit(1)).alias("n"),
                                  F.count(F.when(F.col("label") == 1, 1)).alias("positives")).first()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import DEFAULT_AS_OF
 from ..operators.features import Encoding
+from ..operators.slot_forest import SlotForest
 from ..plans.dashboard import summarize_predictions
 from ..plans.scoring import score
 from ..sources.schemas import LIVE_COLUMNS, PREDICTION_COLUMNS
@@ -17,7 +17,7 @@ from .ingest import batch_folder, read_batched_table
 
 
 def score_stream(records: DataFrame, cardholders: DataFrame, encoding: Encoding,
-                 forest: RandomForestClassificationModel, table: str, checkpoint: str,
+                 forest: SlotForest, table: str, checkpoint: str,
                  as_of: str = DEFAULT_AS_OF, available_now: bool = True) -> StreamingQuery:
     """Score each new feed record once, into one folder of `table` for each micro-batch.
 
