@@ -18,13 +18,14 @@ vocabulary, or NULL, gets index n of a block of width n, which one-hot
 encoding drops, so unknown values are all zeros and scoring never fails on a
 new card or merchant.  `encoding="mixed"` keeps distance, amount and age
 numeric; `encoding="categorical"` one-hot encodes them too, as text values.
-Vectors stay sparse: at most one slot per block is set.
+Vectors are sparse unless asked for otherwise: at most one slot per block is set.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -139,6 +140,17 @@ def _vector(encoding: Encoding) -> Column:
     return F.from_json(F.to_json(F.struct(fields.alias("features"))), _VECTOR)["features"]
 
 
+def _dense_vector(encoding: Encoding) -> Column:
+    """The same vector with every slot listed, which is cheaper to build if there are few."""
+    blocks = []
+    for c, width in zip(encoding.categorical, encoding.block_widths()):
+        index = F.col(f"{c}_index").cast("int")
+        zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+        blocks.append(F.slice(F.concat(zeros(index), F.array(F.lit(1.0)), zeros(width - index)), 1, width))
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in encoding.numeric]
+    return array_to_vector(F.concat(*blocks, F.array(*numbers).cast("array<double>")))
+
+
 def with_indices(encoding: Encoding, rows: DataFrame) -> DataFrame:
     """Adds `<column>_index` (double; width n for unknown or NULL) for each categorical column."""
     out = rows
@@ -177,9 +189,9 @@ def fit_encoding(train_rows: DataFrame | None, encoding: str = "mixed", categori
     return Encoding(encoding, vocab, {c: int(widths.get(c, 0)) for c in categorical}, tuple(categorical), tuple(numeric))
 
 
-def encode(encoding: Encoding, rows: DataFrame) -> DataFrame:
-    """Adds `features`: one-hot blocks then the numeric columns as doubles."""
-    return with_indices(encoding, rows).withColumn("features", _vector(encoding))
+def encode(encoding: Encoding, rows: DataFrame, dense: bool = False) -> DataFrame:
+    """Adds `features`: one-hot blocks then the numeric columns as doubles; `dense` suits encodings of few slots."""
+    return with_indices(encoding, rows).withColumn("features", _dense_vector(encoding) if dense else _vector(encoding))
 
 
 def save_encoding(encoding: Encoding, path: str) -> None:

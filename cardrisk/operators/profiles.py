@@ -75,14 +75,14 @@ def fit_compact(train_side: DataFrame, trees: int = 60, depth: int = 5, bins: in
     profiles = fit_profiles(folded).checkpoint()
     encoding = FE.fit_encoding(train_side, categorical=("category",), numeric=COLUMNS)
     rows = with_profiles(profiles, rebalance(folded.where(FE.has_numbers())), "fold")
-    rows = FE.encode(encoding, rows).select("features", "label").checkpoint()
+    rows = FE.encode(encoding, rows, dense=True).select("features", "label").checkpoint()
     forest = RF.train_forest(rows, trees, depth, bins, seed, binary=sum(encoding.block_widths()), width=encoding.vector_width())
     return CompactModel(profiles, encoding, forest)
 
 
 def predict_compact(model: CompactModel, rows: DataFrame) -> DataFrame:
     """Adds fraud_probability and prediction to rows with distance, amount and age."""
-    return RF.predict(model.forest, FE.encode(model.encoding, with_profiles(model.profiles, rows.where(FE.has_numbers()))))
+    return RF.predict(model.forest, FE.encode(model.encoding, with_profiles(model.profiles, rows.where(FE.has_numbers())), dense=True))
 
 
 def save_compact(run_dir: str, model: CompactModel) -> None:

@@ -97,6 +97,13 @@ def test_a_new_day_is_counted_alone(spark, tmp_path):
     assert refresh_counts(made_up_history(spark, days).where("false"), store, columns).count() == 0
 
 
+def test_dense_vectors_equal_sparse_ones(spark):
+    rows = spark.createDataFrame([("a", 1.5), ("b", None), ("new", 0.0), (None, 2.0)], "category string, amt double")
+    encoding = FE.fit_encoding(rows.where("category <> 'new'"), categorical=("category",), numeric=("amt",))
+    vectors = [[str(r["features"].toArray()) for r in FE.encode(encoding, rows, dense=d).collect()] for d in (False, True)]
+    assert vectors[0] == vectors[1] == ["[1.  0.  1.5]", "[ 0.  1. nan]", "[0. 0. 0.]", "[0. 0. 2.]"]
+
+
 def test_schema_of_vectors_does_not_grow_with_cards(spark):
     sizes = []
     for n in (1_000, 100_000):
