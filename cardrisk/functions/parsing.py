@@ -46,38 +46,22 @@ def parse_amount(c: str | Column) -> Column:
     return F.when(t.rlike(AMOUNT), t.try_cast(AMOUNT_TYPE))
 
 
-def _make_ts(y, mo, d, h, mi, s) -> Column:
-    sec = s.try_cast("int")
-    ts = F.try_make_timestamp_ntz(y.try_cast("int"), mo.try_cast("int"), d.try_cast("int"),
-                                  h.try_cast("int"), mi.try_cast("int"), sec)
-    # make_timestamp treats second 60 as the next minute; a clock never shows it.
-    return F.when(sec < 60, ts)
-
-
 def event_time(trans_date: str | Column, trans_time: str | Column) -> Column:
     """Timestamp of the date before the first 'T' of trans_date plus trans_time.
 
     Any offset after the 'T' is discarded, never applied.  A missing or
     malformed part gives NULL; nothing is taken from today.
     """
-    day = F.substring_index(_col(trans_date), "T", 1)
-    clock = _col(trans_time)
-    ok = day.rlike(ISO_DATE) & clock.rlike(TIME_OF_DAY)
-    ts = _make_ts(
-        F.substring(day, 1, 4), F.substring(day, 6, 2), F.substring(day, 9, 2),
-        F.substring(clock, 1, 2), F.substring(clock, 4, 2), F.substring(clock, 7, 2),
-    )
-    return F.when(ok, ts)
-
-
-def local_datetime(c: str | Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' (or with 'T') as timestamp_ntz; anything else NULL."""
-    t = _col(c)
+    return local_datetime(F.concat(F.substring_index(_col(trans_date), "T", 1), F.lit(" "), _col(trans_time)), " ")
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, LOCAL_DATETIME, i)
 
-    return F.when(t.rlike(LOCAL_DATETIME), _make_ts(part(1), part(2), part(3), part(4), part(5), part(6)))
+def local_datetime(c: str | Column, between: str = " T") -> Column:
+    """'yyyy-MM-dd HH:mm:ss' (or with 'T') as timestamp_ntz; anything else NULL.
+
+    `between` lists the characters allowed between date and time.
+    """
+    t = _col(c)
+    return F.when(t.rlike(LOCAL_DATETIME.replace("[ T]", f"[{between}]")), t.try_cast("timestamp_ntz"))
 
 
 def leading_date(c: str | Column) -> Column:
@@ -96,11 +80,9 @@ def _iso_parts(c: Column):
     def part(i: int) -> Column:
         return F.regexp_extract(c, ISO_TIMESTAMP, i)
 
-    has_time = part(4) != ""
-    hh = F.when(has_time, part(5)).otherwise(F.lit("0"))
-    mi = F.when(has_time, part(6)).otherwise(F.lit("0"))
-    ss = F.when(has_time, part(7)).otherwise(F.lit("0"))
-    local = F.when(c.rlike(ISO_TIMESTAMP), _make_ts(part(1), part(2), part(3), hh, mi, ss))
+    clock = F.when(F.length(c) > 10, F.substring(c, 12, 8)).otherwise(F.lit("00:00:00"))
+    text = F.concat(F.substring(c, 1, 10), F.lit(" "), clock)
+    local = F.when(c.rlike(ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
     sign = F.when(part(10) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = F.when(
         part(10) != "", sign * (part(11).try_cast("int") * 60 + part(12).try_cast("int"))

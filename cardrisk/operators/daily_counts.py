@@ -34,18 +34,21 @@ def refresh_counts(rows: DataFrame, store: str, columns, time_col: str = "trans_
     Rows without a time are a day of their own.  The driver holds one checksum for each day.
     """
     spark = rows.sparkSession
-    dated = rows.withColumn("day", F.coalesce(F.date_format(time_col, "yyyy-MM-dd"), F.lit(NO_DAY)))
-    code = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
-    marks = {r["day"]: f"{r['n']} {r['code']}" for r in dated.groupBy("day").agg(F.count(F.lit(1)).alias("n"), code.alias("code")).collect()}
+    dated = rows.withColumn("day", F.col(time_col).cast("date"))  # named as text once days are grouped
+    name = F.coalesce(F.col("day").cast("string"), F.lit(NO_DAY)).alias("day")
+    code = F.xxhash64(*columns)
+    halves = F.sum(F.shiftright(code, 32)).alias("high"), F.sum(code.bitwiseAND(F.lit(2**32 - 1))).alias("low")
+    sums = dated.groupBy("day").agg(F.count(F.lit(1)).alias("n"), *halves).select(name, "n", "high", "low").collect()
+    marks = {r["day"]: f"{r['n']} {r['high']} {r['low']}" for r in sums}
     known = _known(spark, store)
     changed = sorted(d for d, mark in marks.items() if known.get(d) != mark)
     if changed:
-        some = dated.where(F.col("day").isin(changed))
+        some = dated if len(changed) == len(marks) else dated.where(name.isin(changed))
         if NO_DAY not in changed:  # lets the scan skip row groups of other days
             some = some.where((F.col(time_col) >= F.lit(changed[0]).cast("date"))
                               & (F.col(time_col) < F.date_add(F.lit(changed[-1]).cast("date"), 1)))
         marked = spark.createDataFrame([(MARK, marks[d], 0, d) for d in changed], SCHEMA)
-        counts = value_counts(some, columns, by=("day",)).unionByName(marked).select("column_name", "value", "count", "day")
+        counts = value_counts(some, columns, by=("day",)).select("column_name", "value", "count", name).unionByName(marked)
         (counts.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(store))
     if not marks:

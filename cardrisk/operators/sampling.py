@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.hashing import FOLD_SALT, SAMPLE_SALT, SPLIT_SALT, unit_hash
+from ..functions.hashing import FOLD_SALT, SAMPLE_SALT, SPLIT_SALT, hash_below, unit_hash
 
 NONFRAUD_RATE = 0.0395
 TRAIN_FRACTION = 0.7
@@ -19,27 +19,26 @@ TRAIN_FRACTION = 0.7
 
 def sample_rows(df: DataFrame, fraction: float, key: str = "trans_num", salt: str = SAMPLE_SALT) -> DataFrame:
     """Rows whose key hashes below `fraction`; NULL keys are never kept."""
-    return df.where(unit_hash(key, salt) < fraction)
+    return df.where(hash_below(key, salt, fraction))
 
 
 def rebalance(df: DataFrame, fraction: float = NONFRAUD_RATE, label: str = "label",
               key: str = "trans_num", salt: str = SAMPLE_SALT) -> DataFrame:
     """Every label-1 row plus the label-0 rows that `sample_rows` keeps."""
-    return df.where((F.col(label) == 1) | ((F.col(label) == 0) & (unit_hash(key, salt) < fraction)))
+    return df.where((F.col(label) == 1) | ((F.col(label) == 0) & hash_below(key, salt, fraction)))
 
 
 def with_side(df: DataFrame, train_fraction: float = TRAIN_FRACTION, key: str = "trans_num",
               salt: str = SPLIT_SALT) -> DataFrame:
     """Adds side = 'train' or 'test'; NULL keys go to the test side."""
-    h = unit_hash(key, salt)
-    return df.withColumn("side", F.when(h < train_fraction, F.lit("train")).otherwise(F.lit("test")))
+    return df.withColumn("side", F.when(hash_below(key, salt, train_fraction), F.lit("train")).otherwise(F.lit("test")))
 
 
 def split_rows(df: DataFrame, train_fraction: float = TRAIN_FRACTION, key: str = "trans_num",
                salt: str = SPLIT_SALT) -> tuple[DataFrame, DataFrame]:
     """(train, test): disjoint and complete."""
-    h = unit_hash(key, salt)
-    return df.where(h < train_fraction), df.where(~(h < train_fraction) | h.isNull())
+    train = hash_below(key, salt, train_fraction)
+    return df.where(train), df.where(~F.coalesce(train, F.lit(False)))
 
 
 def with_fold(df: DataFrame, folds: int = 3, key: str = "trans_num", salt: str = FOLD_SALT) -> DataFrame:

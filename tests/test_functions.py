@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.functions.geo import haversine_km, register_distance
-from cardrisk.functions.hashing import unit_hash
+from cardrisk.functions.hashing import hash_below, unit_hash
 from cardrisk.functions.parsing import (
     age_in_years, event_time, iso_local_text, iso_utc_text, local_datetime, parse_amount, parse_degrees,
 )
@@ -85,6 +85,19 @@ def test_hash_is_md5_prefix_over_two_to_the_32(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("share", [-1.0, 0.0, 0.0395, 0.5, 0.7, 1.0, 1.5])
+def test_hash_below_a_share_needs_no_number(spark, share):
+    keys = spark.range(3000).selectExpr("if(id % 100 = 0, null, cast(id as string)) as k")
+    assert keys.where(~hash_below("k", "split:", share).eqNullSafe(unit_hash("k", "split:") < share)).count() == 0
+
+
+def test_a_date_and_clock_must_fill_their_own_columns(spark):
+    rows = [("2024-01-01", "10:00:00"), ("2024-01-01 10:00:00", ""), ("2024-01-01", "24:00:00"), ("2024-01-01", "10:00:60"),
+            ("2024-01-01", "T10:00:00"), ("", "2024-01-01 10:00:00")]
+    df = spark.createDataFrame(rows, "d string, t string")
+    assert [r[0] for r in df.select(event_time("d", "t")).collect()] == [datetime.datetime(2024, 1, 1, 10)] + [None] * 5
+
+
 def test_split_is_disjoint_complete_and_partition_independent(spark, small_dir):
     rows = enriched_history(spark, small_dir).select("trans_num")
     train, test = split_rows(rows)
