@@ -105,14 +105,23 @@ def score_rows(models: Trained, rows: DataFrame) -> DataFrame:
     return SF.predict(models.forest, FE.with_places(models.encoding, rows.where(FE.has_numbers())))
 
 
-def held_out(models: Trained, test_side: DataFrame) -> DataFrame:
-    """Test predictions (trans_num, label, probability, prediction), checkpointed."""
-    p = score_rows(models, test_side).select(
-        "trans_num", "label", F.col("fraud_probability").alias("probability"), "prediction")
+def placed(encoding: FE.Encoding, rows: DataFrame) -> DataFrame:
+    """Rows with distance, amount and age in the places of an encoding: trans_num, label and places."""
+    return FE.with_places(encoding, rows.where(FE.has_numbers())).select("trans_num", "label", "places")
+
+
+def predicted(forest: SF.SlotForest, rows: DataFrame) -> DataFrame:
+    """Predictions (trans_num, label, probability, prediction) for `placed` rows, checkpointed."""
+    p = SF.predict(forest, rows).select("trans_num", "label", F.col("fraud_probability").alias("probability"), "prediction")
     checkpoint_root(p.sparkSession)
     return p.checkpoint()
 
 
+def held_out(models: Trained, test_side: DataFrame) -> DataFrame:
+    """Test predictions (trans_num, label, probability, prediction), checkpointed."""
+    return predicted(models.forest, placed(models.encoding, test_side))
+
+
 def _sides(spark, data_dir):
     rows = labelled_rows(spark, data_dir)
     return rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
@@ -444,11 +453,11 @@ def forest_grid_search(spark: SparkSession, data_dir: str, trees=(10, 20, 50), d
 
 def _grid(spark, train_side, test_side, trees, depths) -> DataFrame:
     fitting = fitting_rows(FE.fit_encoding(train_side), train_side, Settings())
+    test_rows = placed(fitting.encoding, test_side).checkpoint()  # encoded once for all forests
 
     def one(setting) -> DataFrame:
         t, d = setting
-        models = grow(fitting, Settings(trees=t, depth=d))
-        predictions = held_out(models, test_side)
+        predictions = predicted(grow(fitting, Settings(trees=t, depth=d)).forest, test_rows)
         totals = predictions.agg(F.count(F.lit(1)).alias("n"),
                                  F.count(F.when(F.col("label") == 1, 1)).alias("positives")).first()
         has_both = 0 < totals["positives"] < totals["n"]
@@ -457,7 +466,8 @@ def _grid(spark, train_side, test_side, trees, depths) -> DataFrame:
             F.lit(t).cast("int").alias("trees"), F.lit(d).cast("int").alias("depth"), "n", "accuracy",
             "recall", F.lit(roc).cast("double").alias("auc_roc")).checkpoint()
 
-    return _each(spark, one, [(t, d) for t in trees for d in depths])
+    settings = [(t, d) for t in trees for d in depths]
+    return _each(spark, one, settings, len(settings))  # they share the stored rows, so all can grow at once
 
 
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:

@@ -1,7 +1,9 @@
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.operators import features as FE
 from cardrisk.plans import scoring, training
 
 
@@ -14,6 +16,20 @@ def test_grid_search_laws(spark, small_dir):
     assert same.accuracy == base.accuracy
 
 
+@pytest.fixture
+def encoded(monkeypatch):
+    """A list that grows by one whenever rows are encoded."""
+    calls, encode = [], FE.with_places
+    monkeypatch.setattr(FE, "with_places", lambda *a: calls.append(1) or encode(*a))
+    return calls
+
+
+def test_grid_search_encodes_test_rows_once(spark, small_dir, encoded):
+    sides = training._written_sides(spark, small_dir)
+    assert training._grid(spark, *sides, (2, 3), (1, 2)).count() == 4
+    assert len(encoded) == 2  # training rows and test rows
+
+
 def test_cross_validation_folds(spark, small_dir):
     rows = training.cross_validate(spark, small_dir).collect()
     assert [r.fold for r in rows] == [0, 1, 2]
