@@ -521,10 +521,11 @@ def rebalance_sweep(spark: SparkSession, data_dir: str, rates=SWEEP_RATES) -> Da
 
 def _sweep(spark, train_side, test_side, rates) -> DataFrame:
     encoding = FE.fit_encoding(train_side)
+    test_rows = placed(encoding, test_side).checkpoint()  # encoded once for all forests
 
     def one(rate: float) -> DataFrame:
         models = fit_forest(encoding, train_side, Settings(rate=rate))
-        predictions = held_out(models, test_side)
+        predictions = predicted(models.forest, test_rows)
         return _recall(predictions).select(
             F.lit(rate).cast("double").alias("rate"),
             F.lit(models.fitted_rows).cast("bigint").alias("training_rows"),

@@ -49,6 +49,12 @@ def test_rebalance_sweep_grows_with_rate(spark, small_dir):
     assert sizes == sorted(sizes) and len({r.n for r in rows}) == 1
 
 
+def test_rebalance_sweep_encodes_test_rows_once(spark, small_dir, encoded):
+    sides = training._written_sides(spark, small_dir)
+    assert training._sweep(spark, *sides, (0.01, 0.1)).count() == 2
+    assert len(encoded) == 3  # the rows of each rate and the test rows
+
+
 def test_encoding_compare_widths(spark, small_dir):
     rows = {r.encoding: r for r in training.encoding_compare(spark, small_dir).collect()}
     assert rows["mixed"].n == rows["categorical"].n
