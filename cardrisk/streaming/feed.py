@@ -44,7 +44,9 @@ def decode_feed(records: DataFrame, payload: T.StructType = PAYLOAD_SCHEMA) -> D
     # A parser stops after the first value; only one complete value stands both before another member and alone in a list.
     before = F.from_json(F.concat(F.lit('{"v":'), value, F.lit(',"end":1}')), "end string", STRICT)["end"]
     listed = lambda text, kind: F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), STRICT)
-    out = out.withColumn("_objects", F.when(before.isNotNull(), listed(_quoted_numbers(value), payload)))
+    objects = F.when(before.isNotNull(), listed(_quoted_numbers(value), payload))
+    # A generated column is read as it is; a filter on a projected one would parse each value again.
+    out = out.select("*", F.explode_outer(F.array(objects)).alias("_objects"))
     found = F.get("_objects", F.lit(0))
     status = (F.when(value.isNull(), F.lit("null_value"))
               .when((F.size("_objects") == 1) & found.isNotNull(), F.lit(OK))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cardrisk.plans import streams
 from cardrisk.sources.schemas import LIVE_COLUMNS
 from cardrisk.streaming import dedup, ingest, monitor
-from cardrisk.streaming.feed import INGESTED_COLUMNS, decode_feed
+from cardrisk.streaming.feed import INGESTED_COLUMNS, decode_feed, decoded_rows
 
 
 def _run(q):
@@ -54,6 +54,11 @@ def test_decode_agrees_with_python(feed):
                 assert getattr(r, c) == (None if want is None else str(want))
 
 
+def test_each_value_is_parsed_once(feed):
+    plan = decoded_rows(decode_feed(feed))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType(StructType(") == 1
+
+
 def test_ingest_over_batches_and_restart(spark, feed, staged, tmp_path):
     root, _ = staged
     out, check = str(tmp_path / "live"), str(tmp_path / "check")
