@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
@@ -470,15 +470,33 @@ def _grid(spark, train_side, test_side, trees, depths) -> DataFrame:
     return _each(spark, one, settings, len(settings))  # they share the stored rows, so all can grow at once
 
 
+@dataclass
+class SharedRows:
+    """What the fits on different parts of one history share: value counts of each part and the rebalanced rows."""
+    counts: DataFrame
+    sample: DataFrame
+
+    def fit(self, chosen: Column) -> Trained:
+        """As `fit` on the rows of the `chosen` parts."""
+        counts = self.counts.where(chosen).groupBy("column_name", "value").agg(F.sum("count").alias("count"))
+        return fit(self.sample.where(chosen), counts=counts)
+
+
+def shared_rows(rows: DataFrame, part: str) -> SharedRows:
+    """Count values once for each value of the column `part` and store the rebalanced rows once."""
+    return SharedRows(_written(FE.value_counts(rows, by=(part,))), _written(rebalance(rows.where(FE.has_numbers()))))
+
+
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     rows = _written(with_fold(to_training_layout(enriched_history(spark, data_dir)), folds))
     return _cross_validate(spark, rows, folds)
 
 
 def _cross_validate(spark, rows, folds) -> DataFrame:
+    shared = shared_rows(rows, "fold")
 
     def one(k: int) -> DataFrame:
-        models = fit(rows.where(F.col("fold") != k))
+        models = shared.fit(F.col("fold") != k)
         predictions = held_out(models, rows.where(F.col("fold") == k))
         return _recall(predictions).select(F.lit(k).cast("int").alias("fold"), "n", "positives",
                                            "accuracy", "recall").checkpoint()
