@@ -21,7 +21,8 @@ from ..operators.slot_forest import SlotForest, predict
 from ..sources import tables
 from ..sources.runs import checkpoint_root, new_run_dir
 from ..sources.schemas import LIVE_COLUMNS, PREDICTION_COLUMNS
-from .training import labelled_rows, train_models
+from .ingest import read_labelled_tables, stored_tables
+from .training import ingested, labelled_rows, train_models, train_stored
 
 
 def apply_models(enriched: DataFrame, encoding: FE.Encoding, forest: SlotForest) -> DataFrame:
@@ -52,9 +53,13 @@ def score_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) ->
 
 def rescore_history(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Saved models applied to the whole labelled history: fraud caught per category."""
-    run_dir = run_dir or train_models(spark, data_dir)[1]
+    if run_dir:
+        history = enrich_history(tables.cardholders(spark, data_dir), tables.card_txns(spark, data_dir))
+    else:
+        tables_dir, run_dir = ingested(spark, data_dir), new_run_dir(spark, "model")
+        train_stored(spark, tables_dir, run_dir)
+        history = read_labelled_tables(spark, stored_tables(spark, tables_dir))
     encoding, forest = RF.load_models(run_dir)
-    history = enrich_history(tables.cardholders(spark, data_dir), tables.card_txns(spark, data_dir))
     scored = apply_models(history.withColumnRenamed("is_fraud", "label"), encoding, forest)
     fraud, predicted = F.col("label") == 1, F.col("is_fraud")
     return (scored.groupBy("category").agg(
