@@ -316,11 +316,12 @@ def evaluate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions before and after a save and a reload in a new session."""
-    models, run_dir = train_models(spark, data_dir)
+    tables_dir, run_dir = ingested(spark, data_dir), new_run_dir(spark, "model")
+    models, _ = train_stored(spark, tables_dir, run_dir)
     RF.save_models(run_dir, models.encoding, models.forest)
     other = spark.newSession()
     encoding, forest = RF.load_models(run_dir, other)
-    _, test_side = _sides(other, data_dir)
+    _, test_side = stored_sides(other, tables_dir)
     rows = test_side.where(FE.has_numbers())
     first = SF.predict(models.forest, FE.with_places(models.encoding, rows)).select(
         "trans_num", "cc_num", "category", "merchant", "distance", "amt", "age",

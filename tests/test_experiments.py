@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators import features as FE
 from cardrisk.plans import scoring, training
+from cardrisk.sources import tables
 
 
 def test_grid_search_laws(spark, small_dir):
@@ -61,6 +62,14 @@ def test_encoding_compare_widths(spark, small_dir):
     assert rows["categorical"].width > rows["mixed"].width
 
 
+@pytest.mark.parametrize("query", [scoring.rescore_history, training.model_save_load])
+def test_history_is_typed_and_joined_once(spark, small_dir, monkeypatch, query):
+    read, card_txns = [], tables.card_txns
+    monkeypatch.setattr(tables, "card_txns", lambda *a: read.append(1) or card_txns(*a))
+    assert query(spark, small_dir).count() > 0
+    assert len(read) == 1
+
+
 def test_rescore_history_laws(spark, small_dir):
     rows = scoring.rescore_history(spark, small_dir)
     bad = rows.where((F.col("caught") > F.col("flagged")) | (F.col("flagged") > F.col("scored"))
