@@ -20,6 +20,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -516,11 +518,14 @@ def rolling_backtest(spark: SparkSession, data_dir: str, cutoffs=BACKTEST_CUTOFF
 
 
 def _backtest(spark, rows, cutoffs) -> DataFrame:
+    ordered = sorted(cutoffs)
+    passed = reduce(add, [(F.col("trans_time") >= F.lit(c).cast("timestamp_ntz")).cast("int") for c in ordered])
+    shared = shared_rows(rows.withColumn("passed", passed).where(F.col("passed") < len(ordered)), "passed")
 
     def one(cutoff: str) -> DataFrame:
         start = F.lit(cutoff).cast("timestamp_ntz")
         end = (F.lit(cutoff).cast("date") + F.expr("INTERVAL 7 DAYS")).cast("timestamp_ntz")
-        models = fit(rows.where(F.col("trans_time") < start))
+        models = shared.fit(F.col("passed") <= ordered.index(cutoff))
         week = rows.where((F.col("trans_time") >= start) & (F.col("trans_time") < end))
         predictions = held_out(models, week)
         return _recall(predictions).select(

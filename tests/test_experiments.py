@@ -37,6 +37,34 @@ def test_cross_validation_folds(spark, small_dir):
     assert all(0 <= r.accuracy <= 1 and r.positives <= r.n for r in rows)
 
 
+@pytest.fixture
+def counted(monkeypatch):
+    """A list that grows by one whenever the values of rows are counted."""
+    calls, count = [], FE.value_counts
+    monkeypatch.setattr(FE, "value_counts", lambda *a, **k: calls.append(1) or count(*a, **k))
+    return calls
+
+
+def test_fits_on_parts_of_the_history_count_its_values_once(spark, small_dir, counted):
+    rows = training._written(training.with_fold(training.to_training_layout(training.enriched_history(spark, small_dir), "trans_time")))
+    found = training._cross_validate(spark, rows, 3).collect()
+    assert len(counted) == 1
+    training._backtest(spark, rows.where("trans_time is not null"), ("2024-06-10", "2024-05-27")).collect()
+    assert len(counted) == 2
+    for k, r in enumerate(found):  # as when each fit reads its own rows
+        models = training.fit(rows.where(F.col("fold") != k))
+        assert training._recall(training.held_out(models, rows.where(F.col("fold") == k))).first().accuracy == r.accuracy
+
+
+def test_parts_before_a_cutoff_fit_the_same_forest(spark, small_dir):
+    rows = training.to_training_layout(training.enriched_history(spark, small_dir), "trans_time").where("trans_time is not null")
+    early = rows.where("trans_time < timestamp_ntz'2024-05-27'")
+    shared = training.shared_rows(rows.withColumn("passed", F.expr("int(trans_time >= timestamp_ntz'2024-05-27')")), "passed")
+    ours, plain = shared.fit(F.col("passed") <= 0), training.fit(early)
+    assert ours.fitted_rows == plain.fitted_rows and ours.encoding.widths == plain.encoding.widths
+    assert (ours.forest.place == plain.forest.place).all() and (ours.forest.fraud == plain.forest.fraud).all()
+
+
 def test_backtest_scores_only_the_following_week(spark, small_dir):
     rows = training.rolling_backtest(spark, small_dir).collect()
     assert [r.cutoff for r in rows] == [datetime.date(2024, 5, 27), datetime.date(2024, 6, 3),
