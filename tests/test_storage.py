@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators import features as FE
 from cardrisk.operators import forest as RF
+from cardrisk.operators import daily_counts
 from cardrisk.operators.daily_counts import refresh_counts
 from cardrisk.operators.joins import card_join
 from cardrisk.plans import ingest as I
@@ -97,6 +98,18 @@ def test_a_new_day_is_counted_alone(spark, tmp_path):
     assert refresh_counts(made_up_history(spark, days).where("false"), store, columns).count() == 0
 
 
+def test_a_new_store_takes_one_pass_and_days_may_lose_their_values(spark, tmp_path, monkeypatch):
+    store, columns, sums = str(tmp_path / "counts"), ("cc_num", "category"), []
+    checksums = daily_counts._checksums
+    monkeypatch.setattr(daily_counts, "_checksums", lambda *a: sums.append(1) or checksums(*a))
+    rows = made_up_history(spark, [("2024-03-01", 20), ("2024-03-02", 11), (None, 4)])
+    refresh_counts(rows, store, columns)
+    assert not sums
+    emptied = rows.withColumns({c: F.expr(f"if(t like '2024-03-02%', null, {c})") for c in columns})
+    got, want = refresh_counts(emptied, store, columns), FE.value_counts(emptied, columns)
+    assert sums and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_dense_vectors_equal_sparse_ones(spark):
     rows = spark.createDataFrame([("a", 1.5), ("b", None), ("new", 0.0), (None, 2.0)], "category string, amt double")
     encoding = FE.fit_encoding(rows.where("category <> 'new'"), categorical=("category",), numeric=("amt",))
