impossible_travel: sort each card's transactions in one shuffle

Symptom: impossible_travel wrote 409 MB of shuffle for 0.07 GB of card transactions and read the table twice.
Evidence: Rows were shuffled once to drop exact repeats and again by card and day, each carrying a second copy of itself. The last row of every card and day then moved three more times, to be joined back to the day after.
Fix: Places on Earth are at most half its circumference apart, so only rows within 20 hours (at 1000 km/h) can matter to the next one. A card's time is cut into stretches of four times that, each given the rows that long before it, and one window per stretch finds every predecessor. A repeat follows itself and is dropped there. No join or broadcast is left, and a busy card still fills many tasks.
Effect: at 1 GB of input CPU 865 -> 394 s, shuffle 4.24 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.53 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 4188 -> 1348 s, shuffle 25.59 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 3.20 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 302 -> 168 MB; with hot keys, at 1 GB of input CPU 946 -> 377 s, shuffle 3.95 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.53 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -1,20 +1,27 @@
 """What a card's own past says about a transaction: behaviour, travel and where it was copied.
 
-A card's rows are cut by day wherever an order over all of them is needed, with
-one total or last row a day carried on, so a busy card fills many tasks.
+A card's rows are cut by time wherever an order over all of them is needed, with
+what a later part needs carried on, so a busy card fills many tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from math import ceil, pi
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import haversine_km
+from ..functions.geo import EARTH_RADIUS_KM, haversine_km
 from ..functions.parsing import event_time, parse_degrees
+from ..functions.stretches import stretch, stretches_reached
 from ..operators.joins import card_join
 from ..sources import tables
 from .ingest import ingest_job
 
+SLOWEST = 1e-4  # km/h; at this speed the farthest journey takes longer than all years a timestamp can hold
+
 
 def _before(*keys: str, order: str) -> Window:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -65,24 +72,26 @@ def impossible_travel(spark: SparkSession, data_dir: str, speed: float = 1000.0)
     """Consecutive transactions of a card that lie farther apart than `speed` km/h allows.
 
     Exact repeats count once.  Rows of one second are ordered by transaction
-    number, then position.
+    number, then position.  In `reach` seconds any place on Earth can be reached,
+    so a stretch of a card's time needs no rows from longer before it.
     """
     order = ["trans_time", "trans_num", "lat", "long"]
     rows = (tables.card_txns(spark, data_dir)
             .select("cc_num", event_time("trans_date", "trans_time").alias("trans_time"), "trans_num",
                     parse_degrees("merch_lat").alias("lat"), parse_degrees("merch_long").alias("long"))
-            .dropna(subset=["cc_num", "trans_time", "lat", "long"]).distinct()
-            .withColumns({"day": F.col("trans_time").cast("date"), "at": F.struct(*order)}))
-    ends = rows.groupBy("cc_num", "day").agg(F.max("at").alias("end"))
-    ends = ends.select("cc_num", "day", F.lag("end").over(Window.partitionBy("cc_num").orderBy("day")).alias("end"))
-    today = Window.partitionBy("cc_num", "day").orderBy(*order)
-    pairs = (rows.withColumn("previous", F.lag("at").over(today)).join(ends, ["cc_num", "day"])
-             .withColumn("previous", F.coalesce("previous", "end")))
-    return (pairs.select(
-                "cc_num", "trans_num", "trans_time", F.col("previous.trans_num").alias("previous_num"),
-                F.col("previous.trans_time").alias("previous_time"),
-                haversine_km(F.col("previous.lat"), F.col("previous.long"), F.col("lat"), F.col("long")).alias("km"),
-                F.timestamp_diff("SECOND", F.col("previous.trans_time"), F.col("trans_time")).alias("seconds"))
+            .dropna(subset=["cc_num", "trans_time", "lat", "long"]))
+    reach = ceil(pi * EARTH_RADIUS_KM / max(speed, SLOWEST) * 3600) + 1
+    length = 4 * reach  # a longer stretch repeats fewer rows, a shorter one spreads a busy card further
+    seen = rows.withColumn("part", F.explode(stretches_reached("trans_time", length, reach)))
+    past = Window.partitionBy("cc_num", "part").orderBy(*order)
+    pairs = (seen.withColumns({f"previous_{c}": F.lag(c).over(past) for c in order})
+             .where(F.col("part") == stretch("trans_time", length)))
+    repeat = reduce(and_, [F.equal_null(c, f"previous_{c}") for c in order])
+    return (pairs.where(~repeat).select(
+                "cc_num", "trans_num", "trans_time", F.col("previous_trans_num").alias("previous_num"),
+                F.col("previous_trans_time").alias("previous_time"),
+                haversine_km(F.col("previous_lat"), F.col("previous_long"), F.col("lat"), F.col("long")).alias("km"),
+                F.timestamp_diff("SECOND", F.col("previous_trans_time"), F.col("trans_time")).alias("seconds"))
             .where(F.col("km") > speed * F.col("seconds") / 3600))
 
 

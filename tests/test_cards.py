@@ -8,6 +8,7 @@ from cardrisk.functions.parsing import event_time, parse_degrees
 from cardrisk.plans import cards
 from cardrisk.plans.ingest import enriched_history
 from cardrisk.sources import tables
+from cardrisk.sources.schemas import LABELLED_COLUMNS
 
 
 @pytest.fixture(scope="module", params=["odd", "small"])
@@ -53,7 +54,8 @@ def test_compromise_points_equal_brute_force(spark, folder, history):
     assert all(r.hit_share == r.hit / r.cards for r in got)
 
 
-def test_impossible_travel_equals_brute_force(spark, folder):
+def travels(spark, folder, speed):
+    """Pairs of neighbours in each card's order that are too far apart, from going through all rows."""
     rows = tables.card_txns(spark, folder).select(
         "cc_num", event_time("trans_date", "trans_time").alias("t"), "trans_num",
         parse_degrees("merch_lat").alias("lat"), parse_degrees("merch_long").alias("long")).distinct().collect()
@@ -68,8 +70,46 @@ def test_impossible_travel_equals_brute_force(spark, folder):
             p, q, half = math.radians(a[3]), math.radians(b[3]), math.radians(b[4] - a[4]) / 2
             x = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(half) ** 2
             km, seconds = 12742 * math.asin(math.sqrt(min(x, 1))), (b[0] - a[0]).total_seconds()
-            if km > 1000 * seconds / 3600:
+            if km > speed * seconds / 3600:
                 want[card, b[0], b[2], a[0], a[2], seconds, round(km, 3)] = True
-    got = cards.impossible_travel(spark, folder).collect()
-    assert {(r.cc_num, r.trans_time, r.trans_num or "", r.previous_time, r.previous_num or "", r.seconds, round(r.km, 3))
-            for r in got} == set(want) and len(got) >= len(want) > 0
+    return set(want)
+
+
+def found_travels(df):
+    return [(r.cc_num, r.trans_time, r.trans_num or "", r.previous_time, r.previous_num or "", r.seconds, round(r.km, 3))
+            for r in df.collect()]
+
+
+@pytest.mark.parametrize("speed", [1000.0, 20.0, 0.0])
+def test_impossible_travel_equals_brute_force(spark, folder, speed):
+    want, got = travels(spark, folder, speed), found_travels(cards.impossible_travel(spark, folder, speed))
+    assert set(got) == want and len(got) >= len(want) > 0
+
+
+def write_visits(spark, path, visits):
+    """A card_txns table of (card, number, date, time, lat, long)."""
+    rows = [{"cc_num": c, "trans_num": n, "trans_date": d, "trans_time": t, "merch_lat": lat, "merch_long": long}
+            for c, n, d, t, lat, long in visits]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in LABELLED_COLUMNS))
+    table.write.parquet(f"{path}/card_txns.parquet")
+    return str(path)
+
+
+def test_impossible_travel_of_odd_rows(spark, tmp_path):
+    """Made-up visits: a busy card on alternating sides of the Earth, repeats, nulls and positions beyond any number."""
+    start, far = dt.datetime(1969, 12, 20), "9" * 400
+    times = [start + dt.timedelta(hours=19 * k + k * k % 5) for k in range(60)]
+    busy = [("1", str(k), f"{t:%Y-%m-%d}", f"{t:%H:%M:%S}", "0", str(180 * (k % 2))) for k, t in enumerate(times)]
+    odd = [(None, "a", "2020-01-01", "00:00:00", "0", "0"), (None, "b", "2020-01-01", "00:00:00", "0", "90"),
+           ("2", None, "2020-01-01", "23:59:59", "0", "0"), ("2", "", "2020-01-02", "00:00:00", "0", "90"),
+           ("2", "c", "2020-01-02", "00:00:00", "", "90"), ("2", "d", None, "00:00:00", "0", "0")]
+    folder = write_visits(spark, tmp_path, busy + odd * 2 + busy[::3])
+    got = found_travels(cards.impossible_travel(spark, folder))
+    assert set(got) == travels(spark, folder, 1000) and len(got) == len(set(got)) > 20
+    endless = write_visits(spark, tmp_path / "endless", [("3", "e", "2020-01-01", "00:00:00", far, "0")] * 3)
+    assert cards.impossible_travel(spark, endless).count() == 0
+
+
+def test_impossible_travel_moves_rows_once(spark, small_dir):
+    plan = cards.impossible_travel(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("FileScan") == 1 and "hashpartitioning(cc_num" in plan and "part" in plan
