card_velocity: count each card's hours in one shuffle

Symptom: card_velocity wrote 190 MB of shuffle for 0.07 GB of card transactions.
Evidence: Rows moved three times: to merge repeats of a transaction number, to add up each second of a card, and again for the one-hour window.
Fix: Rows move once, to their card and day with the hour before it, and are sorted once. Repeats are passed over in that order, and an hour's sum is the sum so far less the sum up to an hour before, so a crowded hour is not added up again for every second in it. In session time zones that skip an hour in spring, that hour's transactions are no longer moved to the next one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 600 -> 401 s, shuffle 1.97 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 3671 -> 1504 s, shuffle 11.77 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 70 -> 18 s, peak JVM execution memory of a task 302 -> 168 MB; with hot keys, at 1 GB of input CPU 834 -> 458 s, shuffle 1.90 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 48 -> 17 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import event_time, parse_amount
+from ..functions.stretches import seconds_of, stretch, stretches_reached
 from ..sources import tables
 from .ingest import enriched_history
 
@@ -23,18 +24,22 @@ def card_velocity(spark: SparkSession, data_dir: str, block: int = 24 * SPAN) ->
     rows = tables.card_txns(spark, data_dir).select(
         "cc_num", "trans_num", event_time("trans_date", "trans_time").alias("window_end"), parse_amount("amt").alias("amt"))
     rows = rows.where("cc_num is not null and window_end is not null")
-    once = rows.where("trans_num is not null").groupBy("cc_num", "window_end", "trans_num").agg(F.max("amt").alias("amt"))
-    each = once.drop("trans_num").union(rows.where("trans_num is null").select("cc_num", "window_end", "amt"))
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    moments = (each.groupBy("cc_num", "window_end")
-               .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("amt"), F.lit(0)).cast(MONEY_SUM).alias("total"))
-               .withColumn("at", F.timestamp_diff("SECOND", epoch, "window_end"))
-               .withColumn("own", F.floor(F.col("at") / block)))
-    later = F.floor((F.col("at") + SPAN - 1) / block)
-    shared = moments.withColumn("part", F.explode(F.array_distinct(F.array("own", later))))
-    hour = Window.partitionBy("cc_num", "part").orderBy("at").rangeBetween(1 - SPAN, 0)
-    return (shared.withColumns({"transactions": F.sum("n").over(hour), "amount": F.sum("total").over(hour).cast(MONEY_SUM)})
-            .where("part = own").select("cc_num", "window_end", "transactions", "amount"))
+    seen = (rows.withColumn("part", F.explode(stretches_reached("window_end", block, SPAN)))
+            .repartition("cc_num", "part").withColumn("at", seconds_of("window_end")))
+    card = Window.partitionBy("cc_num", "part")
+    each = card.orderBy("at", "trans_num", F.desc_nulls_last("amt"))
+    seen = seen.withColumns({"same_time": F.equal_null(F.lag("at").over(each), "at"), "last_num": F.lag("trans_num").over(each)})
+    repeat = F.col("same_time") & F.coalesce(F.col("last_num") == F.col("trans_num"), F.lit(False))
+
+    def in_hour(value):
+        """Sum up to each time less the sum up to an hour before, so a crowded hour is not added up again for each time."""
+        until, before = (F.sum(F.when(~repeat, value)).over(card.orderBy("at").rangeBetween(Window.unboundedPreceding, end))
+                         for end in (0, -SPAN))
+        return F.coalesce(until, F.lit(0)) - F.coalesce(before, F.lit(0))
+
+    return (seen.withColumns({"transactions": in_hour(F.lit(1)), "amount": in_hour(F.col("amt")).cast(MONEY_SUM)})
+            .where(~F.col("same_time") & (F.col("part") == stretch("window_end", block)))
+            .select("cc_num", "window_end", "transactions", "amount"))
 
 
 def merchant_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
