@@ -11,6 +11,8 @@ two groups.
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +23,8 @@ from cardrisk.llm.stores import stored
 from cardrisk.llm.texts import documents_text, mix, raw, slices, words
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
+SIDE = 128  # members, and centres, in a block of a crowded bucket
+TASK_PAIRS = 100_000  # several blocks a task, so that tasks even out
 
 
 def shingle_sets(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,19 +133,37 @@ def first_centres(members: DataFrame) -> DataFrame:
         .select("key", F.explode(F.array_distinct(F.array("central", "other"))).alias("c")).select("key", "c.*"))
 
 
-def stars(members: DataFrame, centres: DataFrame, similarity: int) -> DataFrame:
-    """Distinct pairs (a, b) of a bucket's members and centres whose set sizes, fewer and more, allow a link.
+def meet(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Members beside each centre `c` of their bucket."""
+    return members.join(centres.select("key", F.struct("doc_id", "n_shingles").alias("c")), "key").where("doc_id <> c.doc_id")
+
+
+def meet_in_blocks(members: DataFrame, centres: DataFrame, wanted: int, tasks: int) -> DataFrame:
+    """Like `meet`, for rows of `untried` and centres chosen from them, without pairs that are tied together already.
 
-    Pairs that a column `component` shows to be tied together already are left out.
+    With many centres a bucket has far more pairs than members, so it is cut into blocks of
+    about `SIDE` members and `SIDE` centres, and these are dealt out to `tasks` tasks.
     """
-    tied = "component" in members.columns
-    hub = centres.select("key", F.struct("doc_id", "n_shingles", *["component"] * tied).alias("c"))
-    pairs = members.join(hub, "key").where("doc_id <> c.doc_id")
-    if tied:
-        pairs = pairs.where("component <> c.component")
-    return (pairs.select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b"),
-                         F.least("n_shingles", "c.n_shingles").alias("fewer"),
-                         F.greatest("n_shingles", "c.n_shingles").alias("more"))
+    down, across = F.ceil(F.col("members") / SIDE), F.ceil(F.least("rest", F.lit(wanted)) / SIDE)
+    block = ["key", "down", "across"]
+
+    def one(parts):
+        return F.pmod(F.xxhash64("doc_id"), parts)
+
+    def every(parts):
+        return F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+
+    rows = members.withColumn("down", one(down)).withColumn("across", every(across))
+    hub = (centres.withColumn("across", one(across)).withColumn("down", every(down))
+           .select(*block, F.struct("doc_id", "n_shingles", "component").alias("c")))
+    return rows.repartition(tasks, *block).join(hub.repartition(tasks, *block), block).where("component <> c.component")
+
+
+def stars(met: DataFrame, similarity: int) -> DataFrame:
+    """Distinct pairs (a, b) of members and centres whose set sizes, fewer and more, allow a link."""
+    return (met.select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b"),
+                       F.least("n_shingles", "c.n_shingles").alias("fewer"),
+                       F.greatest("n_shingles", "c.n_shingles").alias("more"))
             .where(F.col("fewer") * 100 >= F.col("more") * similarity).distinct())
 
 
@@ -150,6 +172,7 @@ def untried(members: DataFrame, centres: DataFrame, components: DataFrame) -> Da
 
     A centre has been compared with its whole bucket, so only pairs of the others can still add a link.
     `loose` members are outside the bucket's largest component; comparing those `rest` ones closes the bucket.
+    `members` counts all that are left in the bucket.
     """
     component = F.coalesce("component_id", "doc_id").alias("component")
     left = (members.join(centres.select("key", "doc_id"), ["key", "doc_id"], "left_anti")
@@ -157,9 +180,9 @@ def untried(members: DataFrame, centres: DataFrame, components: DataFrame) -> Da
             .select("key", "doc_id", "n_shingles", component))
     parted = (left.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("key")
               .agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("members"))
-              .select("key", F.col("main.component").alias("main"), (F.col("members") - F.col("main.size")).alias("rest")))
+              .select("key", "members", F.col("main.component").alias("main"), (F.col("members") - F.col("main.size")).alias("rest")))
     return (left.join(parted.where("rest > 0"), "key")
-            .select("key", "doc_id", "n_shingles", "component", "rest", (F.col("component") != F.col("main")).alias("loose")))
+            .select("key", "doc_id", "n_shingles", "component", "members", "rest", (F.col("component") != F.col("main")).alias("loose")))
 
 
 def confirmed(texts: DataFrame, pairs: DataFrame, similarity: int, words_each: int) -> DataFrame:
@@ -179,17 +202,19 @@ def near_components(texts: DataFrame, classes: DataFrame, similarity: int, words
     """
     members = stored(bucket_members(classes), "members")
     centres = stored(first_centres(members), "centres")
-    links, wanted = None, 1
+    links, wanted, met = None, 1, meet(members, centres)
     while True:
-        pairs = stored(stars(members, centres, similarity), "pairs")
+        pairs = stored(stars(met, similarity), "pairs")
         new = confirmed(texts, pairs, similarity, words_each)
         components = connected_components(new if links is None else new.union(links))
         members = stored(untried(members, centres, components), "members")
-        if members.isEmpty():
-            return components
         links, wanted = components.select("node", "component_id"), wanted * 32
+        ahead = members.agg(F.sum(F.least("rest", F.lit(wanted)))).head()[0]
+        if ahead is None:
+            return components
         chosen = F.pmod(F.xxhash64("doc_id", "key"), F.ceil(F.col("rest") / wanted)) == 0
         centres = members.where(F.col("loose") & chosen)
+        met = meet_in_blocks(members, centres, wanted, ceil(ahead / TASK_PAIRS))
 
 
 def near_duplicates(docs: DataFrame, similarity: int = 80, words_each: int = 5, bands: int = 32, rows: int = 6,

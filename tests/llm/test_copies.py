@@ -3,10 +3,11 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardrisk.llm.components import connected_components
 from cardrisk.llm.exact_dedup import exact_duplicates
-from cardrisk.llm.minhash import near_duplicates
+from cardrisk.llm.minhash import meet_in_blocks, near_duplicates
 from tests.llm.rows import frame, mixed_texts, prose
 
 
@@ -66,6 +67,19 @@ def test_near_copies_in_crowded_buckets(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
 
+def test_crowded_bucket_fills_many_tasks(spark):
+    """One bucket of 700 unlike documents and one of three, two of them tied together."""
+    ids = F.col("id")
+    large = spark.range(700).select(F.lit(1).alias("key"), ids.alias("doc_id"), ids.alias("component"), F.lit(700).alias("members"))
+    small = spark.range(3).select(F.lit(2), ids, F.floor(ids / 2), F.lit(3))
+    members = large.union(small).withColumns({"n_shingles": F.lit(9), "rest": F.col("members") - 1})
+    met = meet_in_blocks(members, members.where("doc_id % 2 = 0"), 1024, 8).withColumn("task", F.spark_partition_id()).cache()
+    assert met.where("key = 1").select("doc_id", "c.doc_id").distinct().count() == met.where("key = 1").count() == 350 * 699
+    assert sorted((r.doc_id, r.c.doc_id) for r in met.where("key = 2").collect()) == [(0, 2), (1, 2), (2, 0)]
+    tasks = [r["count"] for r in met.groupBy("task").count().collect()]
+    assert len(tasks) == 8 and max(tasks) < 350 * 699 / 3
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).where("doc_id < 0")
     assert exact_duplicates(none).count() == 0
